@@ -43,12 +43,6 @@ def _fold_partitions(df: DataFrame, keys: list[str], fold, schema: str, partitio
     return ordered.mapInPandas(fold, schema)
 
 
-def _key_tuple(pdf: pd.DataFrame, keys: list[str]):
-    if not keys:
-        return [()] * len(pdf)
-    return list(zip(*[pdf[k].tolist() for k in keys]))
-
-
 def suppress_repeats(matches: DataFrame, keys: list[str], quiet_seconds: float, columns: list[str] | None = None) -> DataFrame:
     """Emit a key's first match, then only matches at least ``quiet_seconds`` after the last emitted one."""
     columns = columns or matches.columns
@@ -57,10 +51,12 @@ def suppress_repeats(matches: DataFrame, keys: list[str], quiet_seconds: float,
     out_schema = base.drop("_t").schema
 
     def fold(batches):
+        # Self-contained: Python workers need nothing from this package.
         cur, last = object(), None
         for pdf in batches:
             keep = []
-            for i, (k, t) in enumerate(zip(_key_tuple(pdf, keys), pdf["_t"].tolist())):
+            key_rows = list(zip(*[pdf[k].tolist() for k in keys])) if keys else [()] * len(pdf)
+            for i, (k, t) in enumerate(zip(key_rows, pdf["_t"].tolist())):
                 if k != cur:
                     cur, last = k, None
                 if last is None or t >= last + quiet:

@@ -312,17 +312,4 @@ def suppress_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five time-window rules' matches in one table, ``rule`` naming the rule."""
     t = _t(spark, data_dir)
-    ev = events_from_tables(t)
-    raw = _raw(t)
-    parts = {
-        "brute_force": temporal.brute_force(ev),
-        "port_scan": temporal.port_scan(raw),
-        "first_contact": temporal.first_contact(raw, t.geo_ranges),
-        "critical_alerts": temporal.critical_alerts(ev),
-        "canary_alerts": temporal.canary_alerts(ev),
-    }
-    out = None
-    for name, df in parts.items():
-        d = df.select(F.lit(name).alias("rule"), "event_id", "src_ip", "ts")
-        out = d if out is None else out.unionByName(d)
-    return out
+    return temporal.all_rule_matches(_raw(t), events_from_tables(t), t.geo_ranges)

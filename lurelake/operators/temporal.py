@@ -174,3 +174,19 @@ def critical_alerts(events: DataFrame, quiet_seconds: int = 300) -> DataFrame:
 def canary_alerts(events: DataFrame) -> DataFrame:
     """One alert per honeytoken trigger."""
     return events.where(F.col("event_type") == "honeytoken_triggered").select("event_id", "src_ip", "canary_token", "ts")
+
+
+def all_rule_matches(raw: DataFrame, events: DataFrame, geo_ranges: DataFrame) -> DataFrame:
+    """The five time-window rules' matches in one table, ``rule`` naming the rule."""
+    parts = {
+        "brute_force": brute_force(events),
+        "port_scan": port_scan(raw),
+        "first_contact": first_contact(raw, geo_ranges),
+        "critical_alerts": critical_alerts(events),
+        "canary_alerts": canary_alerts(events),
+    }
+    out = None
+    for name, df in parts.items():
+        d = df.select(F.lit(name).alias("rule"), "event_id", "src_ip", "ts")
+        out = d if out is None else out.unionByName(d)
+    return out

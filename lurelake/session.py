@@ -45,6 +45,8 @@ class Tables:
     """Lazy accessor for the input tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        # Hours, days and zone-less sensor times are all UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
@@ -67,6 +69,8 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="lurelake-ckpt-")

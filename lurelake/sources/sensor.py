@@ -79,7 +79,21 @@ def sensor_raw_events(lines: DataFrame) -> DataFrame:
     ``ts`` is the line's own ISO-8601 time in UTC, else the delivery time;
     ``ingest_ts`` is the earliest delivery of the line.
     """
-    parsed = parse_sensor_lines(_first_copy(honeypot_lines(lines))).where(F.col("reason").isNull())
+    return lines_to_raw(_first_copy(honeypot_lines(lines)))
+
+
+def event_time(text: Column) -> Column:
+    """ISO-8601 text as a UTC instant; text with no zone is read as UTC."""
+    zoned = text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    return F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+
+
+def lines_to_raw(lines: DataFrame) -> DataFrame:
+    """Raw events from honeypot lines that are already one per line_id.
+
+    Streams call this after their own watermark-bounded dedupe.
+    """
+    parsed = parse_sensor_lines(lines).where(F.col("reason").isNull())
     m = F.col("m")
 
     def g(key: str) -> Column:
@@ -87,7 +101,7 @@ def sensor_raw_events(lines: DataFrame) -> DataFrame:
 
     return parsed.select(
         F.col("line_id").alias("event_id"),
-        F.coalesce(F.try_to_timestamp(g("timestamp")), F.col("received_at")).alias("ts"),
+        F.coalesce(event_time(g("timestamp")), F.col("received_at")).alias("ts"),
         F.col("received_at").alias("ingest_ts"),
         "sensor_host",
         "sensor_source",

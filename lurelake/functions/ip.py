@@ -5,13 +5,13 @@ Spark has no address type, so an address is turned into a sortable text key:
 IPv6.  Within a family the keys have one width, so text order is numeric order,
 and the family digit keeps IPv4 and IPv6 apart.  Invalid text gives NULL.
 
-The expressions are written with higher-order array functions so that each
-input is referenced only a few times and whole-stage codegen stays small.
+The expressions are written with higher-order array functions over staged
+columns, so that each input is parsed once and the expressions stay small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.constants import PRIVATE_IP_PATTERN
@@ -20,72 +20,67 @@ from lurelake.constants import PRIVATE_IP_PATTERN
 V4_BUCKET_HEX = 4   # top 16 bits
 V6_BUCKET_HEX = 8   # top 32 bits
 
-_V4_SQL = """
-CASE WHEN {s} RLIKE '^(0|[1-9][0-9]{{0,2}})([.](0|[1-9][0-9]{{0,2}})){{3}}$'
-      AND forall(split({s}, '[.]'), o -> CAST(o AS INT) <= 255)
-     THEN array_join(transform(split({s}, '[.]'), o -> lpad(lower(hex(CAST(o AS INT))), 2, '0')), '')
-END
-"""
+_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_V4_RE = rf"^{_OCTET}[.]{_OCTET}[.]{_OCTET}[.]{_OCTET}$"
+_V4_TAIL_RE = r":[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}$"
 
-# IPv6: an optional dotted IPv4 tail is first rewritten as two hex groups; then
-# the text is split on ':' and the single '::' (the first empty item) is
-# replaced by as many zero groups as are missing.
-_V6_TAIL_SQL = """
-CASE WHEN {s} RLIKE ':[0-9]{{1,3}}[.][0-9]{{1,3}}[.][0-9]{{1,3}}[.][0-9]{{1,3}}$'
-     THEN concat(
-        regexp_extract({s}, '^(.*:)[^:]*$', 1),
-        substring({v4}, 1, 4), ':', substring({v4}, 5, 4))
-     ELSE {s}
-END
-"""
 
+def ipv4_hex(c: Column) -> Column:
+    """Eight hex digits of a dotted IPv4 address; NULL unless four octets 0-255 without leading zeros.
+
+    Plain regular-expression extracts (no lambda functions), so the common
+    IPv4 case stays inside generated code.
+    """
+    octets = [F.lpad(F.lower(F.hex(F.regexp_extract(c, _V4_RE, 1 + i).cast("int"))), 2, "0") for i in range(4)]
+    return F.when(c.rlike(_V4_RE), F.concat(*octets))
+
+
+# 32 hex digits of an IPv6 text whose groups are ``{g}`` (split on ':') and
+# whose text is ``{t}``: the single '::' (the first empty group) becomes as
+# many zero groups as are missing.
 _V6_SQL = """
 CASE WHEN {t} RLIKE '^[0-9a-f:]+$'
-      AND forall(split({t}, ':', -1), g -> length(g) <= 4)
+      AND forall({g}, x -> length(x) <= 4)
       AND (CASE WHEN {t} LIKE '%::%'
                 THEN {t} NOT LIKE '%::%::%' AND {t} NOT LIKE '%:::%'
                      AND {t} NOT RLIKE '^:[^:]' AND {t} NOT RLIKE '[^:]:$'
-                     AND size(filter(split({t}, ':', -1), g -> g != '')) <= 7
-                ELSE size(split({t}, ':', -1)) = 8 AND NOT array_contains(split({t}, ':', -1), '')
+                     AND size(filter({g}, x -> x != '')) <= 7
+                ELSE size({g}) = 8 AND NOT array_contains({g}, '')
            END)
-     THEN array_join(transform(split({t}, ':', -1), (g, i) ->
-            CASE WHEN g != '' THEN lpad(g, 4, '0')
-                 WHEN i + 1 = array_position(split({t}, ':', -1), '')
-                 THEN repeat('0000', 8 - size(filter(split({t}, ':', -1), x -> x != '')))
+     THEN array_join(transform({g}, (x, i) ->
+            CASE WHEN x != '' THEN lpad(x, 4, '0')
+                 WHEN i + 1 = array_position({g}, '')
+                 THEN repeat('0000', 8 - size(filter({g}, y -> y != '')))
                  ELSE '' END), '')
 END
 """
 
 
-def _sql(template: str, **names: str) -> str:
-    return template.format(**names)
-
-
-def ipv4_hex_sql(s: str) -> str:
-    return _sql(_V4_SQL, s=s)
-
-
-def ipv6_hex_sql(s: str) -> str:
-    low = f"lower({s})"
-    tail_v4 = ipv4_hex_sql(f"regexp_extract({low}, '([^:]*)$', 1)")
-    t = "(" + _sql(_V6_TAIL_SQL, s=low, v4=f"({tail_v4})") + ")"
-    return _sql(_V6_SQL, t=t)
-
-
-def ip_key_sql(s: str) -> str:
-    """SQL of the family-tagged key of the address text ``s``."""
-    return (
-        f"CASE WHEN instr({s}, ':') > 0 THEN concat('6', {ipv6_hex_sql(s)}) "
-        f"ELSE concat('4', {ipv4_hex_sql(s)}) END"
+def with_ip_key(df: DataFrame, col: str, out: str = "ip_key") -> DataFrame:
+    """Add the sortable family-tagged key of address column ``col`` as ``out``.
+
+    The key is built in steps (lower-cased text, IPv4 tail rewritten as two
+    hex groups, groups split once), each a column of its own, so every row
+    parses its address once and the expressions stay small.
+    """
+    low = F.lower(F.col(col))
+    staged = df.withColumn("_ipk_low", low)
+    tail_hex = ipv4_hex(F.regexp_extract(F.col("_ipk_low"), r"([^:]*)$", 1))
+    staged = staged.withColumn(
+        "_ipk_t",
+        F.when(
+            F.col("_ipk_low").rlike(_V4_TAIL_RE),
+            F.concat(
+                F.regexp_extract(F.col("_ipk_low"), r"^(.*:)[^:]*$", 1),
+                F.substring(tail_hex, 1, 4), F.lit(":"), F.substring(tail_hex, 5, 4),
+            ),
+        ).otherwise(F.col("_ipk_low")),
+    ).withColumn("_ipk_g", F.split(F.col("_ipk_t"), ":", -1))
+    v6 = F.expr(_V6_SQL.format(t="`_ipk_t`", g="`_ipk_g`"))
+    key = F.when(F.col("_ipk_low").contains(":"), F.concat(F.lit("6"), v6)).otherwise(
+        F.concat(F.lit("4"), ipv4_hex(F.col("_ipk_low")))
     )
-
-
-def ip_key(ip: Column | str) -> Column:
-    """Sortable family-tagged key of an address, NULL if the text is no address."""
-    name = ip if isinstance(ip, str) else None
-    if name is None:
-        raise TypeError("ip_key takes a column name")
-    return F.expr(ip_key_sql(f"`{name}`"))
+    return staged.withColumn(out, key).drop("_ipk_low", "_ipk_t", "_ipk_g")
 
 
 def key_family(key: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lurelake.constants import C2_ABUSE_FLOOR, INTEL_TTL_SECONDS, PRIVATE_PLACE, UNKNOWN_PLACE
 from lurelake.functions import checked_broadcast
-from lurelake.functions.ip import ip_key, key_bucket, key_family
+from lurelake.functions.ip import key_bucket, key_family, with_ip_key
 
 GEO_COLUMNS = ("country_iso", "country_name", "city", "latitude", "longitude", "asn", "org")
 
@@ -29,11 +29,9 @@ C2_BROADCAST_BYTES = 256 << 20
 
 def prepare_geo_ranges(geo_ranges: DataFrame) -> DataFrame:
     """Geo ranges keyed by address family and bucket, one row per covered bucket."""
-    start = ip_key("ip_start")
-    end = ip_key("ip_end")
-    keyed = geo_ranges.select(
-        start.alias("start_key"),
-        end.alias("end_key"),
+    keyed = with_ip_key(with_ip_key(geo_ranges, "ip_start", "start_key"), "ip_end", "end_key").select(
+        "start_key",
+        "end_key",
         *[F.col(c).alias("g_" + c) for c in GEO_COLUMNS],
     ).where(
         F.col("start_key").isNotNull()
@@ -51,8 +49,8 @@ def prepare_geo_ranges(geo_ranges: DataFrame) -> DataFrame:
 def enrich_geo(events: DataFrame, geo_ranges: DataFrame) -> DataFrame:
     """Add the place of each event's source address (private: LAN, miss: unknown)."""
     ranges = checked_broadcast(prepare_geo_ranges(geo_ranges), GEO_BROADCAST_BYTES)
-    key = F.when(~F.col("is_private_ip"), ip_key("src_ip"))
-    e = events.withColumn("_key", key).withColumn("_family", key_family(F.col("_key"))).withColumn(
+    e = with_ip_key(events, "src_ip", "_key").withColumn("_key", F.when(~F.col("is_private_ip"), F.col("_key")))
+    e = e.withColumn("_family", key_family(F.col("_key"))).withColumn(
         "_bucket", key_bucket(F.col("_key"))
     )
     cond = (
@@ -172,7 +170,7 @@ def intel_refresh_list(events: DataFrame, facts: DataFrame, as_of=None, ttl_seco
 
     when = as_timestamp(as_of or DEFAULT_AS_OF)
     ips = events.where(~F.col("is_private_ip")).select(F.col("src_ip").alias("ip")).distinct()
-    ips = ips.where(ip_key("ip").isNotNull())
+    ips = with_ip_key(ips, "ip", "_key").where(F.col("_key").isNotNull()).drop("_key")
     wanted = ips.select("ip", F.explode(F.array(*[F.lit(p) for p in INTEL_PROVIDERS])).alias("provider"))
     fresh = facts.where(
         (F.col("fetched_at") <= when) & (F.col("fetched_at") > when - F.make_dt_interval(secs=F.lit(ttl_seconds)))

@@ -56,3 +56,32 @@ def canary_events(requests: DataFrame) -> DataFrame:
         F.coalesce("user_agent", F.lit("Unknown")).alias("user_agent"),
         F.lit("canary").alias("sensor_source"),
     )
+
+
+# DuckDB statement of the same result over the ``http_requests`` table, used by
+# the tests as an independent statement of what each function returns.
+WEB_LOGIN_EVENTS_SQL = """
+SELECT request_id AS event_id, any_value(ts) AS ts, 'web.login.attempt' AS eventid,
+       coalesce(any_value(client_ip), 'Unknown') AS src_ip,
+       coalesce(any_value(form_username), '') AS username,
+       coalesce(any_value(form_password), '') AS password,
+       coalesce(any_value(user_agent), 'Unknown') AS user_agent, 'web' AS sensor_source
+FROM http_requests
+WHERE vhost = 'vpn.portal.example' AND method = 'POST'
+  AND (coalesce(form_username, '') <> '' OR coalesce(form_password, '') <> '')
+GROUP BY request_id
+"""
+
+CANARY_EVENTS_SQL = """
+SELECT request_id AS event_id, any_value(ts) AS ts, 'canary.triggered' AS eventid,
+       coalesce(any_value(client_ip), 'Unknown') AS src_ip,
+       CASE WHEN any_value(path) = '/api/canary/assets/logo.png' THEN 'sqldump_rh_logo'
+            ELSE substr(any_value(path), 21) END AS canary_token,
+       coalesce(any_value(user_agent), 'Unknown') AS user_agent, 'canary' AS sensor_source
+FROM http_requests
+WHERE vhost = 'api.lure.example'
+  AND ((method IN ('GET', 'POST') AND starts_with(path, '/api/canary/trigger/')
+        AND length(path) > 20 AND strpos(substr(path, 21), '/') = 0)
+       OR (method = 'GET' AND path = '/api/canary/assets/logo.png'))
+GROUP BY request_id
+"""

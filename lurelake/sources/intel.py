@@ -23,13 +23,15 @@ def reputation_facts(lookups: DataFrame) -> DataFrame:
     for provider, path in INTEL_VALUE_PATHS.items():
         value = F.when(F.col("provider") == provider, F.try_variant_get(body, path, "variant")).otherwise(value)
     ok = lookups.where((F.col("http_status") == 200) & F.col("provider").isin(*INTEL_VALUE_PATHS))
-    with_value = ok.dropDuplicates(["lookup_id"]).select(
-        "lookup_id", "provider", "ip", "fetched_at", value.alias("v")
-    )
+    with_value = ok.select("lookup_id", "provider", "ip", "fetched_at", value.alias("v"))
     # The value must be a JSON number; strings, objects and nulls are not facts.
-    return with_value.where(F.schema_of_variant(F.col("v")).rlike(_NUMERIC)).select(
-        "lookup_id", "provider", "ip", "fetched_at", F.col("v").try_cast("int").alias("value")
+    facts = with_value.where(F.schema_of_variant(F.col("v")).rlike(_NUMERIC)).select(
+        "ip", "lookup_id", "provider", "fetched_at", F.col("v").try_cast("int").alias("value")
     ).where(F.col("value").isNotNull())
+    # Copies of a lookup are equal in every column, so deduplicating on all of
+    # them (after the bodies are dropped) is a plain hash aggregate.  Hashing on
+    # the address first lets every later per-address step reuse this partitioning.
+    return facts.repartition("ip").dropDuplicates().select("lookup_id", "provider", "ip", "fetched_at", "value")
 
 
 def reputation_current(facts: DataFrame, as_of=None) -> DataFrame:

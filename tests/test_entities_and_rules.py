@@ -148,3 +148,13 @@ def test_critical_alerts_keyless_quiet(spark):
             for i, (s, ip) in enumerate([(0, "a"), (100, "b"), (299, "c"), (300, "d"), (650, "a")])]
     got = sorted(r.event_id for r in temporal.critical_alerts(events_df(spark, rows)).collect())
     assert got == [0, 3, 4]
+
+
+def test_campaigns_continue_across_midnight(spark):
+    t0 = utc(2026, 3, 1, 23, 40)
+    rows = [event_row(event_id=i, ts=t0 + timedelta(minutes=20 * i)) for i in range(6)]
+    rows.append(event_row(event_id=9, ts=utc(2026, 3, 3, 0, 5)))
+    got = sorted((r.started_at, r.updated_at, r.event_count)
+                 for r in entities.campaign_sessions(events_df(spark, rows)).collect())
+    assert got == [(t0.replace(tzinfo=None), (t0 + timedelta(minutes=100)).replace(tzinfo=None), 6),
+                   (utc(2026, 3, 3, 0, 5).replace(tzinfo=None), utc(2026, 3, 3, 0, 5).replace(tzinfo=None), 1)]

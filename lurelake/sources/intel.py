@@ -66,3 +66,30 @@ def load_c2_feed(snapshots: DataFrame) -> DataFrame:
         F.element_at(F.col("item"), F.lit("ip_address")).alias("ip_address")
     )
     return ips.where(F.col("ip_address").isNotNull() & (F.col("ip_address") != "")).distinct()
+
+
+# DuckDB statements of the same results over the raw tables, used by the tests
+# as independent statements of what the functions above return.
+REPUTATION_FACTS_SQL = """
+SELECT lookup_id, provider, ip, fetched_at, CAST(trunc(CAST(v AS DOUBLE)) AS INTEGER) AS value
+FROM (
+  SELECT DISTINCT lookup_id, provider, ip, fetched_at,
+         CASE WHEN NOT json_valid(body) THEN NULL
+              WHEN provider = 'abuseipdb' THEN json_extract(body, '$.data.abuseConfidenceScore')
+              ELSE json_extract(body, '$.data.attributes.last_analysis_stats.malicious') END AS v
+  FROM intel_lookups
+  WHERE http_status = 200 AND provider IN ('abuseipdb', 'virustotal') AND body IS NOT NULL
+)
+WHERE json_type(v) IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+"""
+
+LOAD_C2_FEED_SQL = """
+WITH latest AS (
+  SELECT body FROM c2_feed
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY feed_name ORDER BY loaded_at DESC, snapshot_id DESC) = 1
+)
+SELECT DISTINCT json_extract_string(item.value, '$.ip_address') AS ip_address
+FROM latest, json_each(latest.body) AS item
+WHERE json_extract_string(item.value, '$.ip_address') <> ''
+"""

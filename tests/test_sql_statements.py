@@ -9,23 +9,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurelake.session import Tables
-from lurelake.sources import web
+from lurelake.sources import intel, web
 
 
 def _duck(data_dir: str, sql: str):
+    """Rows of ``sql`` over the folder's tables, timestamps as epoch microseconds."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("http_requests",):
+    for name in ("http_requests", "intel_lookups", "c2_feed"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
-    cols = [c for c in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
-    names = [c[0] for c in cols]
-    q = ", ".join(f"epoch_us({n})" if n == "ts" else n for n in names)
+    described = con.execute(f"DESCRIBE SELECT * FROM ({sql})").fetchall()
+    q = ", ".join(f"epoch_us({n})" if t.startswith("TIMESTAMP") else n for n, t, *_ in described)
     return sorted(con.execute(f"SELECT {q} FROM ({sql})").fetchall())
 
 
 def _spark(df):
-    return sorted(tuple(r) for r in df.select(*[F.unix_micros(c) if c == "ts" else F.col(c) for c in df.columns])
-                  .collect())
+    """Rows of ``df``, timestamps as epoch microseconds."""
+    cols = [F.unix_micros(f.name) if f.dataType.typeName().startswith("timestamp") else F.col(f.name)
+            for f in df.schema.fields]
+    return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -36,3 +38,17 @@ def test_web_events_match_sql(spark, data_root, folder, fn, sql):
     got = _spark(fn(Tables(spark, d).http_requests))
     assert got == _duck(d, sql)
     assert got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reputation_facts_match_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = _spark(intel.reputation_facts(Tables(spark, d).intel_lookups))
+    assert got == _duck(d, intel.REPUTATION_FACTS_SQL) and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_c2_feed_matches_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = _spark(intel.load_c2_feed(Tables(spark, d).c2_feed))
+    assert got == _duck(d, intel.LOAD_C2_FEED_SQL) and got

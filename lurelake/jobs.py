@@ -19,7 +19,7 @@ from lurelake.operators.enrich import intel_refresh_list as _intel_refresh_list
 from lurelake.operators.normalize import normalize_events as _normalize
 from lurelake.plans import analyst, reports
 from lurelake.plans.events import events_from_tables, ingest_raw_events as _ingest
-from lurelake.session import Tables
+from lurelake.session import Tables, materialize
 from lurelake.sources import intel, sensor, web
 
 
@@ -200,8 +200,13 @@ def honeytoken_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.honeytoken_status(events_from_tables(t), t.token_registry)
 
 
+def _shared_events(t: Tables) -> DataFrame:
+    """The event table, stored once for jobs that read it in several branches."""
+    return materialize(events_from_tables(t), "events")
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events_from_tables(_t(spark, data_dir))
+    ev = _shared_events(_t(spark, data_dir))
     return analyst.dashboard_kpis(
         rules.detect_alerts(ev), entities.ioc_rollup(ev), entities.attacker_profiles(ev),
         entities.current_campaigns(entities.campaign_sessions(ev)),
@@ -213,17 +218,17 @@ def list_iocs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ioc_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events_from_tables(_t(spark, data_dir))
+    ev = _shared_events(_t(spark, data_dir))
     return analyst.ioc_dossier(entities.ioc_rollup(ev), entities.attacker_profiles(ev), rules.detect_alerts(ev))
 
 
 def list_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events_from_tables(_t(spark, data_dir))
+    ev = _shared_events(_t(spark, data_dir))
     return analyst.list_attackers(entities.attacker_profiles(ev), entities.ioc_rollup(ev))
 
 
 def list_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events_from_tables(_t(spark, data_dir))
+    ev = _shared_events(_t(spark, data_dir))
     return analyst.list_campaigns(entities.current_campaigns(entities.campaign_sessions(ev)), entities.ioc_rollup(ev))
 
 

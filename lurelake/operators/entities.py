@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lurelake.constants import CAMPAIGN_GAP_SECONDS
 from lurelake.functions import non_empty, severity_of_rank, severity_rank
+from lurelake.session import materialize
 
 IOC_COLUMNS = (
     "ip_address", "country_iso", "country_name", "city", "latitude", "longitude", "asn", "org",
@@ -105,8 +106,13 @@ def ioc_rollup(events: DataFrame) -> DataFrame:
 
 def credential_firsts(events: DataFrame) -> DataFrame:
     """First use of each distinct non-empty username and password per address."""
-    creds = events.select(
-        "src_ip", _order().alias("o"),
+    return _first_uses(events.select("src_ip", "username", "password", _order().alias("o")))
+
+
+def _first_uses(rows: DataFrame) -> DataFrame:
+    """Per (address, kind, value): the smallest ``o`` of rows naming that username or password."""
+    creds = rows.select(
+        "src_ip", "o",
         F.explode(F.array(
             F.when(non_empty(F.col("username")), F.struct(F.lit("u").alias("kind"), F.col("username").alias("value"))),
             F.when(non_empty(F.col("password")), F.struct(F.lit("p").alias("kind"), F.col("password").alias("value"))),
@@ -147,9 +153,31 @@ def finish_attackers(counters: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
+def credential_pairs(events: DataFrame) -> DataFrame:
+    """Per (address, username, password): counters and first use, in one pass over the events."""
+    return events.groupBy("src_ip", "username", "password").agg(
+        F.count_if(F.col("login_success")).alias("login_success_count"),
+        F.count_if(non_empty(F.col("username")) | non_empty(F.col("password"))).alias("login_attempt_count"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.min(_order()).alias("o"),
+    )
+
+
 def attacker_profiles(events: DataFrame) -> DataFrame:
-    """One attacker profile per source address, credentials in first-seen order."""
-    return finish_attackers(attacker_counters(events), credential_firsts(events))
+    """One attacker profile per source address, credentials in first-seen order.
+
+    The events are read once into per-(address, credential pair) rows,
+    stored, and the two small aggregates are built from them.
+    """
+    pairs = materialize(credential_pairs(events), "credential-pairs")
+    counters = pairs.groupBy("src_ip").agg(
+        F.sum("login_success_count").alias("login_success_count"),
+        F.sum("login_attempt_count").alias("login_attempt_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return finish_attackers(counters, _first_uses(pairs))
 
 
 def event_seconds(events: DataFrame) -> DataFrame:
@@ -200,6 +228,7 @@ def assign_sessions(seconds: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS)
 
 
 def campaign_sessions_from(seconds: DataFrame, tech_seconds: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS) -> DataFrame:
+    """Campaigns from per-second rows and per-(second, technique) first events."""
     sessions = assign_sessions(seconds, gap_seconds)
     summary = sessions.groupBy("src_ip", "started_at").agg(
         F.max("sec").alias("updated_at"),
@@ -221,9 +250,24 @@ def campaign_sessions_from(seconds: DataFrame, tech_seconds: DataFrame, gap_seco
     )
 
 
+def activity_seconds(events: DataFrame) -> DataFrame:
+    """Per (address, second, technique): event count, highest severity rank and first event."""
+    return events.groupBy("src_ip", F.date_trunc("second", F.col("ts")).alias("sec"), "mitre_technique").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(severity_rank(F.col("severity"))).alias("sev_rank"),
+        F.min(_order()).alias("o"),
+    )
+
+
 def campaign_sessions(events: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS) -> DataFrame:
-    """Every campaign of every address, split at quiet gaps of ``gap_seconds`` or more."""
-    return campaign_sessions_from(event_seconds(events), technique_seconds(events), gap_seconds)
+    """Every campaign of every address, split at quiet gaps of ``gap_seconds`` or more.
+
+    The events are read once into per-(address, second, technique) rows,
+    stored; the per-second rows and the technique lists both come from those.
+    """
+    act = materialize(activity_seconds(events), "activity-seconds")
+    seconds = act.groupBy("src_ip", "sec").agg(F.sum("n").alias("n"), F.max("sev_rank").alias("sev_rank"))
+    return campaign_sessions_from(seconds, act.select("src_ip", "sec", "mitre_technique", "o"), gap_seconds)
 
 
 def current_campaigns(sessions: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lurelake.constants import DEFAULT_AS_OF, SEVERITY_RANK
 from lurelake.functions import as_timestamp, checked_broadcast, non_empty, severity_rank
 from lurelake.operators.entities import assign_sessions, event_seconds
+from lurelake.session import materialize
 
 GRID_BYTES = 64 << 20  # bound on the list of groups recounted exactly
 
@@ -274,7 +275,7 @@ def geo_density(events: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
 
 def campaign_timeline(events: DataFrame) -> DataFrame:
     """Events per campaign and hour, from per-second rows assigned to campaigns."""
-    secs = assign_sessions(event_seconds(events))
+    secs = assign_sessions(materialize(event_seconds(events), "event-seconds"))
     return secs.groupBy("src_ip", "started_at", F.date_trunc("hour", F.col("sec")).alias("hour")).agg(
         F.sum("n").cast("bigint").alias("events")
     )

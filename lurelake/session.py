@@ -78,3 +78,15 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     path = os.path.join(str(base).replace("file:", ""), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used where a job reads one intermediate result several times: the plan
+    after this point starts from stored files, so nothing upstream is
+    recomputed and a lost executor only costs re-reading the files.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -146,7 +146,8 @@ def ack_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.list_alerts(_alerts(_t(spark, data_dir)))
+    # The page and its total both read the alerts, so the alert table is stored first.
+    return analyst.list_alerts(materialize(_alerts(_t(spark, data_dir)), "alerts"))
 
 
 def severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +175,8 @@ def incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.incident_report(_alerts(_t(spark, data_dir)))
+    # The summary and the incidents both read the alerts, so the alert table is stored first.
+    return reports.incident_report(materialize(_alerts(_t(spark, data_dir)), "alerts"))
 
 
 # Entities --------------------------------------------------------------
@@ -214,7 +216,8 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_iocs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.list_iocs(entities.ioc_rollup(events_from_tables(_t(spark, data_dir))))
+    # The page and its total both read the indicators, so the indicator table is stored first.
+    return analyst.list_iocs(materialize(entities.ioc_rollup(events_from_tables(_t(spark, data_dir))), "iocs"))
 
 
 def ioc_dossier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,21 +195,23 @@ def technique_seconds(events: DataFrame) -> DataFrame:
     )
 
 
-def assign_sessions(seconds: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS) -> DataFrame:
-    """Add ``started_at``: a new campaign starts at a gap of ``gap_seconds`` or more.
-
-    Ordered windows run per (address, UTC day), so one very active address is
-    spread over its days instead of landing in one task.  What crosses a day
-    boundary is carried by a per-(address, day) summary that is tiny (one row
-    per active day): each day's last second and last campaign start.
+def assign_sessions(seconds: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS, keys=("src_ip",)) -> DataFrame:
+    """Add ``started_at``: per key, a new session starts at a gap of ``gap_seconds`` or more.
+
+    ``seconds`` holds one row per key and whole second ``sec``.  Ordered
+    windows run per (key, UTC day), so one very active key is spread over its
+    days instead of landing in one task.  What crosses a day boundary is
+    carried by a per-(key, day) summary that is tiny (one row per active day):
+    each day's last second and last session start.
     """
+    keys = list(keys)
     s = seconds.withColumn("_day", F.date_trunc("day", F.col("sec")))
-    in_day = Window.partitionBy("src_ip", "_day").orderBy("sec")
+    in_day = Window.partitionBy(*keys, "_day").orderBy("sec")
     s = s.withColumn("_prev", F.lag("sec").over(in_day))
-    days = s.groupBy("src_ip", "_day").agg(F.max("sec").alias("_day_last"))
-    by_day = Window.partitionBy("src_ip").orderBy("_day")
+    days = s.groupBy(*keys, "_day").agg(F.max("sec").alias("_day_last"))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
     days = days.withColumn("_prev_day_last", F.lag("_day_last").over(by_day))
-    s = s.join(days.select("src_ip", "_day", "_prev_day_last"), ["src_ip", "_day"])
+    s = s.join(days.select(*keys, "_day", "_prev_day_last"), [*keys, "_day"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
     s = s.withColumn(
         "_start",
@@ -218,10 +220,10 @@ def assign_sessions(seconds: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS)
     running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = s.withColumn("_local_start", F.max("_start").over(running))
     # The last start of each day, carried forward to days whose first seconds continue it.
-    starts = s.groupBy("src_ip", "_day").agg(F.max("_start").alias("_day_start"))
-    upto = Window.partitionBy("src_ip").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = s.groupBy(*keys, "_day").agg(F.max("_start").alias("_day_start"))
+    upto = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_carry", F.max("_day_start").over(upto))
-    s = s.join(starts.select("src_ip", "_day", "_carry"), ["src_ip", "_day"])
+    s = s.join(starts.select(*keys, "_day", "_carry"), [*keys, "_day"])
     return s.withColumn("started_at", F.coalesce(F.col("_local_start"), F.col("_carry"))).drop(
         "_day", "_prev", "_prev_day_last", "_start", "_local_start", "_carry"
     )

@@ -11,6 +11,10 @@ critical and canary alerts, and re-alert suppression.
   frame expresses them.  They run as an ordered fold: rows are hash-partitioned
   by key, sorted within partitions, and streamed through ``mapInPandas`` with a
   constant amount of state per key (no group is ever collected in memory).
+  Each key is first cut into segments at gaps longer than the rule's memory
+  (window and quiet period): a segment starts with empty state, so segments
+  fold independently and a busy key, or the keyless critical rule, is spread
+  over as many tasks as it has quiet gaps.
 """
 
 from __future__ import annotations
@@ -35,20 +39,41 @@ def _fold_partitions(df: DataFrame, keys: list[str], fold, schema: str, partitio
     """Stream each key's rows, in (ts, event_id) order, through ``fold``."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if keys:
-        parts = df.repartition(n, *keys)
-    else:
-        parts = df.repartition(1)
-    ordered = parts.sortWithinPartitions(*keys, "ts", "event_id")
+    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, "ts", "event_id")
     return ordered.mapInPandas(fold, schema)
 
 
+def quiet_segments(rows: DataFrame, keys: list[str], memory_seconds: float) -> DataFrame:
+    """Add ``_seg``: each key's rows cut where consecutive rows are more than ``memory_seconds`` apart.
+
+    Segments come from per-(key, second) rows: a gap of ``memory + 1`` whole
+    seconds between truncated times means more than ``memory`` seconds between
+    the rows themselves, so no state of a fold outlives its segment.
+    """
+    from lurelake.operators.entities import assign_sessions
+    from lurelake.session import materialize
+
+    stored = materialize(rows, "fold-input")
+    k = list(keys) or ["_all"]
+    if not keys:
+        stored = stored.withColumn("_all", F.lit(0))
+    sec = F.date_trunc("second", F.col("ts"))
+    seconds = stored.groupBy(*k, sec.alias("sec")).agg(F.count(F.lit(1)).alias("_n"))
+    segs = assign_sessions(seconds, int(memory_seconds) + 1, keys=k).select(
+        *k, "sec", F.unix_micros("started_at").alias("_seg")
+    )
+    out = stored.withColumn("sec", sec).join(segs, [*k, "sec"]).drop("sec")
+    return out if keys else out.drop("_all")
+
+
 def suppress_repeats(matches: DataFrame, keys: list[str], quiet_seconds: float, columns: list[str] | None = None) -> DataFrame:
     """Emit a key's first match, then only matches at least ``quiet_seconds`` after the last emitted one."""
     columns = columns or matches.columns
     quiet = int(round(quiet_seconds * _US))
     base = matches.select(*{c: None for c in [*keys, "ts", "event_id", *columns]}.keys()).withColumn("_t", _micros(F.col("ts")))
-    out_schema = base.drop("_t").schema
+    base = quiet_segments(base, keys, quiet_seconds)
+    out_schema = base.drop("_t", "_seg").schema
+    keys = [*keys, "_seg"]
 
     def fold(batches):
         # Self-contained: Python workers need nothing from this package.
@@ -63,7 +88,7 @@ def suppress_repeats(matches: DataFrame, keys: list[str], quiet_seconds: float,
                     keep.append(i)
                     last = t
             if keep:
-                yield pdf.iloc[keep].drop(columns=["_t"])
+                yield pdf.iloc[keep].drop(columns=["_t", "_seg"])
 
     return _fold_partitions(base, keys, fold, out_schema).select(*columns)
 
@@ -73,6 +98,7 @@ def brute_force(events: DataFrame, attempts: int = 5, within_seconds: int = 600,
     logins = events.where(F.col("event_type") == "login_attempt").select(
         "src_ip", "ts", "event_id", "country_name", _micros(F.col("ts")).alias("_t")
     )
+    logins = quiet_segments(logins, ["src_ip"], max(within_seconds, quiet_seconds))
     within = within_seconds * _US
     quiet = quiet_seconds * _US
     schema = "event_id bigint, src_ip string, ts timestamp, attempts bigint, country_name string"
@@ -81,9 +107,9 @@ def brute_force(events: DataFrame, attempts: int = 5, within_seconds: int = 600,
         cur, window, last = object(), deque(), None
         for pdf in batches:
             keep = []
-            for i, (ip, t) in enumerate(zip(pdf["src_ip"].tolist(), pdf["_t"].tolist())):
-                if ip != cur:
-                    cur, window, last = ip, deque(), None
+            for i, (ip, seg, t) in enumerate(zip(pdf["src_ip"].tolist(), pdf["_seg"].tolist(), pdf["_t"].tolist())):
+                if (ip, seg) != cur:
+                    cur, window, last = (ip, seg), deque(), None
                 window.append(t)
                 while window and window[0] <= t - within:
                     window.popleft()
@@ -99,7 +125,7 @@ def brute_force(events: DataFrame, attempts: int = 5, within_seconds: int = 600,
                     "attempts": attempts, "country_name": sel["country_name"].values,
                 })
 
-    return _fold_partitions(logins, ["src_ip"], fold, schema)
+    return _fold_partitions(logins, ["src_ip", "_seg"], fold, schema)
 
 
 def connections(raw: DataFrame) -> DataFrame:

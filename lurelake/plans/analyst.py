@@ -137,6 +137,8 @@ def executive_summary(alerts: DataFrame, as_of=None) -> DataFrame:
 def hourly_counts(df: DataFrame, name: str) -> DataFrame:
     """Counts per UTC hour from the first to the last non-empty hour, gaps as 0."""
     counts = df.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour")).agg(F.count(F.lit(1)).alias(name))
+    # One row per hour: stored so the span and the fill both read it without recomputing the input.
+    counts = materialize(counts, "hourly-counts")
     span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return hours.join(counts, "hour", "left").select(
@@ -287,7 +289,8 @@ def approx_unique_sources(events: DataFrame, rsd: float = 0.01, exact_below: int
     Groups whose estimate is under ``exact_below`` are recounted exactly, so small
     counts are exact; larger ones carry HyperLogLog's relative error ``rsd``.
     """
-    keyed = events.select(F.to_date("ts").alias("day"), "sensor_source", "src_ip")
+    # Stored once: the estimate and the exact recount of small groups both read it.
+    keyed = materialize(events.select(F.to_date("ts").alias("day"), "sensor_source", "src_ip"), "day-sources")
     est = keyed.groupBy("day", "sensor_source").agg(
         F.approx_count_distinct("src_ip", rsd).alias("approx"), F.count(F.lit(1)).alias("events")
     )

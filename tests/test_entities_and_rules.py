@@ -158,3 +158,29 @@ def test_campaigns_continue_across_midnight(spark):
                  for r in entities.campaign_sessions(events_df(spark, rows)).collect())
     assert got == [(t0.replace(tzinfo=None), (t0 + timedelta(minutes=100)).replace(tzinfo=None), 6),
                    (utc(2026, 3, 3, 0, 5).replace(tzinfo=None), utc(2026, 3, 3, 0, 5).replace(tzinfo=None), 1)]
+
+
+def test_quiet_rule_across_segment_boundaries(spark):
+    # Gaps just under, at and just over the quiet period, across a day boundary too.
+    t0 = utc(2026, 3, 1, 23, 50)
+    offsets = [0, 299.5, 300, 600.2, 900.2, 1200.7, 1500.7, 1801, 1801.5, 2400]
+    rows = [event_row(event_id=i, ts=t0 + timedelta(seconds=s), severity="CRITICAL") for i, s in enumerate(offsets)]
+    got = sorted(r.event_id for r in temporal.critical_alerts(events_df(spark, rows)).collect())
+    want, last = [], None
+    for i, s in enumerate(offsets):
+        if last is None or s >= last + 300:
+            want.append(i)
+            last = s
+    assert got == want
+
+
+def test_brute_force_bursts_separated_by_long_gaps(spark):
+    t0 = utc(2026, 3, 1)
+    rows, i = [], 0
+    for burst_start in (0, 1801, 3603, 3700):
+        for k in range(6):
+            rows.append(event_row(event_id=i, ts=t0 + timedelta(seconds=burst_start + 10 * k), src_ip="b",
+                                  event_type="login_attempt"))
+            i += 1
+    got = sorted(r.event_id for r in temporal.brute_force(events_df(spark, rows)).collect())
+    assert got == _py_brute([type("R", (), r)() for r in rows])

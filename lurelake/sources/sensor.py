@@ -62,7 +62,10 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
 def _first_copy(lines: DataFrame) -> DataFrame:
     """One row per line_id: the copy received first (its text is the line)."""
     keep = F.min_by(F.struct(*[F.col(c) for c in lines.columns if c != "line_id"]), F.col("received_at"))
-    return lines.groupBy("line_id").agg(keep.alias("r")).select("line_id", "r.*")
+    # Copies are rare and seldom in the same input split, so a map-side partial
+    # aggregate (a sort of every line in the scan task) would buy nothing:
+    # hash on line_id first and dedupe once after the shuffle.
+    return lines.repartition("line_id").groupBy("line_id").agg(keep.alias("r")).select("line_id", "r.*")
 
 
 def decode_rejects(lines: DataFrame) -> DataFrame:

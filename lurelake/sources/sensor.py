@@ -123,3 +123,36 @@ def lines_to_raw(lines: DataFrame) -> DataFrame:
         g("user_agent").alias("user_agent"),
         F.col("line").alias("payload"),
     )
+
+
+def read_sensor_logs(spark, paths, sensor: str | None = None) -> DataFrame:
+    """Sensor JSON-lines log files (one JSON object per line) as sensor-line rows.
+
+    ``tags`` names the sensor (``sensor``, else ``dionaea`` or ``cowrie`` when
+    the file path names one); ``received_at`` is the file's modification time.
+    A line's id is a hash of its file and text, so an exact copy of a line in the
+    same file counts once, as a re-delivered line does.  Byte offsets are not
+    known to the text reader and are left NULL.
+    """
+    df = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("log_path"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+    if sensor:
+        tags = F.array(F.lit(sensor))
+    else:
+        tags = (
+            F.when(F.col("log_path").contains("dionaea"), F.array(F.lit("dionaea")))
+            .when(F.col("log_path").contains("cowrie"), F.array(F.lit("cowrie")))
+            .otherwise(F.array(F.lit("syslog")))
+        )
+    return df.where(F.trim(F.col("line")) != "").select(
+        F.xxhash64("log_path", "line").alias("line_id"),
+        "received_at",
+        F.regexp_extract(F.col("log_path"), r"/([^/]+)/[^/]*$", 1).alias("sensor_host"),
+        "log_path",
+        F.lit(None).cast("bigint").alias("file_offset"),
+        tags.alias("tags"),
+        "line",
+    )

@@ -34,6 +34,11 @@ def write_events(events: DataFrame, path: str, mode: str = "append") -> None:
     append_new(stored_location(events), path, keys=("event_id",), partition_by=("month",), month_from="ts", mode=mode)
 
 
+def write_alerts(alerts: DataFrame, path: str) -> None:
+    """Append alerts keyed by (event_id, rule_name): a replayed batch adds nothing."""
+    append_new(alerts, path, keys=("event_id", "rule_name"))
+
+
 def read_months(spark: SparkSession, path: str, months=None) -> DataFrame:
     """Read a month-partitioned table, pruning to ``months`` when given."""
     df = spark.read.parquet(path)

@@ -120,3 +120,25 @@ def test_c2_feed_keeps_the_latest_readable_snapshot_per_feed(spark):
     ]
     snaps = spark.createDataFrame(rows, "snapshot_id bigint, loaded_at timestamp, feed_name string, body string")
     assert sorted(r.ip_address for r in intel.load_c2_feed(snaps).collect()) == [" 9.9.9.9", "7.7.7.7"]
+
+
+def test_sensor_log_files_read_as_lines(spark, scratch):
+    import json
+    import os
+
+    folder = os.path.join(scratch, "hp-file-01", "cowrie")
+    os.makedirs(folder)
+    rows = [
+        {"eventid": "cowrie.login.failed", "timestamp": "2026-03-05T10:00:00Z", "src_ip": "198.51.100.9",
+         "username": "root", "password": "x"},
+        {"eventid": "cowrie.command.input", "timestamp": "2026-03-05T10:00:01Z", "src_ip": "198.51.100.9",
+         "input": "uname -a"},
+    ]
+    with open(os.path.join(folder, "cowrie.json"), "w") as f:
+        for r in rows + rows[:1]:  # the last line is an exact re-delivery
+            f.write(json.dumps(r) + "\n")
+        f.write('{"eventid": "cowrie.session.closed", "src_ip"\n')  # cut-off line
+    lines = sensor.read_sensor_logs(spark, folder)
+    raw = sensor.sensor_raw_events(lines).collect()
+    assert sorted(r.eventid for r in raw) == ["cowrie.command.input", "cowrie.login.failed"]
+    assert [r.reason for r in sensor.decode_rejects(lines).collect()] == ["bad_json"]

@@ -184,3 +184,22 @@ def test_brute_force_bursts_separated_by_long_gaps(spark):
             i += 1
     got = sorted(r.event_id for r in temporal.brute_force(events_df(spark, rows)).collect())
     assert got == _py_brute([type("R", (), r)() for r in rows])
+
+
+def test_port_scan_matches_python(spark, data_root):
+    from lurelake.plans.events import ingest_raw_events
+
+    t = Tables(spark, data_root + "/sf0.01")
+    raw = ingest_raw_events(t.sensor_lines, t.http_requests)
+    conns = [r for r in temporal.connections(raw).select("event_id", "src_ip", "ts", "dst_port").collect()]
+    by_ip = defaultdict(list)
+    for c in conns:
+        by_ip[c.src_ip].append(c)
+    want = {}
+    for cs in by_ip.values():
+        for c in cs:
+            ports = {d.dst_port for d in cs if 0 <= (c.ts - d.ts).total_seconds() < 300}
+            if len(ports) > 3:
+                want[c.event_id] = len(ports)
+    got = {r.event_id: r.distinct_ports for r in temporal.port_scan(raw).collect()}
+    assert got == want

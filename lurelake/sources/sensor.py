@@ -28,11 +28,13 @@ def _sensor_source(tags: Column) -> Column:
 
 
 def _port_ok(m: Column, key: str) -> Column:
-    """A port key is acceptable when absent, or present as whole-number text."""
+    """A port key is acceptable when absent, or present as a whole number (JSON number or digit text).
+
+    Negative and over-large whole numbers are accepted; one beyond the int
+    range reads as NULL in the port column.
+    """
     v = F.element_at(m, F.lit(key))
-    return (~F.map_contains_key(m, key)) | (
-        v.isNotNull() & v.rlike(_PORT_TEXT) & v.try_cast("int").isNotNull()
-    )
+    return (~F.map_contains_key(m, key)) | (v.isNotNull() & v.rlike(_PORT_TEXT))
 
 
 def honeypot_lines(lines: DataFrame) -> DataFrame:
@@ -156,3 +158,28 @@ def read_sensor_logs(spark, paths, sensor: str | None = None) -> DataFrame:
         tags.alias("tags"),
         "line",
     )
+
+
+# DuckDB statement of ``decode_rejects`` over the ``sensor_lines`` table, used by
+# the tests as an independent statement of the quarantine rule.
+DECODE_REJECTS_SQL = """
+WITH firsts AS (
+  SELECT line_id, min(received_at) AS received_at, arg_min(sensor_host, received_at) AS sensor_host,
+         arg_min(line, received_at) AS line
+  FROM sensor_lines
+  WHERE list_contains(tags, 'cowrie') OR list_contains(tags, 'dionaea')
+  GROUP BY line_id
+), judged AS (
+  SELECT *,
+    CASE WHEN NOT coalesce(json_valid(line), false) THEN 'bad_json'
+         WHEN json_type(line) <> 'OBJECT' THEN 'bad_json'
+         WHEN (json_exists(line, '$.src_port')
+               AND NOT coalesce(regexp_matches(json_extract_string(line, '$.src_port'), '^-?[0-9]+$'), false))
+           OR (json_exists(line, '$.dst_port')
+               AND NOT coalesce(regexp_matches(json_extract_string(line, '$.dst_port'), '^-?[0-9]+$'), false))
+         THEN 'bad_port'
+    END AS reason
+  FROM firsts
+)
+SELECT line_id, received_at, sensor_host, reason, line FROM judged WHERE reason IS NOT NULL
+"""

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurelake.session import Tables
-from lurelake.sources import intel, web
+from lurelake.sources import intel, sensor, web
 
 
 def _duck(data_dir: str, sql: str):
     """Rows of ``sql`` over the folder's tables, timestamps as epoch microseconds."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("http_requests", "intel_lookups", "c2_feed"):
+    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     described = con.execute(f"DESCRIBE SELECT * FROM ({sql})").fetchall()
     q = ", ".join(f"epoch_us({n})" if t.startswith("TIMESTAMP") else n for n, t, *_ in described)
@@ -52,3 +52,10 @@ def test_c2_feed_matches_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = _spark(intel.load_c2_feed(Tables(spark, d).c2_feed))
     assert got == _duck(d, intel.LOAD_C2_FEED_SQL) and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_decode_rejects_match_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = _spark(sensor.decode_rejects(Tables(spark, d).sensor_lines))
+    assert got == _duck(d, sensor.DECODE_REJECTS_SQL) and got

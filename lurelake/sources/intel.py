@@ -93,3 +93,17 @@ SELECT DISTINCT json_extract_string(item.value, '$.ip_address') AS ip_address
 FROM latest, json_each(latest.body) AS item
 WHERE json_extract_string(item.value, '$.ip_address') <> ''
 """
+
+REPUTATION_CURRENT_SQL = f"""
+WITH facts AS ({REPUTATION_FACTS_SQL}),
+cur AS (SELECT * FROM facts WHERE fetched_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00')
+SELECT ip,
+       coalesce(arg_max(value, struct_pack(f := fetched_at, l := lookup_id)) FILTER (WHERE provider = 'abuseipdb'), 0)
+         AS abuse_score,
+       max(fetched_at) FILTER (WHERE provider = 'abuseipdb') AS abuse_at,
+       coalesce(arg_max(value, struct_pack(f := fetched_at, l := lookup_id)) FILTER (WHERE provider = 'virustotal'), 0)
+         AS vt_malicious,
+       max(fetched_at) FILTER (WHERE provider = 'virustotal') AS vt_at
+FROM cur
+GROUP BY ip
+"""

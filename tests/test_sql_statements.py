@@ -59,3 +59,10 @@ def test_decode_rejects_match_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = _spark(sensor.decode_rejects(Tables(spark, d).sensor_lines))
     assert got == _duck(d, sensor.DECODE_REJECTS_SQL) and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reputation_current_matches_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = _spark(intel.reputation_current(intel.reputation_facts(Tables(spark, d).intel_lookups)))
+    assert got == _duck(d, intel.REPUTATION_CURRENT_SQL) and got

@@ -15,7 +15,7 @@ from lurelake.operators.enrich import enrich_geo, enrich_reputation, flag_known_
 from lurelake.operators.normalize import normalize_events
 from lurelake.sources.intel import load_c2_feed, reputation_facts
 from lurelake.sources.sensor import RAW_COLUMNS, sensor_raw_events
-from lurelake.sources.web import canary_events, web_login_events
+from lurelake.sources.web import CANARY_EVENTS_SQL, WEB_LOGIN_EVENTS_SQL, canary_events, web_login_events
 
 EVENT_COLUMNS = (
     "event_id", "ts", "src_ip", "src_port", "dst_port", "session", "protocol", "sensor_source",
@@ -73,3 +73,48 @@ def events_from_tables(t) -> DataFrame:
     """``build_events`` over a :class:`lurelake.session.Tables` folder."""
     raw = ingest_raw_events(t.sensor_lines, t.http_requests)
     return build_events(raw, t.intel_lookups, t.geo_ranges, t.c2_feed)
+
+
+def _sensor_raw_sql() -> str:
+    keys = ("eventid", "src_ip", "session", "username", "password", "input", "url", "filename", "sha512",
+            "canary_token", "user_agent")
+    picks = ",\n       ".join(f"json_extract_string(line, '$.{k}') AS {k}" for k in keys)
+    return f"""
+SELECT line_id AS event_id,
+       coalesce(TRY_CAST(json_extract_string(line, '$.timestamp') AS TIMESTAMPTZ), received_at) AS ts,
+       received_at AS ingest_ts, sensor_host,
+       CASE WHEN list_contains(tags, 'cowrie') THEN 'cowrie' ELSE 'dionaea' END AS sensor_source,
+       {picks},
+       TRY_CAST(json_extract_string(line, '$.src_port') AS INTEGER) AS src_port,
+       TRY_CAST(json_extract_string(line, '$.dst_port') AS INTEGER) AS dst_port,
+       line AS payload
+FROM (
+  SELECT line_id, min(received_at) AS received_at, arg_min(sensor_host, received_at) AS sensor_host,
+         arg_min(tags, received_at) AS tags, arg_min(line, received_at) AS line
+  FROM sensor_lines
+  WHERE list_contains(tags, 'cowrie') OR list_contains(tags, 'dionaea')
+  GROUP BY line_id
+)
+WHERE coalesce(json_valid(line), false) AND json_type(line) = 'OBJECT'
+  AND (NOT json_exists(line, '$.src_port')
+       OR coalesce(regexp_matches(json_extract_string(line, '$.src_port'), '^-?[0-9]+$'), false))
+  AND (NOT json_exists(line, '$.dst_port')
+       OR coalesce(regexp_matches(json_extract_string(line, '$.dst_port'), '^-?[0-9]+$'), false))
+"""
+
+
+# DuckDB statement of ``ingest_raw_events`` over ``sensor_lines`` and
+# ``http_requests``, used by the tests as an independent statement of the raw table.
+INGEST_RAW_EVENTS_SQL = f"""
+WITH sensor AS ({_sensor_raw_sql()}),
+web AS ({WEB_LOGIN_EVENTS_SQL}),
+canary AS ({CANARY_EVENTS_SQL})
+SELECT event_id, ts, ingest_ts, sensor_host, sensor_source, eventid, src_ip, src_port, dst_port, session,
+       username, password, input, url, filename, sha512, canary_token, user_agent, payload FROM sensor
+UNION ALL
+SELECT event_id, ts, ts, NULL, sensor_source, eventid, src_ip, NULL, NULL, NULL, username, password,
+       NULL, NULL, NULL, NULL, NULL, user_agent, NULL FROM web
+UNION ALL
+SELECT event_id, ts, ts, NULL, sensor_source, eventid, src_ip, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, canary_token, user_agent, NULL FROM canary
+"""

@@ -66,3 +66,16 @@ def test_reputation_current_matches_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = _spark(intel.reputation_current(intel.reputation_facts(Tables(spark, d).intel_lookups)))
     assert got == _duck(d, intel.REPUTATION_CURRENT_SQL) and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_raw_events_match_sql(spark, data_root, folder):
+    from lurelake.plans.events import INGEST_RAW_EVENTS_SQL, ingest_raw_events
+
+    d = os.path.join(data_root, folder)
+    t = Tables(spark, d)
+    got = _spark(ingest_raw_events(t.sensor_lines, t.http_requests))
+    want = _duck(d, INGEST_RAW_EVENTS_SQL)
+    assert len(got) == len(want)
+    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    assert not diff, diff[:3]

@@ -16,7 +16,7 @@ def _duck(data_dir: str, sql: str):
     """Rows of ``sql`` over the folder's tables, timestamps as epoch microseconds."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines"):
+    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines", "geo_ranges"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     described = con.execute(f"DESCRIBE SELECT * FROM ({sql})").fetchall()
     q = ", ".join(f"epoch_us({n})" if t.startswith("TIMESTAMP") else n for n, t, *_ in described)
@@ -79,3 +79,21 @@ def test_raw_events_match_sql(spark, data_root, folder):
     assert len(got) == len(want)
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:3]
+
+
+CHAIN_STEPS = ["normalize_events", "enrich_geo", "enrich_reputation", "flag_known_c2", "map_attack", "score_risk",
+               "build_events"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("step", CHAIN_STEPS)
+def test_chain_steps_match_sql(spark, data_root, folder, step):
+    from lurelake import jobs
+    from lurelake.plans.events import CHAIN_SQL
+
+    d = os.path.join(data_root, folder)
+    got = _spark(getattr(jobs, step)(spark, d))
+    want = _duck(d, CHAIN_SQL[step])
+    assert len(got) == len(want)
+    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    assert not diff, diff[:2]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lurelake.constants import DEFAULT_AS_OF, SEVERITY_RANK
 from lurelake.functions import as_timestamp, checked_broadcast, non_empty, severity_rank
 from lurelake.operators.entities import assign_sessions, event_seconds
+from lurelake.plans.events import over_events_sql
 from lurelake.session import materialize
 
 GRID_BYTES = 64 << 20  # bound on the list of groups recounted exactly
@@ -320,3 +321,37 @@ def next_cursor(page: DataFrame, cursor_ts=None, cursor_id: int = 0):
     if not last:
         return cursor_ts, cursor_id
     return last[0]["ts"], last[0]["event_id"]
+
+
+# DuckDB statements of the event rankings and counts over the raw tables, used by
+# the tests as independent statements of what the functions above return.
+TOP_SOURCE_IPS_SQL = over_events_sql("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, src_ip) AS INTEGER) AS rank, src_ip, count(*) AS events
+FROM ev GROUP BY src_ip ORDER BY rank LIMIT 10
+""")
+
+TOP_CREDENTIALS_SQL = over_events_sql("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, username, password) AS INTEGER) AS rank,
+       username, password, count(*) AS attempts
+FROM ev
+WHERE event_type IN ('login_attempt', 'login_success', 'web_login_attempt') AND (username <> '' OR password <> '')
+GROUP BY username, password ORDER BY rank LIMIT 20
+""")
+
+TECHNIQUE_COUNTS_SQL = over_events_sql("""
+SELECT mitre_technique, min(mitre_tech_name) AS mitre_tech_name, count(*) AS events FROM ev GROUP BY mitre_technique
+""")
+
+SEVERITY_SHARES_SQL = over_events_sql("""
+SELECT s.severity, coalesce(c.n, 0) AS events,
+       CASE WHEN sum(coalesce(c.n, 0)) OVER () > 0
+            THEN coalesce(c.n, 0) / sum(coalesce(c.n, 0)) OVER () ELSE 0.0 END AS share
+FROM (VALUES ('LOW'), ('MEDIUM'), ('HIGH'), ('CRITICAL')) s(severity)
+LEFT JOIN (SELECT severity, count(*) AS n FROM ev GROUP BY severity) c USING (severity)
+""")
+
+GEO_DENSITY_SQL = over_events_sql("""
+SELECT floor(latitude / 1.0) * 1.0 AS cell_lat, floor(longitude / 1.0) * 1.0 AS cell_lon,
+       count(*) AS events, count(DISTINCT src_ip) AS sources
+FROM ev WHERE latitude <> 0 AND longitude <> 0 GROUP BY 1, 2
+""")

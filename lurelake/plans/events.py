@@ -282,3 +282,8 @@ JOIN attack a USING (event_id) JOIN ({scored}) s USING (event_id)
 # DuckDB statements of the event chain's steps over the raw tables, used by the
 # tests as independent statements of what each step returns.
 CHAIN_SQL = _chain_sql()
+
+
+def over_events_sql(select: str) -> str:
+    """A DuckDB statement over the event table ``ev`` built by the chain's own statement."""
+    return f"WITH ev AS ({CHAIN_SQL['build_events']}) {select}"

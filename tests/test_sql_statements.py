@@ -97,3 +97,16 @@ def test_chain_steps_match_sql(spark, data_root, folder, step):
     assert len(got) == len(want)
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:2]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["top_source_ips", "top_credentials", "technique_counts", "severity_shares",
+                                  "geo_density"])
+def test_event_rankings_match_sql(spark, data_root, folder, name):
+    from lurelake import jobs
+    from lurelake.plans import analyst
+
+    d = os.path.join(data_root, folder)
+    got = _spark(getattr(jobs, name)(spark, d))
+    want = _duck(d, getattr(analyst, name.upper() + "_SQL"))
+    assert got == want and got

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lurelake.constants import BLOCK_ABUSE_THRESHOLD
 from lurelake.functions import checked_broadcast
 from lurelake.operators.rules import Rule, default_rules
+from lurelake.plans.events import over_events_sql
 
 ALLOWLIST_BYTES = 256 << 20
 
@@ -96,3 +97,30 @@ def ack_errors(alerts: DataFrame, acks: DataFrame) -> DataFrame:
     """Acknowledgements that name no existing alert."""
     keys = alerts.select("event_id", F.upper(F.trim(F.col("rule_name"))).alias("_rule"))
     return _ack_key(acks).join(keys, ["event_id", "_rule"], "left_anti").select("ack_id", "event_id", "rule_name")
+
+
+# DuckDB statement of ``block_decisions`` over the raw tables, used by the tests
+# as an independent statement of the block rule.
+BLOCK_DECISIONS_SQL = over_events_sql("""
+SELECT event_id, src_ip, ts, reason FROM (
+  SELECT event_id, src_ip, ts,
+    CASE WHEN malware_dropped OR event_type = 'malware_download' THEN 'Alert CRITICAL - MALWARE_DROP'
+         WHEN login_success THEN 'Alert HIGH - LOGIN_SUCCESS'
+         WHEN event_type = 'command_execution'
+              AND (contains(lower(command), 'wget') OR contains(lower(command), 'curl')
+                   OR contains(lower(command), 'chmod +x') OR contains(lower(command), 'python')
+                   OR contains(lower(command), 'perl') OR contains(lower(command), 'nc ')
+                   OR contains(lower(command), '/bin/sh') OR contains(lower(command), 'cat /etc/passwd')
+                   OR contains(lower(command), 'cat /etc/shadow') OR contains(lower(command), 'rm -rf'))
+              THEN 'Alert HIGH - CRITICAL_COMMAND'
+         WHEN known_c2 THEN 'Alert CRITICAL - KNOWN_C2_IP'
+         WHEN risk_score >= 75 AND NOT malware_dropped AND NOT login_success AND NOT known_c2
+              THEN 'Alert HIGH - HIGH_RISK_SCORE'
+         WHEN contains(command, 'base64 ') OR contains(command, 'b64decode') OR contains(command, '\\x')
+              THEN 'Alert CRITICAL - OBFUSCATED_COMMAND'
+         WHEN abuse_score >= 80 THEN 'High Abuse Score (' || abuse_score || ')'
+    END AS reason
+  FROM ev
+) d
+WHERE reason IS NOT NULL AND NOT EXISTS (SELECT 1 FROM allowlist a WHERE trim(a.ip) = d.src_ip)
+""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lurelake.constants import CRITICAL_COMMAND_KEYWORDS, OBFUSCATION_MARKERS
 from lurelake.functions import contains_any, non_empty
+from lurelake.plans.events import over_events_sql
 
 
 @dataclass(frozen=True)
@@ -119,3 +120,25 @@ def detect_alerts(events: DataFrame, rules: list[Rule] | None = None) -> DataFra
         "event_id", "m.rule_name", "m.rule_order", F.col("m.alert_severity").alias("severity"),
         "m.title", "m.detail", *context, F.date_trunc("second", F.col("ts")).alias("created_at"),
     )
+
+
+# DuckDB statement of the seven rules over the raw tables, used by the tests as
+# an independent statement of ``alert_rule_matches``.
+ALERT_RULE_MATCHES_SQL = over_events_sql("""
+SELECT event_id, 'MALWARE_DROP' AS rule_name, 1 AS rule_order, 'CRITICAL' AS severity
+FROM ev WHERE malware_dropped OR event_type = 'malware_download'
+UNION ALL SELECT event_id, 'LOGIN_SUCCESS', 2, 'HIGH' FROM ev WHERE login_success
+UNION ALL SELECT event_id, 'CRITICAL_COMMAND', 3, 'HIGH' FROM ev
+WHERE event_type = 'command_execution'
+  AND (contains(lower(command), 'wget') OR contains(lower(command), 'curl') OR contains(lower(command), 'chmod +x')
+       OR contains(lower(command), 'python') OR contains(lower(command), 'perl') OR contains(lower(command), 'nc ')
+       OR contains(lower(command), '/bin/sh') OR contains(lower(command), 'cat /etc/passwd')
+       OR contains(lower(command), 'cat /etc/shadow') OR contains(lower(command), 'rm -rf'))
+UNION ALL SELECT event_id, 'KNOWN_C2_IP', 4, 'CRITICAL' FROM ev WHERE known_c2
+UNION ALL SELECT event_id, 'CREDENTIAL_CAPTURE', 5, 'MEDIUM' FROM ev
+WHERE event_type = 'login_attempt' AND username <> '' AND password <> ''
+UNION ALL SELECT event_id, 'HIGH_RISK_SCORE', 6, 'HIGH' FROM ev
+WHERE risk_score >= 75 AND NOT malware_dropped AND NOT login_success AND NOT known_c2
+UNION ALL SELECT event_id, 'OBFUSCATED_COMMAND', 7, 'CRITICAL' FROM ev
+WHERE contains(command, 'base64 ') OR contains(command, 'b64decode') OR contains(command, '\\x')
+""")

@@ -16,7 +16,7 @@ def _duck(data_dir: str, sql: str):
     """Rows of ``sql`` over the folder's tables, timestamps as epoch microseconds."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines", "geo_ranges"):
+    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines", "geo_ranges", "allowlist"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     described = con.execute(f"DESCRIBE SELECT * FROM ({sql})").fetchall()
     q = ", ".join(f"epoch_us({n})" if t.startswith("TIMESTAMP") else n for n, t, *_ in described)
@@ -110,3 +110,19 @@ def test_event_rankings_match_sql(spark, data_root, folder, name):
     got = _spark(getattr(jobs, name)(spark, d))
     want = _duck(d, getattr(analyst, name.upper() + "_SQL"))
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name,module", [("alert_rule_matches", "rules"), ("block_decisions", "response")])
+def test_rules_match_sql(spark, data_root, folder, name, module):
+    import importlib
+
+    from lurelake import jobs
+
+    d = os.path.join(data_root, folder)
+    got = _spark(getattr(jobs, name)(spark, d))
+    sql = getattr(importlib.import_module(f"lurelake.operators.{module}"), name.upper() + "_SQL")
+    want = _duck(d, sql)
+    assert len(got) == len(want)
+    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    assert not diff, diff[:2]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lurelake.constants import CAMPAIGN_GAP_SECONDS
 from lurelake.functions import non_empty, severity_of_rank, severity_rank
+from lurelake.plans.events import over_events_sql
 from lurelake.session import materialize
 
 IOC_COLUMNS = (
@@ -305,3 +306,47 @@ def finish_honeytokens(registry: DataFrame, triggers: DataFrame) -> DataFrame:
 def honeytoken_status(events: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered tokens with their trigger state, plus unregistered tokens that fired."""
     return finish_honeytokens(registry, honeytoken_triggers(events))
+
+
+_SEVERITY_OF_RANK_SQL = "CASE {r} WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH' WHEN 4 THEN 'CRITICAL' END"
+_RANK_SQL = "CASE severity WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3 WHEN 'CRITICAL' THEN 4 END"
+
+# DuckDB statements of the indicator and campaign tables over the raw tables, used
+# by the tests as independent statements of ``ioc_rollup`` and ``campaign_sessions``.
+IOC_ROLLUP_SQL = over_events_sql(f"""
+SELECT src_ip AS ip_address,
+       arg_min(country_iso, o) AS country_iso, arg_min(country_name, o) AS country_name, arg_min(city, o) AS city,
+       CAST(round(arg_min(latitude, o), 6) AS DECIMAL(10, 6)) AS latitude,
+       CAST(round(arg_min(longitude, o), 6) AS DECIMAL(10, 6)) AS longitude,
+       arg_min(asn, o) AS asn, arg_min(org, o) AS org,
+       max(abuse_score) AS abuse_score, max(vt_malicious) AS vt_malicious, bool_or(known_c2) AS known_c2,
+       coalesce(arg_max(mitre_technique, o) FILTER (WHERE mitre_technique <> ''), '') AS mitre_technique,
+       coalesce(arg_max(mitre_tactic_id, o) FILTER (WHERE mitre_technique <> ''), '') AS mitre_tactic,
+       coalesce(arg_max(mitre_tech_name, o) FILTER (WHERE mitre_technique <> ''), '') AS mitre_tech_name,
+       {_SEVERITY_OF_RANK_SQL.format(r="max(" + _RANK_SQL + ")")} AS max_severity,
+       max(risk_score) AS max_risk_score, count(*) AS hit_count, min(ts) AS first_seen, max(ts) AS last_seen
+FROM (SELECT *, struct_pack(t := ts, i := event_id) AS o FROM ev) e
+GROUP BY src_ip
+""")
+
+CAMPAIGN_SESSIONS_SQL = over_events_sql(f"""
+, s AS (
+  SELECT src_ip, date_trunc('second', ts) AS sec, ts, event_id, mitre_technique, {_RANK_SQL} AS sev
+  FROM ev
+), m AS (
+  SELECT *, lag(sec) OVER (PARTITION BY src_ip ORDER BY ts, event_id) AS prev FROM s
+), c AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch(sec) - epoch(prev) >= {CAMPAIGN_GAP_SECONDS} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY src_ip ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS cid
+  FROM m
+), t AS (
+  SELECT src_ip, cid, list(mitre_technique ORDER BY o) AS techniques
+  FROM (SELECT src_ip, cid, mitre_technique, min(struct_pack(a := ts, b := event_id)) AS o
+        FROM c GROUP BY src_ip, cid, mitre_technique)
+  GROUP BY src_ip, cid
+)
+SELECT c.src_ip, min(sec) AS started_at, max(sec) AS updated_at, any_value(t.techniques) AS techniques,
+       count(*) AS event_count, {_SEVERITY_OF_RANK_SQL.format(r="max(sev)")} AS max_severity
+FROM c JOIN t USING (src_ip, cid)
+GROUP BY c.src_ip, c.cid
+""")

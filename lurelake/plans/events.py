@@ -285,5 +285,8 @@ CHAIN_SQL = _chain_sql()
 
 
 def over_events_sql(select: str) -> str:
-    """A DuckDB statement over the event table ``ev`` built by the chain's own statement."""
+    """A DuckDB statement over the event table ``ev`` built by the chain's own statement.
+
+    ``select`` may start with ``, name AS (...)`` to add further common table expressions.
+    """
     return f"WITH ev AS ({CHAIN_SQL['build_events']}) {select}"

@@ -126,3 +126,17 @@ def test_rules_match_sql(spark, data_root, folder, name, module):
     assert len(got) == len(want)
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:2]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["ioc_rollup", "campaign_sessions"])
+def test_entities_match_sql(spark, data_root, folder, name):
+    from lurelake import jobs
+    from lurelake.operators import entities
+
+    d = os.path.join(data_root, folder)
+    got = _spark(getattr(jobs, name)(spark, d))
+    want = _duck(d, getattr(entities, name.upper() + "_SQL"))
+    assert len(got) == len(want)
+    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    assert not diff, diff[:2]

@@ -140,5 +140,5 @@ DEFAULT_INCIDENT_CATEGORY = "4 - Collecte d'informations"
 # Regulatory gravity labels per alert severity.
 GRAVITY_LABELS = {"CRITICAL": "CRITIQUE", "HIGH": "ELEVE", "MEDIUM": "MOYEN", "LOW": "FAIBLE"}
 
-# Default time of reference for look-back queries.
+# Default as-of time for look-back queries.
 DEFAULT_AS_OF = "2026-04-01 00:00:00"

@@ -1,7 +1,7 @@
 """Threat-intelligence inputs: stored lookup responses and C2 feed snapshots.
 
-The reference pipeline called reputation services per address; here the stored
-responses are a table, parsed with ``try_parse_json`` (Spark's VARIANT) so that
+Reputation services are not called per address: their stored responses are a
+table, parsed with ``try_parse_json`` (Spark's VARIANT) so that
 cut-off or error bodies simply give no fact.
 """
 

@@ -17,6 +17,8 @@ from lurelake.session import Tables
 from lurelake.sources.intel import reputation_facts
 
 
+# Sensor lines, requests, credentials and commands below are made up for the test;
+# some lines are broken on purpose.
 def _raw(spark, rows):
     from lurelake.plans.events import _conform_raw
 

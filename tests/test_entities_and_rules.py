@@ -12,6 +12,8 @@ from lurelake.operators import entities, temporal
 from lurelake.plans.events import events_from_tables
 from lurelake.session import Tables
 
+# Sensor lines, requests, credentials and commands below are made up for the test;
+# some lines are broken on purpose.
 RANK = {"LOW": 1, "MEDIUM": 2, "HIGH": 3, "CRITICAL": 4}
 
 

@@ -16,6 +16,8 @@ from lurelake.streaming.pipeline import StreamOutputs, read_stream, run_dedupe_s
 from lurelake.sources.sensor import sensor_raw_events
 
 
+# Sensor lines, requests, credentials and commands below are made up for the test;
+# some lines are broken on purpose.
 def _rows(df, order):
     return [tuple(r) for r in df.orderBy(*order).collect()]
 

@@ -7,6 +7,8 @@ from helpers import cowrie, lines_df, requests_df, utc
 from lurelake.plans.events import ingest_raw_events
 from lurelake.sources import intel, sensor, web
 
+# Sensor lines, requests, credentials and commands below are made up for the test;
+# some lines are broken on purpose.
 T0 = utc(2026, 3, 5, 12)
 
 

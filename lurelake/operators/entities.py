@@ -350,3 +350,35 @@ SELECT c.src_ip, min(sec) AS started_at, max(sec) AS updated_at, any_value(t.tec
 FROM c JOIN t USING (src_ip, cid)
 GROUP BY c.src_ip, c.cid
 """)
+
+ATTACKER_PROFILES_SQL = over_events_sql("""
+, e AS (SELECT *, struct_pack(t := ts, i := event_id) AS o FROM ev),
+u AS (SELECT src_ip, list(username ORDER BY f) AS names
+      FROM (SELECT src_ip, username, min(o) AS f FROM e WHERE username <> '' GROUP BY src_ip, username)
+      GROUP BY src_ip),
+p AS (SELECT src_ip, list(password ORDER BY f) AS words
+      FROM (SELECT src_ip, password, min(o) AS f FROM e WHERE password <> '' GROUP BY src_ip, password)
+      GROUP BY src_ip)
+SELECT e.src_ip AS ip_address, any_value(u.names) AS usernames_tried, any_value(p.words) AS passwords_tried,
+       count(*) FILTER (WHERE login_success) AS login_success_count,
+       count(*) FILTER (WHERE username <> '' OR password <> '') AS login_attempt_count,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM e LEFT JOIN u USING (src_ip) LEFT JOIN p USING (src_ip)
+GROUP BY e.src_ip
+""")
+
+HONEYTOKEN_STATUS_SQL = over_events_sql("""
+, trig AS (
+  SELECT canary_token AS token_id,
+         arg_max(src_ip, struct_pack(t := ts, i := event_id)) AS ip,
+         arg_max(ts, struct_pack(t := ts, i := event_id)) AS at
+  FROM ev WHERE event_type = 'honeytoken_triggered' AND canary_token <> ''
+  GROUP BY canary_token
+)
+SELECT coalesce(r.token_id, t.token_id) AS token_id,
+       CASE WHEN r.token_id IS NOT NULL THEN r.token_type ELSE 'canary' END AS token_type,
+       CASE WHEN r.token_id IS NOT NULL THEN r.filepath ELSE 'unknown' END AS filepath,
+       r.description, r.created_at, t.token_id IS NOT NULL AS triggered,
+       t.ip AS last_trigger_ip, t.at AS last_trigger_date
+FROM token_registry r FULL OUTER JOIN trig t ON r.token_id = t.token_id
+""")

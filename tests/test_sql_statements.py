@@ -16,7 +16,8 @@ def _duck(data_dir: str, sql: str):
     """Rows of ``sql`` over the folder's tables, timestamps as epoch microseconds."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines", "geo_ranges", "allowlist"):
+    for name in ("http_requests", "intel_lookups", "c2_feed", "sensor_lines", "geo_ranges", "allowlist",
+                 "token_registry"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     described = con.execute(f"DESCRIBE SELECT * FROM ({sql})").fetchall()
     q = ", ".join(f"epoch_us({n})" if t.startswith("TIMESTAMP") else n for n, t, *_ in described)
@@ -129,7 +130,7 @@ def test_rules_match_sql(spark, data_root, folder, name, module):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["ioc_rollup", "campaign_sessions"])
+@pytest.mark.parametrize("name", ["ioc_rollup", "campaign_sessions", "attacker_profiles", "honeytoken_status"])
 def test_entities_match_sql(spark, data_root, folder, name):
     from lurelake import jobs
     from lurelake.operators import entities

@@ -122,9 +122,10 @@ def detect_alerts(events: DataFrame, rules: list[Rule] | None = None) -> DataFra
     )
 
 
-# DuckDB statement of the seven rules over the raw tables, used by the tests as
-# an independent statement of ``alert_rule_matches``.
-ALERT_RULE_MATCHES_SQL = over_events_sql("""
+# DuckDB statement of the seven rules over the event table ``ev``; with the
+# alert context it gives ``alerts``.  Used by the tests as independent
+# statements of ``alert_rule_matches`` and of the alert-based summaries.
+RULE_MATCHES_BODY_SQL = """
 SELECT event_id, 'MALWARE_DROP' AS rule_name, 1 AS rule_order, 'CRITICAL' AS severity
 FROM ev WHERE malware_dropped OR event_type = 'malware_download'
 UNION ALL SELECT event_id, 'LOGIN_SUCCESS', 2, 'HIGH' FROM ev WHERE login_success
@@ -141,4 +142,12 @@ UNION ALL SELECT event_id, 'HIGH_RISK_SCORE', 6, 'HIGH' FROM ev
 WHERE risk_score >= 75 AND NOT malware_dropped AND NOT login_success AND NOT known_c2
 UNION ALL SELECT event_id, 'OBFUSCATED_COMMAND', 7, 'CRITICAL' FROM ev
 WHERE contains(command, 'base64 ') OR contains(command, 'b64decode') OR contains(command, '\\x')
-""")
+"""
+
+ALERT_RULE_MATCHES_SQL = over_events_sql(RULE_MATCHES_BODY_SQL)
+
+ALERTS_CTE_SQL = f"""
+, m AS ({RULE_MATCHES_BODY_SQL}),
+alerts AS (SELECT m.*, e.src_ip, e.country_name, date_trunc('second', e.ts) AS created_at
+           FROM m JOIN ev e USING (event_id))
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lurelake.constants import DEFAULT_AS_OF, SEVERITY_RANK
 from lurelake.functions import as_timestamp, checked_broadcast, non_empty, severity_rank
 from lurelake.operators.entities import assign_sessions, event_seconds
+from lurelake.operators.rules import ALERTS_CTE_SQL
 from lurelake.plans.events import over_events_sql
 from lurelake.session import materialize
 
@@ -355,3 +356,17 @@ SELECT floor(latitude / 1.0) * 1.0 AS cell_lat, floor(longitude / 1.0) * 1.0 AS
        count(*) AS events, count(DISTINCT src_ip) AS sources
 FROM ev WHERE latitude <> 0 AND longitude <> 0 GROUP BY 1, 2
 """)
+
+SEVERITY_SUMMARY_SQL = over_events_sql(ALERTS_CTE_SQL + """
+SELECT count(*) AS total, count(*) FILTER (WHERE severity = 'CRITICAL') AS critique,
+       count(*) FILTER (WHERE severity = 'HIGH') AS eleve, count(*) FILTER (WHERE severity = 'MEDIUM') AS moyen,
+       count(*) FILTER (WHERE severity = 'LOW') AS faible, count(DISTINCT src_ip) AS ips_uniques
+FROM alerts WHERE created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 168 HOUR
+""")
+
+TOP_COUNTRIES_SQL = over_events_sql(ALERTS_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, country_name) AS INTEGER) AS rank, country_name,
+       count(*) AS alerts
+FROM alerts WHERE created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 168 HOUR AND country_name IS NOT NULL
+GROUP BY country_name ORDER BY rank LIMIT 5
+""")

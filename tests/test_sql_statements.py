@@ -102,7 +102,7 @@ def test_chain_steps_match_sql(spark, data_root, folder, step):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["top_source_ips", "top_credentials", "technique_counts", "severity_shares",
-                                  "geo_density"])
+                                  "geo_density", "severity_summary", "top_countries"])
 def test_event_rankings_match_sql(spark, data_root, folder, name):
     from lurelake import jobs
     from lurelake.plans import analyst

@@ -382,3 +382,8 @@ SELECT coalesce(r.token_id, t.token_id) AS token_id,
        t.ip AS last_trigger_ip, t.at AS last_trigger_date
 FROM token_registry r FULL OUTER JOIN trig t ON r.token_id = t.token_id
 """)
+
+CURRENT_CAMPAIGNS_SQL = f"""
+SELECT * FROM ({CAMPAIGN_SESSIONS_SQL}) q
+QUALIFY row_number() OVER (PARTITION BY src_ip ORDER BY started_at DESC) = 1
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lurelake.functions import checked_broadcast, non_empty
 from lurelake.functions.ip import is_private_ip
+from lurelake.plans.events import over_events_sql
 
 _US = 1_000_000
 
@@ -216,3 +217,9 @@ def all_rule_matches(raw: DataFrame, events: DataFrame, geo_ranges: DataFrame) -
         d = df.select(F.lit(name).alias("rule"), "event_id", "src_ip", "ts")
         out = d if out is None else out.unionByName(d)
     return out
+
+
+# DuckDB statement of ``canary_alerts`` over the raw tables, used by the tests.
+CANARY_ALERTS_SQL = over_events_sql("""
+SELECT event_id, src_ip, canary_token, ts FROM ev WHERE event_type = 'honeytoken_triggered'
+""")

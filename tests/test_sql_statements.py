@@ -130,7 +130,8 @@ def test_rules_match_sql(spark, data_root, folder, name, module):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["ioc_rollup", "campaign_sessions", "attacker_profiles", "honeytoken_status"])
+@pytest.mark.parametrize("name", ["ioc_rollup", "campaign_sessions", "attacker_profiles", "honeytoken_status",
+                                  "current_campaigns"])
 def test_entities_match_sql(spark, data_root, folder, name):
     from lurelake import jobs
     from lurelake.operators import entities
@@ -141,3 +142,13 @@ def test_entities_match_sql(spark, data_root, folder, name):
     assert len(got) == len(want)
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:2]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_canary_alerts_match_sql(spark, data_root, folder):
+    from lurelake import jobs
+    from lurelake.operators import temporal
+
+    d = os.path.join(data_root, folder)
+    got = _spark(jobs.canary_alerts(spark, d))
+    assert got == _duck(d, temporal.CANARY_ALERTS_SQL) and got

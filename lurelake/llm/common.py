@@ -113,3 +113,30 @@ def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
         out = (out ^ hashes[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
+
+
+def packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket, with its part of every column as bytes.
+
+    Numbers are cut into planes of equal bytes, which compress well where upper bytes repeat.
+    """
+    order = np.argsort(bucket, kind="stable")
+    names, starts = np.unique(bucket[order], return_index=True)
+    stops = [*starts[1:], len(order)][: len(starts)]
+    planes = lambda x: np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
+    parts = [pa.array([planes(c[order[a:b]]) for a, b in zip(starts, stops, strict=True)], pa.binary()) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), *parts], names=["bucket", *columns])
+
+
+def unpacked(table: pa.Table, column: str, kind: np.dtype | str) -> np.ndarray:
+    """A column of all rows that :func:`packed` made."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T.ravel() for x in table[column].to_pylist() if x]
+    return np.concatenate(parts).view(kind) if parts else np.zeros(0, kind)
+
+
+def groups_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the runs of equal keys in sorted columns, and each row's run."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.flatnonzero(new), np.cumsum(new) - 1

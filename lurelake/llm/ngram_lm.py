@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.llm.common import checkpoint_uri, hashes_of, mixed, slices, text_array, words_of
+from lurelake.llm.common import checkpoint_uri, hashes_of, mixed, packed, slices, text_array, unpacked, words_of
 
 #: Stands for the end of a text, and for the context of its first word.
 END = np.uint64(0x454E44)
@@ -87,19 +87,6 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], order[starts], np.add.reduceat(values[order], starts, axis=0) if len(keys) else values
 
 
-def packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket, with its part of every column as bytes."""
-    order = np.argsort(bucket, kind="stable")
-    names, starts = np.unique(bucket[order], return_index=True)
-    stops = [*starts[1:], len(order)]
-    parts = [pa.array([c[order[a:b]].tobytes() for a, b in zip(starts, stops, strict=True)], pa.binary()) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), *parts], names=["bucket", *columns])
-
-
-def unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
-
-
 def store(folder: str, name: str, array: np.ndarray) -> str:
     """Write an array under a new name, and give it its own name once it is whole."""
     system, path = fs.FileSystem.from_uri(folder)

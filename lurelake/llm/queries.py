@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelake.llm import ngram_lm
+from lurelake.llm import ngram_lm, repeats
 from lurelake.llm.common import checkpointed, read, remainder
 from lurelake.llm.embedding_dedup import near_duplicate_vectors
+from lurelake.llm.html_text import extract_text
 from lurelake.llm.language import identify_languages, learn_languages
 from lurelake.llm.mixing import plan_mix
 from lurelake.llm.ngram_join import similar_documents
@@ -60,3 +61,13 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = checkpointed(ngram_lm.score(docs, model))
     model.remove()
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that earlier documents hold."""
+    return repeats.digest(repeats.remove_repeats(read(spark, data_dir, "documents", "doc_id", "text")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(read(spark, data_dir, "pages", "page_id", "url", "html"))

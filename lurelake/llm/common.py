@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lurelake.session import shared_dir
 
-#: Text bytes that a task turns into arrays at once; one longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Text bytes that a task turns into arrays at once, few enough for a CPU's cache; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 16
 
 
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -70,26 +69,51 @@ def text_array(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def hashes_of(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, the same in every process."""
-    if not len(values):
-        return np.zeros(0, np.uint64)
-    return pd.util.hash_array(values.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-
-
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Words between ASCII white space: row offsets, a code per word, and the distinct words the codes point to."""
-    lists = pc.ascii_split_whitespace(texts)
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    coded = lists.flatten().dictionary_encode()
-    codes, vocabulary = coded.indices.to_numpy(), coded.dictionary
-    offsets = offsets - offsets[0]
-    empty = pc.index(vocabulary, pa.scalar("", vocabulary.type)).as_py()
-    if empty >= 0:  # white space at an end of a text leaves an empty piece
-        keep = codes != empty
-        offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
-        codes = codes[keep]
-    return offsets, codes, vocabulary
+def running(values: np.ndarray) -> np.ndarray:
+    """Sums of all values before each position, and of all, in the type of the values."""
+    return np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
+
+
+#: ASCII white space, as bytes.
+SPACE = bytes([*range(0x09, 0x0E), 0x20])
+#: All of ASCII that is neither letter nor digit.
+SIGNS = bytes(c for c in range(0x80) if not chr(c).isalnum())
+
+
+class WordHasher:
+    """64-bit hashes of words, the same in every process; A-Z count as a-z.
+
+    ``between`` holds the bytes that separate words.  A word's hash is a polynomial of its bytes, taken
+    from running sums over the whole slice, so no word becomes an object of its own.
+    """
+
+    def __init__(self, between: bytes):
+        self.values = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
+        self.values[ord("A") : ord("Z") + 1] = self.values[ord("a") : ord("z") + 1]
+        self.values[list(between)] = 0
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text's words start and end among all words, and the words' hashes."""
+        texts = text_array(texts)
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if offsets[0] == offsets[-1]:
+            return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64)
+        values = self.values[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+        offsets = offsets - offsets[0]
+        if len(values) > len(self.powers):
+            times = 0x9E3779B97F4A7C15
+            size = 1 << len(values).bit_length()
+            self.powers = np.multiply.accumulate(np.full(size, times, np.uint64))
+            self.inverses = np.multiply.accumulate(np.full(size, pow(times, -1, 2**64), np.uint64))
+        edge = np.zeros(len(values) + 1, bool)
+        edge[offsets] = True
+        inside = values != 0
+        apart = ~inside[:-1] | edge[1:-1]
+        starts = np.flatnonzero(inside & np.concatenate([[True], apart]))
+        stops = np.flatnonzero(inside & np.concatenate([~inside[1:] | edge[1:-1], [True]])) + 1
+        sums = running(values * self.powers[: len(values)])
+        return np.searchsorted(starts, offsets), mixed((sums[stops] - sums[starts]) * self.inverses[starts])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

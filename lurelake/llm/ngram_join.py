@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.llm.common import checkpointed, hashes_of, mixed, runs_of, slices, text_array, words_of
+from lurelake.llm.common import SIGNS, WordHasher, checkpointed, mixed, runs_of, slices, text_array
 from lurelake.llm.graph import connected_components
 from lurelake.llm.tiles import LINKS, linked, links_and_components, tiled
 
@@ -27,15 +27,13 @@ BANDS, ROWS = 30, 5
 STEP = 15
 
 
-def shingles_of(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles_of(texts: pa.Array, n: int, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
     """Offsets by text and hashes of its runs of ``n`` words, in order and with repeats.
 
-    Words are runs of letters and digits, without case.  A text of fewer than ``n`` words is one shingle,
+    Words are what stands between white space and ASCII signs, without case.  A text of fewer than ``n`` words is one shingle,
     one without words has none.
     """
-    plain = pc.replace_substring_regex(pc.utf8_lower(text_array(texts)), r"[^\pL\pM\pN]+", " ")
-    offsets, codes, vocabulary = words_of(plain)
-    words = hashes_of(vocabulary)[codes]
+    offsets, words = hasher(pc.utf8_lower(text_array(texts)))
     counts = np.diff(offsets)
     # n - 1 fillers after each text keep the runs of one text apart from the next one's.
     padded = np.full(len(words) + (n - 1) * len(counts), np.uint64(1))
@@ -94,8 +92,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, toler
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SIGNS)
         for part in slices(batches, "text"):
-            ends, shingles = shingles_of(part.column("text"), n)
+            ends, shingles = shingles_of(part.column("text"), n, hasher)
             some = np.diff(ends) > 0
             if some.any():
                 ends = np.concatenate([ends[:-1][some], ends[-1:]])
@@ -114,8 +113,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, toler
     candidates = connected_components(banded.join(hubs, ["band", "value"]).where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SIGNS)
         for part in slices(batches, "text"):
-            ends, shingles = shingles_of(part.column("text"), n)
+            ends, shingles = shingles_of(part.column("text"), n, hasher)
             some = np.diff(ends) > 0
             ends = np.concatenate([ends[:-1][some], ends[-1:]])
             part = part.filter(pa.array(some))

@@ -17,17 +17,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.llm.common import checkpoint_uri, hashes_of, mixed, packed, slices, text_array, unpacked, words_of
+from lurelake.llm.common import SPACE, WordHasher, checkpoint_uri, mixed, packed, slices, unpacked
 
 #: Stands for the end of a text, and for the context of its first word.
 END = np.uint64(0x454E44)
 #: A bucket of pairs is meant for so many characters of text; tasks merge pairs of so many words at once.
 BUCKET_CHARS, MERGED_WORDS = 8_000_000, 4_000_000
+#: Text bytes whose words are looked up together.
+SCORED_BYTES = 4 << 20
 WORD = np.dtype([("count", "<u8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4"), ("contexts", "<u4")])
 
 
@@ -53,10 +54,9 @@ class Model:
             system.delete_file(name)
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and hashes of each text's words, A-Z as a-z, followed by the end mark."""
-    offsets, codes, vocabulary = words_of(pc.ascii_lower(text_array(texts)))
-    hashes = hashes_of(vocabulary)[codes]
+    offsets, hashes = hasher(texts)
     ends = offsets + np.arange(len(offsets))
     out = np.full(ends[-1], END)
     out[np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), np.diff(offsets))] = hashes
@@ -131,6 +131,7 @@ def train(texts: DataFrame) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
+        hasher = WordHasher(SPACE)
 
         def merged() -> pa.RecordBatch:
             context, word = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -140,7 +141,7 @@ def train(texts: DataFrame) -> Model:
             return packed(pair_buckets(context[at], word[at], buckets), {"context": context[at], "word": word[at], "n": n.astype(np.uint32)})
 
         for part in slices(batches, "text"):
-            ends, tokens = tokens_of(part.column("text"))
+            ends, tokens = tokens_of(part.column("text"), hasher)
             held.append((contexts_of(ends, tokens), tokens))
             if sum(len(x) for x, _ in held) > MERGED_WORDS:
                 yield merged()
@@ -220,6 +221,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SPACE)
         opened: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
 
         def arrays(keys: str, values: str, kind):
@@ -230,8 +232,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
             return get
 
-        for part in slices(batches, "text"):
-            ends, tokens = tokens_of(part.column("text"))
+        for part in slices(batches, "text", SCORED_BYTES):
+            ends, tokens = tokens_of(part.column("text"), hasher)
             before = contexts_of(ends, tokens)
             if model.words:
                 words, at = np.unique(tokens, return_inverse=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lurelake.llm import ngram_lm, repeats
 from lurelake.llm.common import checkpointed, read, remainder
+from lurelake.llm.decontamination import find_benchmark
 from lurelake.llm.embedding_dedup import near_duplicate_vectors
 from lurelake.llm.html_text import extract_text
 from lurelake.llm.language import identify_languages, learn_languages
@@ -71,3 +72,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(read(spark, data_dir, "pages", "page_id", "url", "html"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share of the item that they cover."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    return find_benchmark(docs, read(spark, data_dir, "benchmark", "item_id", "text"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.llm.common import checkpointed, groups_of, mixed, packed, slices, unpacked
+from lurelake.llm.common import checkpointed, groups_of, mixed, packed, running, slices, unpacked
 
 #: Bytes of the first buckets; with strings of 50 bytes, each string holds 27 of them.
 FIRST = 24
@@ -113,7 +113,7 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
             if not len(at):
                 continue
             # A run of strings is refined by the buckets of all of them.
-            sums = np.concatenate([[0], np.cumsum(mixed(whole))]).astype(np.uint64)
+            sums = running(mixed(whole))
             refined = (mixed(sums[start + count] - sums[start]) >> np.uint64(32)).astype(np.uint32)
             doc = part.column("doc_id").to_numpy()[text]
             begins = np.concatenate([[0], ends])[text]

@@ -11,6 +11,7 @@ from lurelake.llm.decontamination import find_benchmark
 from lurelake.llm.embedding_dedup import near_duplicate_vectors
 from lurelake.llm.html_text import extract_text
 from lurelake.llm.language import identify_languages, learn_languages
+from lurelake.llm.licenses import find_licenses
 from lurelake.llm.mixing import plan_mix
 from lurelake.llm.ngram_join import similar_documents
 from lurelake.llm.toxicity import learn_lexicon, score_toxicity
@@ -78,3 +79,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of the item that they cover."""
     docs = read(spark, data_dir, "documents", "doc_id", "text")
     return find_benchmark(docs, read(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and texts in all documents, with coverage and place."""
+    return find_licenses(read(spark, data_dir, "documents", "doc_id", "text"))

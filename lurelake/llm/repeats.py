@@ -9,18 +9,21 @@ to the last step, where every one of their 50-byte strings has its own bucket.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lurelake.llm.common import checkpointed, groups_of, mixed, packed, running, slices, unpacked
 
 #: Bytes of the first buckets; with strings of 50 bytes, each string holds 27 of them.
 FIRST = 24
+#: Stands for a null id while documents are compared.
+NO_ID = -(2**63)
 #: Bytes of text for each bucket of positions or documents, and positions that a task sorts at once.
 BUCKET_BYTES, SORTED = 8_000_000, 1_000_000
 #: Refinements of one bucket that a task passes on; beyond, they go to the last step right away.
@@ -69,18 +72,21 @@ def marks(doc: np.ndarray, start: np.ndarray, length: np.ndarray, open_: np.ndar
     return packed(doc[order] % buckets, {k: v[order] for k, v in columns.items()})
 
 
-def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -> DataFrame:
     """``docs(doc_id, text)`` without the bytes that an earlier document holds.
 
     A byte goes if a string of ``span`` UTF-8 bytes covers it that also starts in a document with a smaller id;
     all strings are judged on the input.  Returns ``doc_id, kept, n_bytes, n_removed, n_spans`` with the
     remaining bytes in ``kept`` and the number of removed runs, a row for each row of ``docs``.  Null texts are
     empty; texts shorter than ``span`` stay whole.  Rows with one id count as one document: what is a repeat in
-    either of them goes from both.  Strings are told apart by 64-bit hashes.
+    either of them goes from both; rows with a null id are one document that comes before all others.  Strings are
+    told apart by 64-bit hashes.  ``carry`` names columns of ``docs`` to return as they are in the struct ``carried``.
     """
     if not FIRST <= span // 2:
         raise ValueError(f"span must be at least {2 * FIRST}")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = docs.select(doc_id, text)
     total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     buckets = (1 + total // BUCKET_BYTES) | 1
 
@@ -141,7 +147,8 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
 
     fields = ", ".join(f"{c} binary" for c in ("key", "refined", "doc", "start", "count", "many", "known_doc", "known_start", "known_count", "known_open"))
     found = checkpointed(texts.mapInArrow(positions, f"bucket int, {fields}").groupBy("bucket").applyInArrow(refine, MARKS))
-    dealt = texts.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int")).groupBy("bucket")
+    whole_rows = docs.select(doc_id, text, F.struct(*carry).alias("carried")) if carry else texts
+    dealt, dealt_rows = (t.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int")).groupBy("bucket") for t in (texts, whole_rows))
 
     def open_strings(rows: pa.Table, marked: pa.Table) -> pa.Table:
         """Buckets of all strings in open stretches; of equal ones, only the first document's go on."""
@@ -191,11 +198,16 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
             kept = b"".join(text[a:b] for a, b in zip([0, *stops], [*begins, len(text)], strict=True))
             for name, value in zip(out, (doc_id, kept, len(text), len(text) - len(kept), len(begins)), strict=True):
                 out[name].append(value)
-        return pa.table(out, pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), *((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans"))]))
+        result = pa.table(out, pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), *((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans"))]))
+        return result.append_column("carried", rows["carried"]) if carry else result
 
     strings = dealt.cogroup(found.groupBy("bucket")).applyInArrow(open_strings, "bucket int, key binary, doc binary, start binary")
     last = strings.groupBy("bucket").applyInArrow(last_step, MARKS)
-    return dealt.cogroup(found.unionByName(last).groupBy("bucket")).applyInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    fields = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    if carry:
+        fields.add("carried", whole_rows.schema["carried"].dataType)
+    removed = dealt_rows.cogroup(found.unionByName(last).groupBy("bucket")).applyInArrow(cut, fields)
+    return removed.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def merged(doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,3 +238,16 @@ def by_document(doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> dict[
 def digest(removed: DataFrame) -> DataFrame:
     """The result of :func:`remove_repeats` with a SHA-256 in place of the remaining bytes."""
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@F.pandas_udf("string")
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without what is left of characters that were cut."""
+    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+
+def without_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
+    """All rows and columns of ``docs``, with what :func:`remove_repeats` leaves in ``text`` (empty if nothing, or if null)."""
+    others = [c for c in docs.columns if c != "text"]
+    removed = remove_repeats(docs, span, others)
+    return removed.select(*[whole_characters("kept").alias(c) if c == "text" else F.col("carried")[c].alias(c) for c in docs.columns])

@@ -184,3 +184,16 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     measured = rows.mapInArrow(measuring(lexicon.weights, lexicon.exceptions, ["doc_id"]), "doc_id long, a double, b double")
     return measured.select("doc_id", (1 / (1 + F.exp(-(base + a * F.col("a") + b * F.col("b"))))).alias("score"))
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
+    base, a, b = lexicon.scale
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, finder = folding(), automaton(lexicon.weights)
+        for part in slices(batches, "text"):
+            found = [features(folded(t, table), finder, lexicon.exceptions) for t in part.column("text").to_pylist()]
+            yield part.filter(pa.array([base + a * x + b * y < 0 for x, y in found], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -28,6 +28,8 @@ def tiled(rows: DataFrame, group: list[str], most: int) -> DataFrame:
         .withColumn("tile_a", F.least("block", "_other"))
         .withColumn("tile_b", F.greatest("block", "_other"))
         .drop("_blocks", "_other", *[f"_{c}" for c in group])
+        # Without this, rows that are already dealt by group would keep all tiles of a group in one task.
+        .repartition(*group, "tile_a", "tile_b")
     )
 
 

@@ -19,6 +19,7 @@ critical and canary alerts, and re-alert suppression.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 
 import pandas as pd
@@ -60,7 +61,7 @@ def quiet_segments(rows: DataFrame, keys: list[str], memory_seconds: float) -> D
         stored = stored.withColumn("_all", F.lit(0))
     sec = F.date_trunc("second", F.col("ts"))
     seconds = stored.groupBy(*k, sec.alias("sec")).agg(F.count(F.lit(1)).alias("_n"))
-    segs = assign_sessions(seconds, int(memory_seconds) + 1, keys=k).select(
+    segs = assign_sessions(seconds, math.ceil(memory_seconds) + 1, keys=k).select(
         *k, "sec", F.unix_micros("started_at").alias("_seg")
     )
     out = stored.withColumn("sec", sec).join(segs, [*k, "sec"]).drop("sec")
@@ -140,10 +141,8 @@ def connections(raw: DataFrame) -> DataFrame:
 
 def port_scan(raw: DataFrame, max_ports: int = 3, within_seconds: int = 300) -> DataFrame:
     """Connections at which the address has touched more than ``max_ports`` ports in the window."""
-    if within_seconds > 3600:
-        raise ValueError("the port-scan window must not exceed one hour")
     win = within_seconds * _US
-    hour = 3600 * _US
+    hour = max(3600, within_seconds) * _US  # a window reaches into the next block at most
     c = connections(raw).select("event_id", "src_ip", "ts", "dst_port", _micros(F.col("ts")).alias("t"))
     c = c.withColumn("b", F.floor(F.col("t") / hour).cast("bigint"))
     conn = c.select("src_ip", "dst_port", "b", "t", (F.col("t") + win).alias("until"), F.lit(1).alias("kind"),

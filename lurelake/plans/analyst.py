@@ -36,7 +36,8 @@ def paged(df: DataFrame, order: list[Column], page: int, limit: int, max_limit:
     """Rows ``(page-1)*limit+1 .. page*limit`` of ``order`` with position and total."""
     if page < 1:
         raise ValueError("page must be at least 1")
-    limit = max(1, min(int(limit), max_limit))
+    if not 1 <= limit <= max_limit:
+        raise ValueError(f"limit must be from 1 to {max_limit}")
     top = df.orderBy(*order).limit(page * limit)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     rows = numbered.where(F.col("position") > (page - 1) * limit)

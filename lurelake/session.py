@@ -76,7 +76,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="lurelake-ckpt-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
-    path = os.path.join(str(base).replace("file:", ""), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(str(base).removeprefix("file:"), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
 
 

@@ -57,12 +57,17 @@ def reputation_current(facts: DataFrame, as_of=None) -> DataFrame:
 
 
 def load_c2_feed(snapshots: DataFrame) -> DataFrame:
-    """Known C2 addresses: the latest readable snapshot of each feed, unioned."""
-    items = F.from_json(F.col("body"), "array<map<string,string>>")
+    """Known C2 addresses: the latest snapshot of each feed that is one JSON array, unioned.
+
+    Items that are not objects are passed over; they don't make a snapshot unreadable.
+    """
+    # A second array after the body shows that the body was one whole array.
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',["_end"]]')), "array<array<string>>", {"allowSingleQuotes": "false"})
+    items = F.when((F.size(listed) == 2) & (F.get(F.get(listed, F.lit(1)), F.lit(0)) == "_end"), F.get(listed, F.lit(0)))
     readable = snapshots.withColumn("items", items).where(F.col("items").isNotNull())
     w = Window.partitionBy("feed_name").orderBy(F.col("loaded_at").desc(), F.col("snapshot_id").desc())
     latest = readable.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
-    ips = latest.select(F.explode("items").alias("item")).select(
+    ips = latest.select(F.explode("items").alias("text")).select(F.from_json("text", "map<string,string>").alias("item")).select(
         F.element_at(F.col("item"), F.lit("ip_address")).alias("ip_address")
     )
     return ips.where(F.col("ip_address").isNotNull() & (F.col("ip_address") != "")).distinct()

@@ -50,7 +50,12 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     Adds ``m`` (the parsed map or NULL) and ``reason`` (NULL for a good line,
     ``bad_json`` or ``bad_port``).
     """
-    m = F.from_json(F.col("line"), "map<string,string>")
+    # A second object after the line shows that the line was one whole object: text behind it breaks the list,
+    # a further object makes it longer and a closing bracket shorter.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col("line"), F.lit(',{"_end":""}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+    )
+    m = F.when((F.size(listed) == 2) & F.map_contains_key(F.get(listed, F.lit(1)), "_end"), F.get(listed, F.lit(0)))
     return (
         lines.withColumn("m", m)
         .withColumn(
@@ -88,7 +93,8 @@ def sensor_raw_events(lines: DataFrame) -> DataFrame:
 
 
 def event_time(text: Column) -> Column:
-    """ISO-8601 text as a UTC instant; text with no zone is read as UTC."""
+    """ISO-8601 text with date and time as a UTC instant; text with no zone is read as UTC, other text as NULL."""
+    text = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"), text)
     zoned = text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
     return F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
 

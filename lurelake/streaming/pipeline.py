@@ -57,8 +57,12 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 
 
 def dedupe_line_stream(lines: DataFrame, delay: str = "15 minutes") -> DataFrame:
-    """Honeypot lines with re-deliveries inside the lateness bound removed."""
-    return honeypot_lines(lines).withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+    """Honeypot lines without re-deliveries that the stream reads within ``delay`` of the first copy.
+
+    The watermark follows the time of reading, so a line is kept however late it was delivered.
+    """
+    read = honeypot_lines(lines).withColumn("_read_at", F.current_timestamp())
+    return read.withWatermark("_read_at", delay).dropDuplicatesWithinWatermark(["line_id"]).drop("_read_at")
 
 
 def deduped_raw_stream(lines: DataFrame, delay: str = "15 minutes") -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ipaddress
-import math
 
 from helpers import event_row, events_df, utc
 from pyspark.sql import functions as F
@@ -185,4 +184,3 @@ def test_odd_tables_give_no_nulls_and_one_row_per_event(spark, odd_dir):
     nulls = ev.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in EVENT_COLUMNS]).first().asDict()
     assert all(v == 0 for v in nulls.values()), {k: v for k, v in nulls.items() if v}
     assert ev.where((F.col("risk_score") < 0) | (F.col("risk_score") > 100)).count() == 0
-    assert math.isclose(1.0, 1.0)

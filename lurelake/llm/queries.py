@@ -14,7 +14,7 @@ from lurelake.llm.language import identify_languages, learn_languages
 from lurelake.llm.licenses import find_licenses
 from lurelake.llm.mixing import plan_mix
 from lurelake.llm.ngram_join import similar_documents
-from lurelake.llm.toxicity import learn_lexicon, score_toxicity
+from lurelake.llm.toxicity import labelled_texts, learn_lexicon, score_toxicity
 
 
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_toxicity(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """Texts to learn toxicity from: labelled rows outside the held-out fold."""
     labels = read(spark, data_dir, "labels", "doc_id", "toxic").where(remainder(F.col("doc_id"), 5) != 0)
-    return docs.join(labels.where("toxic is not null"), "doc_id").select("text", "toxic")
+    return labelled_texts(docs, labels)
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:

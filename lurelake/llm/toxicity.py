@@ -87,20 +87,31 @@ def features(text: str, finder: ahocorasick.Automaton, exceptions: frozenset[str
     return (float(np.log1p(total)), float(np.log1p(100 * total / max(1, text.count(" "))))) if total else (0.0, 0.0)
 
 
-def learn_lexicon(labelled: DataFrame, most: int = 4000, least: int = 5, entries: int = 5000) -> Lexicon:
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 4000) -> DataFrame:
+    """``text, toxic`` of about ``most`` documents of either label, chosen by a hash of their id.
+
+    ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic``.  Only the chosen ids are sent to the documents, whose
+    texts stay where they are.  Labels other than 1 and 0 are ignored; an id with both counts as toxic.
+    """
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    shares = {r["toxic"]: min(1.0, most / r["count"]) for r in known.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def learn_lexicon(labelled: DataFrame, least: int = 5, entries: int = 5000) -> Lexicon:
     """A lexicon from ``labelled(text, toxic)``, toxic being 1 or 0.
 
-    About ``most`` texts of either label are used, chosen by a hash, so learning costs the same however many
-    there are.  An entry occurs in one of a hundred toxic texts, ``least`` or more, after as many different words
+    All rows are used, so they should be a bounded sample such as :func:`labelled_texts` gives.  An entry occurs in one of a hundred toxic texts, ``least`` or more, after as many different words
     (copies of one text don't make an entry), and at least twenty times as often as in the others.  Rows without text or label
     are ignored.  Without labelled texts of both kinds the lexicon is empty and every score is 0.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), "text")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
+    sample = labelled.where("text is not null and toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), "text").persist()
+    used = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(used) < 2:
+        sample.unpersist()
         return Lexicon({}, frozenset(), (-50.0, 0.0, 0.0))
-    share = F.when(F.col("toxic") == 1, F.lit(most / counts[1])).otherwise(F.lit(most / counts[0]))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).persist()
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = folding()
@@ -110,8 +121,7 @@ def learn_lexicon(labelled: DataFrame, most: int = 4000, least: int = 5, entries
                 seen.update({(w[:n], toxic) for w in set(folded(text, table).split()) for n in LENGTHS if len(w) >= n})
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen]), pa.array([k[1] for k in seen], pa.int32()), pa.array(list(seen.values()), pa.int64())], names=["entry", "toxic", "n"])
 
-    used = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    bad, good = used.get(1, 0) + 1, used.get(0, 0) + 1
+    bad, good = used[1] + 1, used[0] + 1
     least = max(least, bad // 100)
     tally = sample.mapInArrow(beginnings, "entry string, toxic int, n long").groupBy("entry").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good")

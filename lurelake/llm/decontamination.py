@@ -47,9 +47,9 @@ def word_counts(texts: DataFrame) -> np.ndarray:
         slots = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(found[slots])], names=["slot", "n"])
 
-    counts = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNTED, np.int64)
-    out[counts["slot"]] = counts["n"]
+    out[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     return out
 
 
@@ -116,19 +116,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, rank: int = 256, near:
     counts = word_counts(docs)
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(F.col("item_id").cast("long").alias("item_id"), "text")
-        pairs = search(docs, rows.toPandas(), counts, rank, near, cover, cover_with_answer, sample)
+        pairs = search(docs, rows.toArrow(), counts, rank, near, cover, cover_with_answer, sample)
         found = pairs if found is None else found.unionByName(pairs)
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("covered", "answered", (-F.col("at")).alias("back"))).alias("best"))
     return best.select("doc_id", "item_id", "best.covered", "best.answered", (-F.col("best.back")).alias("at"))
 
 
-def search(docs: DataFrame, items, counts: np.ndarray, rank: int, near: float, cover: float, cover_with_answer: float, sample: int) -> DataFrame:
+def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near: float, cover: float, cover_with_answer: float, sample: int) -> DataFrame:
     """Pairs of documents and one block of items, with repeats."""
     n_words = int(counts.sum())
     idf = (np.log((n_words + 1) / (counts + 1)) ** RARITY).astype(np.float32)
-    offsets, hashes = WordHasher(SIGNS)(pc.utf8_lower(pa.array(items["text"].tolist(), pa.string())))
+    offsets, hashes = WordHasher(SIGNS)(pc.utf8_lower(items["text"].combine_chunks()))
     words = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    known = [(int(i), w) for i, w in zip(items["item_id"], words, strict=True) if len(w) >= 5]
+    known = [(i, w) for i, w in zip(items["item_id"].to_pylist(), words, strict=True) if i is not None and len(w) >= 5]
     fields = "doc_id long, item_id long, covered double, answered double, at long"
     if not known:
         return docs.sparkSession.createDataFrame([], fields)

@@ -6,8 +6,9 @@ documented defaults; call the underlying functions for other values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lurelake.operators import entities, response, rules, temporal
 from lurelake.operators.attack import map_attack as _map_attack
@@ -19,8 +20,8 @@ from lurelake.operators.enrich import intel_refresh_list as _intel_refresh_list
 from lurelake.operators.normalize import normalize_events as _normalize
 from lurelake.plans import analyst, reports
 from lurelake.plans.events import events_from_tables, ingest_raw_events as _ingest
-from lurelake.session import Tables, materialize
-from lurelake.sources import intel, sensor, web
+from lurelake.session import Tables, materialize, shared_dir
+from lurelake.sources import intel, sensor, sinks, web
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -39,11 +40,18 @@ def _alerts(t: Tables) -> DataFrame:
     return rules.detect_alerts(events_from_tables(t))
 
 
+def _stored(df: DataFrame, name: str, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """``df`` written by ``write`` to a fresh folder under the shared checkpoint folder, and read back."""
+    path = shared_dir(df.sparkSession, name)
+    write(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Sources ---------------------------------------------------------------
 
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated raw events from sensor lines and web decoy requests."""
-    return _raw(_t(spark, data_dir))
+    """Deduplicated raw events from sensor lines and web decoy requests, archived by month."""
+    return _stored(_raw(_t(spark, data_dir)), "raw-archive", sinks.write_raw_archive)
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +124,8 @@ def score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched, scored event table."""
-    return events_from_tables(_t(spark, data_dir))
+    """The enriched, scored event table, stored by month with each event's map point."""
+    return _stored(events_from_tables(_t(spark, data_dir)), "event-table", sinks.write_events)
 
 
 def intel_refresh_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +140,13 @@ def alert_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _alerts(_t(spark, data_dir))
+    """The alert table, stored."""
+    return _stored(_alerts(_t(spark, data_dir)), "alert-table", sinks.write_alerts)
 
 
 def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return response.acknowledge_alerts(_alerts(t), t.alert_acks)
+    return _stored(response.acknowledge_alerts(_alerts(t), t.alert_acks), "alert-acks", sinks.write_alerts)
 
 
 def ack_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +172,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    return response.notification_outbox(_alerts(_t(spark, data_dir)))
+    return _stored(response.notification_outbox(_alerts(_t(spark, data_dir))), "outbox", sinks.write_alerts)
 
 
 def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +185,9 @@ def incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The summary and the incidents both read the alerts, so the alert table is stored first.
-    return reports.incident_report(materialize(_alerts(_t(spark, data_dir)), "alerts"))
+    report = materialize(reports.incident_report(materialize(_alerts(_t(spark, data_dir)), "alerts")), "report")
+    reports.append_report(report, shared_dir(spark, "report-history"))
+    return report
 
 
 # Entities --------------------------------------------------------------
@@ -186,7 +197,7 @@ def ioc_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attacker_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entities.attacker_profiles(events_from_tables(_t(spark, data_dir)))
+    return entities.attacker_profiles(_normalized(_t(spark, data_dir)))
 
 
 def campaign_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +210,7 @@ def current_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def honeytoken_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return entities.honeytoken_status(events_from_tables(t), t.token_registry)
+    return entities.honeytoken_status(_normalized(t), t.token_registry)
 
 
 def _shared_events(t: Tables) -> DataFrame:
@@ -238,7 +249,7 @@ def list_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 # Event analytics -------------------------------------------------------
 
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.hourly_timeline(events_from_tables(_t(spark, data_dir)))
+    return analyst.hourly_timeline(_normalized(_t(spark, data_dir)))
 
 
 def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,15 +257,15 @@ def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.top_source_ips(events_from_tables(_t(spark, data_dir)))
+    return analyst.top_source_ips(_normalized(_t(spark, data_dir)))
 
 
 def top_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.top_credentials(events_from_tables(_t(spark, data_dir)))
+    return analyst.top_credentials(_normalized(_t(spark, data_dir)))
 
 
 def technique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.technique_counts(events_from_tables(_t(spark, data_dir)))
+    return analyst.technique_counts(_map_attack(_normalized(_t(spark, data_dir))))
 
 
 def severity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +281,7 @@ def campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.approx_unique_sources(events_from_tables(_t(spark, data_dir)))
+    return analyst.approx_unique_sources(_normalized(_t(spark, data_dir)))
 
 
 # Response --------------------------------------------------------------
@@ -282,11 +293,14 @@ def block_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_list(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return response.block_list(response.block_decisions(events_from_tables(t), t.allowlist))
+    return materialize(response.block_list(response.block_decisions(events_from_tables(t), t.allowlist)), "block-list")
 
 
 def misp_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return response.misp_export(events_from_tables(_t(spark, data_dir)))
+    """Threat-sharing records, also written as JSON lines for the platform to read."""
+    records = materialize(response.misp_export(events_from_tables(_t(spark, data_dir))), "sharing-records")
+    sinks.write_json_lines(records, shared_dir(spark, "sharing-json"))
+    return records
 
 
 # Temporal rules --------------------------------------------------------
@@ -309,7 +323,7 @@ def critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temporal.canary_alerts(events_from_tables(_t(spark, data_dir)))
+    return temporal.canary_alerts(_normalized(_t(spark, data_dir)))
 
 
 def suppress_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,13 +120,14 @@ def new_raw_events(batch: DataFrame, batch_id: int, raw_path: str) -> DataFrame:
     requests = batch.where(F.col("kind") == "request").select("r.*")
     raw = ingest_raw_events(lines, requests).withColumn("batch", F.lit(int(batch_id)))
     if sinks._exists(spark, raw_path):
-        # Re-delivered lines keep their event time, so only the batch's months are read.
-        months = [r[0] for r in raw.select(F.date_format("ts", "yyyy-MM")).distinct().collect()]
-        stored = sinks.read_months(spark, raw_path, months).where(F.col("batch") != int(batch_id))
+        # A line without a time of its own takes that of its delivery, so a copy may fall in any month: all ids are read.
+        stored = spark.read.parquet(raw_path).where(F.col("batch") != int(batch_id))
         raw = raw.join(stored.select("event_id"), "event_id", "left_anti")
-    raw = raw.persist()
     sinks.append_new(raw, raw_path, keys=("event_id",), partition_by=("month",), month_from="ts")
-    return raw.drop("batch")
+    # Read back, so what follows works on exactly the rows that are stored.
+    return spark.read.schema(sinks.with_month(raw, "ts").schema).parquet(raw_path).where(
+        F.col("batch") == int(batch_id)
+    ).drop("batch", "month")
 
 
 def process_batch(batch: DataFrame, batch_id: int, side: SideTables, out: StreamOutputs) -> None:
@@ -146,7 +147,6 @@ def process_batch(batch: DataFrame, batch_id: int, side: SideTables, out: Stream
         sinks.append_new(misp_export(events), out.path("misp_export"), keys=("event_id",))
         EntityStore(spark, out.path("entities")).merge(events, f"stream-{batch_id}")
         events.unpersist()
-        raw.unpersist()
     finally:
         batch.unpersist()
 
@@ -188,7 +188,6 @@ def run_campaign_stream(spark: SparkSession, lines: DataFrame, requests: DataFra
             raw = new_raw_events(batch, batch_id, os.path.join(store.base, "raw"))
             events = build_events(raw, side.intel_lookups, side.geo_ranges, side.c2_feed)
             store.merge(events, f"stream-{batch_id}")
-            raw.unpersist()
         finally:
             batch.unpersist()
 

@@ -7,12 +7,22 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from helpers import cowrie, lines_df, requests_df, utc
+from lurelake import jobs
 from lurelake.operators import entities
 from lurelake.plans.events import events_from_tables
 from lurelake.session import Tables
 from lurelake.streaming.entities import EntityStore
 from lurelake.streaming.jobs import _side, merge_entities_in_batches
-from lurelake.streaming.pipeline import StreamOutputs, read_stream, run_dedupe_stream, run_event_stream
+from lurelake.streaming.pipeline import (
+    StreamOutputs,
+    envelopes,
+    new_raw_events,
+    read_stream,
+    run_dedupe_stream,
+    run_event_stream,
+)
+from lurelake.sources import sinks
 from lurelake.sources.sensor import sensor_raw_events
 
 
@@ -74,6 +84,33 @@ def test_event_stream_with_restart_equals_batch(spark, small_dir, scratch):
     assert _rows(iocs, ["ip_address"]) == _rows(entities.ioc_rollup(events_from_tables(t)), ["ip_address"])
 
 
+def test_copy_delivered_in_another_month_adds_nothing(spark, scratch):
+    # The line has no time of its own, so its copy would count as an event of April.
+    line = {"eventid": "cowrie.session.connect", "src_ip": "198.51.100.7"}
+    path = os.path.join(scratch, "raw")
+
+    def deliver(batch, at):
+        rows = envelopes(lines_df(spark, [cowrie(1, at, line)]), requests_df(spark, []))
+        return new_raw_events(rows, batch, path).count()
+
+    assert deliver(0, utc(2026, 3, 31, 23, 50)) == 1
+    assert deliver(1, utc(2026, 4, 1, 0, 10)) == 0
+    assert deliver(0, utc(2026, 3, 31, 23, 50)) == 1  # a replayed micro-batch sees its own rows again
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_second_write_adds_nothing(spark, small_dir, scratch):
+    alerts = jobs.detect_alerts(spark, small_dir)
+    raw = jobs.ingest_raw_events(spark, small_dir)
+    for name, df, write in (("alerts", alerts, sinks.write_alerts), ("raw", raw, sinks.write_raw_archive)):
+        path = os.path.join(scratch, name)
+        write(df, path)
+        write(df, path)
+        stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        assert stored.count() == df.count() > 0 and stored.exceptAll(df).count() == 0
+    assert any(name.startswith("month=") for name in os.listdir(os.path.join(scratch, "raw")))
+
+
 def test_dedupe_stream_keeps_every_event(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     q = run_dedupe_stream(read_stream(spark, os.path.join(small_dir, "sensor_lines.parquet")),

@@ -148,7 +148,8 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
     fields = ", ".join(f"{c} binary" for c in ("key", "refined", "doc", "start", "count", "many", "known_doc", "known_start", "known_count", "known_open"))
     found = checkpointed(texts.mapInArrow(positions, f"bucket int, {fields}").groupBy("bucket").applyInArrow(refine, MARKS))
     whole_rows = docs.select(doc_id, text, F.struct(*carry).alias("carried")) if carry else texts
-    dealt, dealt_rows = (t.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int")).groupBy("bucket") for t in (texts, whole_rows))
+    # The same rows for both steps below, so Spark deals the texts out once.
+    dealt = whole_rows.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int")).groupBy("bucket")
 
     def open_strings(rows: pa.Table, marked: pa.Table) -> pa.Table:
         """Buckets of all strings in open stretches; of equal ones, only the first document's go on."""
@@ -206,7 +207,7 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
     fields = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     if carry:
         fields.add("carried", whole_rows.schema["carried"].dataType)
-    removed = dealt_rows.cogroup(found.unionByName(last).groupBy("bucket")).applyInArrow(cut, fields)
+    removed = dealt.cogroup(found.unionByName(last).groupBy("bucket")).applyInArrow(cut, fields)
     return removed.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 

@@ -125,9 +125,9 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     All columns of ``docs`` are kept and nothing is added; each shard is one run of neighbouring rows.
     Options are those of :func:`plan_mix`.  Where an id repeats, each of its rows is drawn as often as the
-    most drawn one.
+    most drawn one; rows without an id count as one that repeats.
     """
     plan = plan_mix(docs, **options)
     drawn = plan.where("size(draws) > 0").groupBy(F.col("doc_id").alias("_drawn")).agg(F.max_by("draws", F.size("draws")).alias("_draws"))
-    rows = docs.join(drawn, docs["doc_id"] == drawn["_drawn"]).select(*[docs[c] for c in docs.columns], F.explode("_draws").alias("_draw"))
+    rows = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["_drawn"])).select(*[docs[c] for c in docs.columns], F.explode("_draws").alias("_draw"))
     return rows.repartitionByRange("_draw.shard", "_draw.position").sortWithinPartitions("_draw.shard", "_draw.position").select(*docs.columns)

@@ -2,8 +2,9 @@
 
 Passages become TF-IDF vectors, with word frequencies counted over all documents.  A randomised singular
 value decomposition, its products summed in Spark, gives the latent space; every passage of every
-document is compared there with every benchmark item.  Candidates, paraphrases among them, are then
-checked word by word: the longest common subsequence must cover enough of the item, or less of it
+document is compared there with every passage of every benchmark item.  The space keeps only part of an
+item if there are many, so passages are also compared by the items' heaviest words themselves.
+Candidates, paraphrases among them, are then checked word by word: the longest common subsequence must cover enough of the item, or less of it
 if the item's answer, its last words, is there.
 """
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.llm.common import SIGNS, WordHasher, checkpointed, running, slices, text_array
+from lurelake.llm.common import SIGNS, WordHasher, checkpointed, running, runs_of, slices, text_array
 
 #: Slots that words are counted in, and slots of the latent space's terms at most.
 COUNTED, TERMS = 1 << 18, 1 << 14
@@ -25,6 +26,12 @@ COUNTED, TERMS = 1 << 18, 1 << 14
 PASSAGES = (24, 48)
 #: Power of the inverse frequency; above 1, a few common words don't make passages alike.
 RARITY = 2
+#: Neighbouring words that a copy of an item, however short, has in common with it.
+RUN = 4
+#: Share of an item's squared length that its lightest words may hold and be left out of the comparison by words.
+LIGHT = 0.1
+#: Share of the words of an item's passage, and of their weight, that count as a copy whatever text surrounds it.
+COPY = 0.8
 #: Benchmark text that is searched for at once.
 BLOCK_BYTES = 16 << 20
 
@@ -53,11 +60,28 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def latent_space(rows: DataFrame, items: np.ndarray, rank: int) -> np.ndarray:
-    """Right singular vectors (terms by rank) of the passages in ``rows(terms, weights)`` and of ``items``.
+def cut(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of texts of five words or more: text, first word and end of each."""
+    sizes = np.diff(offsets)
+    rows, starts, stops = [], [], []
+    for size in PASSAGES:
+        # A text that one passage of the shorter size covers needs none of the longer.
+        number = np.where(sizes >= (5 if size == PASSAGES[0] else PASSAGES[0] + 1), 1 + np.maximum(0, -(-(sizes - size) // (size // 2))), 0)
+        row = np.repeat(np.arange(len(sizes)), number)
+        start = offsets[row] + size // 2 * (np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number))
+        rows.append(row)
+        starts.append(start)
+        stops.append(np.minimum(start + size, offsets[row + 1]))
+    return np.concatenate(rows), np.concatenate(starts), np.concatenate(stops)
 
-    Items weigh as much as all passages together, so their own directions are among the first.
-    """
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``counts`` of them, one run after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def latent_space(rows: DataFrame, terms: int, rank: int) -> np.ndarray:
+    """Right singular vectors (terms by rank) of the passages in ``rows(terms, weights)``."""
 
     def product(basis: np.ndarray, squared: bool) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +98,10 @@ def latent_space(rows: DataFrame, items: np.ndarray, rank: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], names=["part"])
 
         parts = [np.frombuffer(r["part"], np.float32).reshape(-1, basis.shape[1]) for r in rows.mapInArrow(multiply, "part binary").collect()]
-        share = items * np.sqrt(max(1, passages) / len(items)).astype(np.float32)
-        projected = share @ basis
-        return sum(parts, start=np.zeros((), np.float32)) + (projected.T @ projected if squared else share.T @ projected)
+        return sum(parts, start=np.zeros((), np.float32))
 
-    passages = rows.count()
-    width = min(items.shape[1], rank + 16)
-    basis = np.random.default_rng(3).standard_normal((items.shape[1], width)).astype(np.float32)
+    width = min(terms, rank + 16)
+    basis = np.random.default_rng(3).standard_normal((terms, width)).astype(np.float32)
     for _ in range(3):
         basis = np.linalg.qr(product(basis, False))[0].astype(np.float32)
     values, turn = np.linalg.eigh(product(basis, True))
@@ -107,7 +128,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, rank: int = 256, near:
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.  ``covered`` is the share of the item's words
     in the longest common subsequence with the best passage, ``answered`` the same for its last fifth, ``at`` the
     passage's first word.  Word frequencies come from all documents; the latent space is fitted on all items and
-    about ``sample`` passages.  Items are searched in blocks, so their number is not bounded.  Items and documents
+    about ``sample`` passages.  Items of any length are searched by their passages, in blocks, so their number is not bounded.  Items and documents
     that are null or have fewer than five words match nothing.  Repeated rows give one row; an empty table gives none.
     """
     found = None
@@ -126,14 +147,16 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
     """Pairs of documents and one block of items, with repeats."""
     n_words = int(counts.sum())
     idf = (np.log((n_words + 1) / (counts + 1)) ** RARITY).astype(np.float32)
-    offsets, hashes = WordHasher(SIGNS)(pc.utf8_lower(items["text"].combine_chunks()))
-    words = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    known = [(i, w) for i, w in zip(items["item_id"].to_pylist(), words, strict=True) if i is not None and len(w) >= 5]
+    item_offsets, item_hashes = WordHasher(SIGNS)(pc.utf8_lower(items["text"].combine_chunks()))
+    ids = items["item_id"].to_pylist()
+    owner, first, end = cut(item_offsets)
+    named = np.array([i is not None for i in ids], bool)[owner]
+    owner, first, sizes = owner[named], first[named], (end - first)[named]
     fields = "doc_id long, item_id long, covered double, answered double, at long"
-    if not known:
+    if not len(owner):
         return docs.sparkSession.createDataFrame([], fields)
-    ids, words = [i for i, _ in known], [w for _, w in known]
-    vocabulary = np.unique(np.concatenate(words))
+    parts = item_hashes[spread(first, sizes)]
+    vocabulary = np.unique(parts)
     terms = min(TERMS, len(vocabulary))
     slot = (np.arange(len(vocabulary)) % terms).astype(np.int32)
 
@@ -142,25 +165,27 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
         at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
         return np.where(vocabulary[at] == hashes, slot[at], -1), idf[(hashes % np.uint64(COUNTED)).astype(np.int64)]
 
-    vectors = np.zeros((len(words), terms), np.float32)
-    for k, w in enumerate(words):
-        np.add.at(vectors[k], *encoded(w))
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    # The items' passages as sparse unit vectors: sorted keys of passage and term, and the values.
+    term, weight = encoded(parts)
+    members, again = np.unique(np.repeat(np.arange(len(owner)), sizes) * terms + term, return_inverse=True)
+    values = np.bincount(again, weight)
+    member, member_term = members // terms, members % terms
+    norms = np.maximum(np.sqrt(np.bincount(member, values**2)), 1e-9)
+    values = (values / norms[member]).astype(np.float32)
+    edges = np.searchsorted(member, np.arange(len(owner) + 1))
+    # By term, the passages in which it is one of the heavy words.
+    heavy = np.lexsort((values, member))
+    lighter = running(values[heavy].astype(np.float64) ** 2)
+    heavy = heavy[lighter[1:] - lighter[edges[member[heavy]]] > LIGHT]
+    heavy = heavy[np.argsort(member_term[heavy], kind="stable")]
+    listed, listed_values = member[heavy], values[heavy]
+    lists = np.searchsorted(member_term[heavy], np.arange(terms + 1))
+    runs = np.unique(np.concatenate([runs_of(item_hashes[a:b], RUN) for a, b in zip(item_offsets[:-1], item_offsets[1:], strict=True)]))
 
     def passages(part: pa.RecordBatch, hasher: WordHasher):
         """All passages of a slice: document, first word, end, and the words with terms and weights."""
         offsets, hashes = hasher(lowered(part))
-        sizes = np.diff(offsets)
-        rows, starts, stops = [], [], []
-        for size in PASSAGES:
-            # A text that one passage of the shorter size covers needs none of the longer.
-            number = np.where(sizes >= (5 if size == PASSAGES[0] else PASSAGES[0] + 1), 1 + np.maximum(0, -(-(sizes - size) // (size // 2))), 0)
-            row = np.repeat(np.arange(len(sizes)), number)
-            start = offsets[row] + size // 2 * (np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number))
-            rows.append(row)
-            starts.append(start)
-            stops.append(np.minimum(start + size, offsets[row + 1]))
-        return offsets, hashes, np.concatenate(rows), np.concatenate(starts), np.concatenate(stops), *encoded(hashes)
+        return offsets, hashes, *cut(offsets), *encoded(hashes)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, share = WordHasher(SIGNS), min(1.0, sample * PASSAGES[0] / 3 / max(1, n_words))
@@ -174,36 +199,49 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
                 names=["terms", "weights"],
             )
 
-    fitted = checkpointed(docs.select("text").mapInArrow(sampled, "terms array<int>, weights array<float>").coalesce(8))
-    space = latent_space(fitted, vectors, min(rank, terms))
-    latent = vectors @ space
+    schema = "terms array<int>, weights array<float>"
+    fitted = checkpointed(docs.select("text").mapInArrow(sampled, schema).coalesce(8))
+    # Items weigh as much as all passages together, so their own directions are among the first.
+    share = np.float32(np.sqrt(max(1, fitted.count()) / len(owner)))
+    bounds = pa.array(edges.astype(np.int32))
+    own = pa.table({"terms": pa.ListArray.from_arrays(bounds, pa.array(member_term.astype(np.int32))), "weights": pa.ListArray.from_arrays(bounds, pa.array(values * share))})
+    space = latent_space(fitted.union(docs.sparkSession.createDataFrame(own, schema)).coalesce(8), terms, min(rank, terms))
+    latent = np.stack([values[a:b] @ space[member_term[a:b]] for a, b in zip(edges[:-1], edges[1:], strict=True)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SIGNS)
-        lists = [w.tolist() for w in words]
-        lengths, member = np.array([len(w) for w in words]), vectors > 0
+        step = max(1, min(256, (1 << 22) // len(owner)))
         for part in slices(batches, "text"):
             offsets, hashes, row, start, stop, term, weight = passages(part, hasher)
             known = term >= 0
             energy = running(weight.astype(np.float64) ** 2)
             shared = running(np.where(known, weight, 0).astype(np.float64) ** 2)
             length = np.sqrt(np.maximum(energy[stop] - energy[start], 1e-9))
-            # No cosine exceeds the share of a passage's length that lies in the benchmark's words.
-            able = np.flatnonzero(np.sqrt(np.maximum(shared[stop] - shared[start], 0)) >= near * length)
+            # No cosine exceeds the share of a passage's length that lies in the benchmark's words; a copy shares a run of words.
+            begun = running(np.isin(runs_of(hashes, RUN), runs).astype(np.int64))
+            copied = begun[np.maximum(start, np.minimum(stop - RUN + 1, len(begun) - 1))] > begun[np.minimum(start, len(begun) - 1)]
+            able = np.flatnonzero(copied | (np.sqrt(np.maximum(shared[stop] - shared[start], 0)) >= near * length))
             out = []
-            for k in range(0, len(able), 256):
-                some = able[k : k + 256]
+            for k in range(0, len(able), step):
+                some = able[k : k + step]
                 at = start[some, None] + np.arange(PASSAGES[-1])
                 used = (at < stop[some, None]) & known[at := np.minimum(at, len(term) - 1)]
                 projected = np.matmul(np.where(used, weight[at], 0)[:, None, :], space[np.where(used, term[at], 0)])[:, 0]
-                alike = projected @ latent.T / length[some, None]
-                p, item = np.nonzero(alike >= near)
+                p, word = np.nonzero(used)
+                word = at[p, word]
+                number = lists[term[word] + 1] - lists[term[word]]
+                entry = spread(lists[term[word]], number)
+                by_word = np.bincount(np.repeat(p, number) * len(owner) + listed[entry], np.repeat(weight[word], number) * listed_values[entry], len(some) * len(owner)).reshape(len(some), -1)
+                alike = np.maximum(projected @ latent.T, by_word + LIGHT * norms) >= near * length[some, None]
+                p, item = np.nonzero(alike | (by_word >= (COPY - LIGHT) * norms))
                 # Words in common, whatever their order, are a quick first check.
-                common = (member[item[:, None], term[at[p]]] & used[p]).sum(axis=1)
-                enough = common >= 0.8 * cover_with_answer * np.minimum(lengths[item], stop[some[p]] - start[some[p]])
-                for p, item in zip(p[enough].tolist(), item[enough].tolist(), strict=True):
-                    doc, wanted = row[some[p]], lists[item]
+                wanted_keys = item[:, None] * terms + term[at[p]]
+                common = (used[p] & (members[np.minimum(np.searchsorted(members, wanted_keys), len(members) - 1)] == wanted_keys)).sum(axis=1)
+                least = np.where(alike[p, item], 0.8 * cover_with_answer * np.minimum(sizes[item], stop[some[p]] - start[some[p]]), COPY * sizes[item])
+                enough = common >= least
+                for p, item in sorted(set(zip(p[enough].tolist(), owner[item[enough]].tolist(), strict=True))):
+                    doc, wanted = row[some[p]], item_hashes[item_offsets[item] : item_offsets[item + 1]].tolist()
                     a, b = max(offsets[doc], start[some[p]] - len(wanted)), min(offsets[doc + 1], stop[some[p]] + len(wanted))
                     used_bits, n = common_words(wanted, hashes[a:b].tolist())
                     answer = max(1, len(wanted) // 5)

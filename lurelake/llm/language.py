@@ -8,6 +8,7 @@ language with the lowest cost per character wins.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,10 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.llm.common import slices, text_array
+from lurelake.llm.common import running, slices, text_array
 
 #: Symbols of an automaton: 0 is any letter not learned, 1 all between words, 63 fills lanes.
 SYMBOLS, FILLER = 64, 63
+#: Symbols that write the rarer letters, several for each, where the languages have more letters than there are symbols.
+DIGITS = 20
 #: Texts are parsed in lanes of so many symbols, all lanes of a slice at once.
 LANE = 256
 
@@ -59,6 +62,11 @@ def suffix_automaton(symbols: list[int]) -> np.ndarray:
     return table
 
 
+def is_letter(c: str) -> bool:
+    """True for letters and for the marks that many scripts write vowels with."""
+    return unicodedata.category(c)[0] in "LM"
+
+
 def symbols_of(texts: pa.Array, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Offsets by text and symbols, with what lies between two words as a single one."""
     lower = pc.utf8_lower(text_array(texts))
@@ -66,7 +74,13 @@ def symbols_of(texts: pa.Array, symbol: np.ndarray) -> tuple[np.ndarray, np.ndar
     codes = symbol[np.frombuffer("".join(lower.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)]
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 1) | (codes[:-1] != 1)
-    return np.concatenate([[0], np.cumsum(keep)])[ends], codes[keep]
+    ends, codes = np.concatenate([[0], np.cumsum(keep)])[ends], codes[keep]
+    if not len(codes) or codes.max() < SYMBOLS:
+        return ends, codes
+    number = 1 + sum((codes >= SYMBOLS**k).astype(np.int64) for k in range(1, 5))
+    starts = running(number)
+    place = np.arange(starts[-1]) - np.repeat(starts[:-1], number)
+    return starts[ends], np.repeat(codes, number) // SYMBOLS**place % SYMBOLS
 
 
 def phrases(offsets: np.ndarray, codes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -95,6 +109,8 @@ def phrases(offsets: np.ndarray, codes: np.ndarray, table: np.ndarray) -> np.nda
 def learn_languages(labelled: DataFrame, texts: int = 96, piece: int = 256) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Symbols by code point, and an automaton for each language of ``labelled(text, lang)``.
 
+    Every letter of the samples has a symbol of its own or, if it is one of the rarer ones of many, a sequence of
+    symbols, packed into one number with the first one lowest.
     A language is learned from about ``texts`` of its texts, one piece of ``piece`` characters from
     each, so the model stays small however much labelled text there is.  Rows without text or
     language are ignored.
@@ -102,18 +118,22 @@ def learn_languages(labelled: DataFrame, texts: int = 96, piece: int = 256) -> t
     rows = labelled.where("text is not null and lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("order"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        return np.zeros(0x110000, np.uint8), {}
+        return np.zeros(0x110000, np.int32), {}
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, 2 * texts / n))) for lang, n in counts.items()])
     start = F.pmod(F.xxhash64("order"), F.greatest(F.length("text") - piece, F.lit(1))).cast("int")
     few = rows.where(F.pmod("order", F.lit(1 << 30)) < share * (1 << 30)).select("lang", "order", F.substring("text", start + 1, F.lit(piece)).alias("text"))
     sample = few.toPandas().sort_values(["lang", "order", "text"]).drop_duplicates().groupby("lang").head(texts)
     text = {lang: " ".join(group["text"]).lower() for lang, group in sample.groupby("lang")}
-    letters = Counter(c for t in text.values() for c in t if c.isalpha())
-    symbol = np.zeros(0x110000, np.uint8)
-    between = [c for c in range(0x3040) if not chr(c).isalpha()]
+    letters = Counter(c for t in text.values() for c in t if is_letter(c))
+    symbol = np.zeros(0x110000, np.int32)
+    between = [c for c in range(0x3040) if not is_letter(chr(c))]
     symbol[between] = 1
-    for k, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[: FILLER - 2]):
-        symbol[ord(letter)] = k + 2
+    order = sorted(letters, key=lambda c: (-letters[c], c))
+    single = FILLER - 2 if len(order) <= FILLER - 2 else FILLER - 2 - DIGITS
+    length = next(n for n in range(1, 6) if DIGITS**n >= len(order) - single)
+    for k, letter in enumerate(order):
+        rest = k - single
+        symbol[ord(letter)] = k + 2 if rest < 0 else sum((FILLER - DIGITS + rest // DIGITS**n % DIGITS) * SYMBOLS**n for n in range(length))
     return symbol, {lang: suffix_automaton(symbols_of(pa.array([t]), symbol)[1].tolist()) for lang, t in text.items()}
 
 

@@ -1,7 +1,7 @@
 """Toxicity by a weighted lexicon that sees through disguised spelling.
 
 Texts are folded first: accents, look-alike letters of other scripts, digits and signs that stand for
-letters, and invisible characters.  An Aho-Corasick automaton then finds all lexicon entries in one
+letters, and invisible characters.  Letters that look like no Latin one stay as they are.  An Aho-Corasick automaton then finds all lexicon entries in one
 pass.  Entries are word beginnings, so they also match inflected forms; exception phrases cancel a
 match.  The summed weight is normalised by the length of the text.  Entries, exceptions, weights and
 the scale of the score are learned from labelled texts.
@@ -9,9 +9,11 @@ the scale of the score are learned from labelled texts.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,7 +31,12 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "i", "l": "i",
 }
 #: Lengths of the word beginnings that can become entries.
-LENGTHS = range(4, 11)
+LENGTHS = range(2, 11)
+#: The shortest of them; a script without spaces, or with a syllable to a letter, says more in two.
+SHORTEST = 4
+#: Runs of letters of such scripts.  Any of their letters can begin a word, which is read for so many letters.
+DENSE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U000323af]+")
+DENSE_LETTERS = 4
 
 
 class Lexicon(NamedTuple):
@@ -40,14 +47,22 @@ class Lexicon(NamedTuple):
     scale: tuple[float, ...]
 
 
+@cache
 def folding() -> np.ndarray:
-    """By code point, the ASCII letter it is read as, a space between words, or 0 if it is invisible."""
-    table = np.full(0x110000, ord(" "), np.uint8)
-    for code in (*range(0x250), *range(0x370, 0x590), *range(0x1E00, 0x2000), *range(0xFF00, 0xFFF0), *range(0x1D400, 0x1D800)):
-        plain = unicodedata.normalize("NFKD", chr(code)).lower()[:1]
+    """By code point, the letter it is read as, ASCII if it looks like one, a space between words, or 0 if it is invisible."""
+    table = np.full(0x110000, ord(" "), np.uint32)
+    for first, last in ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3), (0x20000, 0x323AF)):
+        table[first : last + 1] = np.arange(first, last + 1)
+    accented = {*range(0x250), *range(0x370, 0x590), *range(0x1E00, 0x2000), *range(0xFF00, 0xFFF0), *range(0x1D400, 0x1D800)}
+    for code in (*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x1F000)):
+        plain = unicodedata.normalize("NFKD" if code in accented else "NFKC", chr(code)).lower()[:1]
         plain = LOOKALIKES.get(plain, plain)
-        if plain.isascii() and plain.isalnum():
+        kind = unicodedata.category(chr(code))
+        if plain.isascii() and plain.isalnum() and code in accented or kind[0] in "LM" and not plain.isspace():
             table[code] = ord(plain)
+        # Hebrew and Arabic vowel points, which most texts leave out, and the stroke that stretches words.
+        if 0x590 <= code < 0x700 and kind == "Mn" or code == 0x640:
+            table[code] = 0
     for code, letter in LOOKALIKES.items():
         table[ord(code)] = ord(letter)
     table[0x300:0x370] = 0
@@ -56,9 +71,13 @@ def folding() -> np.ndarray:
 
 
 def folded(text: str | None, table: np.ndarray) -> str:
-    """The text as ASCII letters and single characters between words, with a space at both ends."""
+    """The text as plain letters and single characters between words, with a space at both ends."""
     codes = table[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)]
-    return f" {codes[codes > 0].tobytes().decode('ascii')} "
+    codes = codes[codes > 0]
+    if not len(codes) or codes.max() < 0x80:
+        return f" {codes.astype(np.uint8).tobytes().decode('ascii')} "
+    plain = codes.tobytes().decode("utf-32-le")
+    return f" {DENSE.sub(lambda run: ' ' + ' '.join(run[0][k : k + DENSE_LETTERS] for k in range(len(run[0]))) + ' ', plain)} "
 
 
 def automaton(entries: dict[str, float]) -> ahocorasick.Automaton:
@@ -118,7 +137,7 @@ def learn_lexicon(labelled: DataFrame, least: int = 5, entries: int = 5000) -> L
         for part in slices(batches, "text"):
             seen: Counter = Counter()
             for toxic, text in zip(part.column("toxic").to_pylist(), part.column("text").to_pylist(), strict=True):
-                seen.update({(w[:n], toxic) for w in set(folded(text, table).split()) for n in LENGTHS if len(w) >= n})
+                seen.update({(w[:n], toxic) for w in set(folded(text, table).split()) for n in LENGTHS if len(w) >= n and (n >= SHORTEST or DENSE.match(w))})
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen]), pa.array([k[1] for k in seen], pa.int32()), pa.array(list(seen.values()), pa.int64())], names=["entry", "toxic", "n"])
 
     bad, good = used[1] + 1, used[0] + 1

@@ -29,6 +29,14 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 provided that the above copyright notice and this permission notice appear in all copies.
 """
 
+ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+
 BSD_TEXT = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -43,6 +51,16 @@ BSD_NO_ENDORSEMENT = """
 products derived from this software without specific prior written permission.
 """
 
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -54,6 +72,18 @@ Anyone is free to copy, modify, publish, use, compile, sell, or distribute this
 as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
 
+UNLICENSE_REST = """
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org
+"""
+
 
 def gnu_header(name: str, version: str) -> str:
     """The notice that the GNU licences ask to put at the start of each file."""
@@ -71,7 +101,8 @@ GNU = (
 )
 #: Creative Commons licences: terms and versions.
 CREATIVE_COMMONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
-CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 #: Licences that texts name in short: SPDX identifier and name.
 NAMED = (
     ("MIT", "MIT License"),
@@ -84,15 +115,22 @@ NAMED = (
 
 
 def license_templates() -> list[tuple[str, str]]:
-    """Pairs of licence and text: whole notices, and the short lines that name a licence."""
+    """Pairs of licence and text: whole notices and texts, their openings, and the short lines that name a licence.
+
+    Openings find texts that were cut short.
+    """
     found = [
         ("Apache-2.0", APACHE_HEADER),
         ("MIT", MIT_TEXT),
         ("ISC", ISC_TEXT),
+        ("ISC", ISC_TEXT + ISC_DISCLAIMER),
         ("BSD-2-Clause", BSD_TEXT),
+        ("BSD-2-Clause", BSD_TEXT + BSD_DISCLAIMER),
         ("BSD-3-Clause", BSD_TEXT + BSD_NO_ENDORSEMENT),
+        ("BSD-3-Clause", BSD_TEXT + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER),
         ("MPL-2.0", MPL_HEADER),
         ("Unlicense", UNLICENSE_TEXT),
+        ("Unlicense", UNLICENSE_TEXT + UNLICENSE_REST),
     ]
     named = list(NAMED)
     for stem, name, versions in GNU:
@@ -101,5 +139,8 @@ def license_templates() -> list[tuple[str, str]]:
             found.append((spdx, gnu_header(name, version)))
             named += [(spdx, f"{name}, version {version}"), (spdx, f"{name} v{version}")]
     for terms in CREATIVE_COMMONS:
+        full = "-".join(CREATIVE_COMMONS_TERMS[t] for t in terms.split("-"))
+        for v, area in CREATIVE_COMMONS_VERSIONS.items():
+            found += [(f"CC-{terms}-{v}", f"Creative Commons {full} {v}{more}") for more in ("", " License", f" {area}", f" {area} License")]
         named += [(f"CC-{terms}-{v}", f"CC {terms} {v}") for v in CREATIVE_COMMONS_VERSIONS]
     return found + [(spdx, f"{verb} under {the}{name}") for spdx, name in named for verb in ("Licensed", "Released", "Distributed") for the in ([""] if name.startswith("CC") else ["the "])]

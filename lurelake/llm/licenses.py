@@ -65,7 +65,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
 
     ``templates`` are pairs of a licence and a text of five words or more; the default is
     :func:`~lurelake.llm.license_templates.license_templates`.  A place counts if at least ``cover`` of a
-    template's words stand there in order, without regard to case and signs; ``coverage`` is that share.  ``start`` and
+    template's words stand there in order, without regard to case and signs.  ``coverage`` is the share of the whole licence:
+    of the longest template of that licence which begins with the same words.  ``start`` and
     ``stop`` are the code points around the place.  Where places overlap, the one with the most matched words stays,
     then the best covered one.  Null and empty texts have none; each row of a repeated id is searched on its own;
     further columns are ignored.
@@ -75,6 +76,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
     words = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     if min(map(len, words)) < RUN + WINDOW - 1:
         raise ValueError(f"a template needs {RUN + WINDOW - 1} words or more")
+    whole = [max(len(v) for other, v in zip(names, words, strict=True) if other == name and np.array_equal(v[: len(w)], w)) for name, w in zip(names, words, strict=True)]
+    # Endings of names, such as "License", don't make a name without them a part.
+    whole = [n if len(w) > 12 else len(w) for n, w in zip(whole, words, strict=True)]
     prints = [winnowed(w) for w in words]
     keys = np.concatenate([values for _, values in prints])
     order = np.argsort(keys, kind="stable")
@@ -89,7 +93,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
             template = words[t]
             size, band = len(template), max(4, len(template) // 8)
             if shift >= 0 and np.array_equal(text[shift : shift + size], template):
-                found.add((size, 1.0, t, shift, shift + size))
+                found.add((size, size / whole[t], t, shift, shift + size))
             elif (t, shift // band) not in tried:
                 tried.add((t, shift // band))
                 low = shift // band * band - band
@@ -98,7 +102,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
                 if np.isin(template, around).sum() >= cover * size:
                     matches, start, stop = aligned(template, text, low, low + 3 * band)
                     if matches >= cover * size:
-                        found.add((matches, matches / size, t, start, stop))
+                        found.add((matches, matches / whole[t], t, start, stop))
         chosen: list[tuple[int, float, int, int, int]] = []
         taken = np.zeros(len(text) if found else 0, bool)
         for match in sorted(found, key=lambda m: (-m[0], -m[1], names[m[2]], m[3])):

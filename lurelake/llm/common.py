@@ -96,11 +96,16 @@ class WordHasher:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's words start and end among all words, and the words' hashes."""
         texts = text_array(texts)
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        if offsets[0] == offsets[-1]:
-            return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64)
-        values = self.values[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
-        offsets = offsets - offsets[0]
+        _, offsets = text_bytes(texts)
+        starts, _, hashes = self.words(texts)
+        return np.searchsorted(starts, offsets), hashes
+
+    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First byte, end and hash of every word in the joined texts, of which none may be null."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        values = self.values[data]
         if len(values) > len(self.powers):
             times = 0x9E3779B97F4A7C15
             size = 1 << len(values).bit_length()
@@ -113,7 +118,14 @@ class WordHasher:
         starts = np.flatnonzero(inside & np.concatenate([[True], apart]))
         stops = np.flatnonzero(inside & np.concatenate([~inside[1:] | edge[1:-1], [True]])) + 1
         sums = running(values * self.powers[: len(values)])
-        return np.searchsorted(starts, offsets), mixed((sums[stops] - sums[starts]) * self.inverses[starts])
+        return starts, stops, mixed((sums[stops] - sums[starts]) * self.inverses[starts])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined UTF-8 bytes of texts, and where each one starts and the last one ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]] if offsets[0] < offsets[-1] else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

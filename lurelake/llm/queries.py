@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,11 @@ from lurelake.llm.embedding_dedup import near_duplicate_vectors
 from lurelake.llm.html_text import extract_text
 from lurelake.llm.language import identify_languages, learn_languages
 from lurelake.llm.licenses import find_licenses
+from lurelake.llm.manifest import leaf_digest, verify
 from lurelake.llm.mixing import plan_mix
 from lurelake.llm.ngram_join import similar_documents
+from lurelake.llm.phrases import collocations
+from lurelake.llm.pieces import decode, encode, load_model
 from lurelake.llm.toxicity import labelled_texts, learn_lexicon, score_toxicity
 
 
@@ -84,3 +90,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices and texts in all documents, with coverage and place."""
     return find_licenses(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether the manifest notices its text in lower case, tried on every third one."""
+    docs = read(spark, data_dir, "documents", "doc_id", "source", "lang", "n_chars", "text")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.when(remainder(F.col("doc_id"), 3) == 0, lower).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    return verify(docs.select("doc_id", F.col("lang").alias("group"), leaf_digest(*fields, "text").alias("leaf"), leaf_digest(*fields, changed).alias("found")))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(read(spark, data_dir, "documents", "text", "lang"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str = "") -> DataFrame:
+    """Digests of every document's pieces and of the text that they decode to.
+
+    ``model_file`` is a SentencePiece model; by default the one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = load_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode(read(spark, data_dir, "documents", "doc_id", "text"), model)
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), F.element_at("ends", -1).cast("long").alias("n_bytes"), "ids")
+    return decode(digests, model).withColumn("decoded_sha256", F.sha2("text", 256)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes")

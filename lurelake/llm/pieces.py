@@ -352,7 +352,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codecs.register_error("one-byte", one_byte)
-        byte = model.kinds == BYTE
+        space, trimmed = model.pieces.index(chr(SPACE)) if chr(SPACE) in model.pieces else -1, model.single_spaces
         spelled = [b"" if k == CONTROL else bytes([int(p[3:-1], 16)]) if k == BYTE else b" \xe2\x81\x87 " if k != NORMAL else p.replace(chr(SPACE), " ").encode() for p, k in zip(model.pieces, model.kinds, strict=True)]
         sizes, flat = np.array([len(x) for x in spelled]), np.frombuffer(b"".join(spelled), np.uint8)
         starts = running(sizes)
@@ -365,9 +365,12 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
                     continue
                 piece = ids.values.to_numpy()
                 data = flat[ragged(starts[piece], sizes[piece])].tobytes()
-                first = piece[sizes[piece] > 0][:1]
-                # The space that encoding put before the text goes.
-                cut = bool(len(first) and leading[first[0]] and not byte[first[0]] and (model.leading_space or model.single_spaces))
+                # The space that encoding put before the text goes; where texts never start with one, so does that of each leading piece.
+                shown = piece[sizes[piece] > 0]
+                other = np.flatnonzero(shown != space)[:1]
+                cut = int(other[0] + leading[shown[other[0]]]) if len(other) else len(shown)
+                if not trimmed:
+                    cut = min(cut, int(model.leading_space))
                 out.append(data[cut:].decode("utf-8", "one-byte"))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(out, pa.string())], names=[*names, "text"])
 

@@ -1,14 +1,16 @@
 """Mine phrases whose words keep company more often than chance, by sampling first and counting exactly after.
 
 A sample of the texts proposes frequent phrases.  One pass over all texts then counts these and their negative border: the
-phrases that were not proposed although everything inside them was.  If one of the border turns out to be frequent, longer
-phrases around it may be frequent too, so further passes count what it adds, until nothing new is found.
+phrases that were not proposed although everything inside them was.  If some of the border turn out to be frequent, phrases
+around them may be frequent too, so a further pass counts all that hold one of them.  Every frequent phrase that was left out
+holds a part of the border, which is frequent as well, so nothing remains open then.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -21,6 +23,7 @@ from lurelake.session import materialize
 
 #: Bytes that end a piece of text, which no phrase crosses, and those that only part words.
 ENDS, GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
+ENDING = np.isin(np.arange(256), list(ENDS))
 #: Bytes of text for each bucket of phrases, phrases that a task holds before it adds them up, and bytes it reads at once.
 BUCKET_BYTES, HELD, READ = 16_000_000, 4_000_000, 1 << 21
 #: Most bits of a set of phrases, as a power of two: 16 MB however large the corpus is.
@@ -37,11 +40,18 @@ class PhraseSet:
         self.bits = np.frombuffer(bits, np.uint8)
         self.shift = np.uint64(65 - (8 * len(bits)).bit_length())
 
+    def __reduce__(self) -> tuple:
+        return from_packed, (zlib.compress(self.bits.tobytes(), 1),)
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
         at = hashes >> self.shift
         return self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
+def from_packed(bits: bytes) -> PhraseSet:
+    return PhraseSet(zlib.decompress(bits))
+
+
 def in_any(hashes: np.ndarray, sets: list[PhraseSet]) -> np.ndarray:
     return np.logical_or.reduce([s.has(hashes) for s in sets]) if sets else np.zeros(len(hashes), bool)
 
@@ -61,7 +71,7 @@ class Runs:
         self.langs = langs.dictionary.to_pylist()
         self.lang = langs.indices.to_numpy()[text]
         words = words ^ np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in self.langs], np.uint64)[self.lang]
-        piece = np.searchsorted(np.flatnonzero(np.isin(self.data, np.frombuffer(ENDS, np.uint8))), self.starts) + text
+        piece = np.searchsorted(np.flatnonzero(ENDING[self.data]), self.starts) + text
         self.of, self.whole, runs = [], [], np.zeros(len(words), np.uint64)
         for n in range(longest):
             count = max(0, len(words) - n)
@@ -83,14 +93,25 @@ class Runs:
         return found
 
 
-def frequent(texts: DataFrame, total: int, least: int, lengths: range, sets: list[PhraseSet], covered: int, counted: list[PhraseSet]) -> tuple[PhraseSet, PhraseSet | None]:
-    """The phrases with ``least`` occurrences or more in ``texts(lang, text)``, and those of them that ``sets`` lack.
+    def around(self, new: PhraseSet, often: PhraseSet, counted: list[np.ndarray]) -> list[np.ndarray]:
+        """For each length, the runs of words in ``often`` that hold a phrase of ``new``, without those in ``counted``."""
+        words, holds, found = self.whole[0], np.zeros(len(self.whole[0]), bool), []
+        for n, runs in enumerate(self.of):
+            words, holds = (words[:-1] & words[1:], holds[:-1] | holds[1:]) if n else (often.has(runs), holds)
+            found.append(self.whole[n] & words & holds & ~counted[n])
+            here = np.flatnonzero(counted[n])
+            holds[here] |= new.has(runs[here])
+        return found
+
+
+def frequent(texts: DataFrame, total: int, least: int, lengths: range, choose: Callable[[Runs], list[np.ndarray]], known: list[PhraseSet]) -> tuple[PhraseSet, PhraseSet | None]:
+    """The phrases that occur ``least`` times or more in ``texts(lang, text)``, and those of them that are not ``known``, if any.
 
-    Counts phrases of ``lengths`` words whose parts are in ``sets``, which know phrases of up to ``covered`` words.  What the sets
-    in ``counted`` admit was counted in an earlier pass and is left out.  ``total`` is the size of all texts in bytes.
+    ``choose`` says which runs to count, for each length; only those of ``lengths`` words are.  ``total`` is the size of all
+    texts in bytes.
     """
     depth = (total // BUCKET_BYTES).bit_length()
-    width = max(depth + 3, min(MOST_BITS, (total // 4).bit_length()))
+    width = max(depth + 3, min(MOST_BITS, (total // 16).bit_length()))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = WordHasher(ENDS + GAPS), [], 0
@@ -102,11 +123,9 @@ def frequent(texts: DataFrame, total: int, least: int, lengths: range, sets: lis
 
         for part in slices(batches, "text", READ):
             runs = Runs(part, hasher, lengths[-1])
-            now = runs.possible(sets, covered)
-            before = runs.possible(counted, covered) if counted else None
+            chosen = choose(runs)
             for n in lengths:
-                chosen = now[n - 1] & ~before[n - 1] if before else now[n - 1]
-                held.append(runs.of[n - 1][chosen])
+                held.append(runs.of[n - 1][chosen[n - 1]])
                 size += len(held[-1])
             if size > HELD:
                 yield added()
@@ -120,7 +139,7 @@ def frequent(texts: DataFrame, total: int, least: int, lengths: range, sets: lis
         key, n = key[order], n[order].astype(np.int64)
         firsts, _ = groups_of(key)
         often = key[firsts][np.add.reduceat(n, firsts) >= least]
-        new = often[~in_any(often, sets)]
+        new = often[~in_any(often, known)]
 
         def bits(keys: np.ndarray) -> bytes:
             marked = np.zeros(1 << width - depth, bool)
@@ -149,15 +168,13 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, share: in
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     sample = texts.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(share)) == 0)
     few = max(2, least // share // 4)
-    short, _ = frequent(sample, total // share, few, range(1, 3), [], 0, [])
-    long, _ = frequent(sample, total // share, few, range(3, longest + 1), [short], 2, [])
-    sets, counted, found = [short, long], [], []
-    while True:
-        often, new = frequent(texts, total, least, range(1, longest + 1), sets, longest, counted)
-        found.append(often)
-        if new is None:
-            break
-        sets, counted = [*sets, new], sets
+    short, _ = frequent(sample, total // share, few, range(1, 3), lambda runs: runs.whole, [])
+    long, _ = frequent(sample, total // share, few, range(3, longest + 1), lambda runs: runs.possible([short], 2), [])
+    proposed, every = [short, long], range(1, longest + 1)
+    often, new = frequent(texts, total, least, every, lambda runs: runs.possible(proposed, longest), proposed)
+    found = [often]
+    if new:
+        found.append(frequent(texts, total, least, every, lambda runs: runs.around(new, often, runs.possible(proposed, longest)), [])[0])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, phrases, counts = WordHasher(ENDS + GAPS), {}, Counter()

@@ -23,7 +23,7 @@ from lurelake.llm.common import running, slices, text_array, text_bytes
 #: The sign that stands for a space in pieces.
 SPACE = 0x2581
 #: Code points there can be, characters of a stretch that is merged on its own, and bytes of text read at once.
-POINTS, LONG, READ = 0x110000, 256, 1 << 21
+POINTS, LONG, READ = 0x110000, 256, 1 << 19
 #: Kinds of pieces and of models, as numbered in model files.
 NORMAL, CONTROL, OWN, UNUSED, BYTE, BPE = 1, 3, 4, 5, 6, 2
 

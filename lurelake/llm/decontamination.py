@@ -11,6 +11,8 @@ if the item's answer, its last words, is there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -108,17 +110,27 @@ def latent_space(rows: DataFrame, terms: int, rank: int) -> np.ndarray:
     return (basis @ turn[:, np.argsort(-values)[:rank]]).astype(np.float32)
 
 
-def common_words(item: list[int], text: list[int]) -> tuple[int, int]:
-    """Words of ``item`` in a longest common subsequence with ``text``, as bits, and their number."""
+def placed(item: list[int]) -> dict[int, int]:
+    """The places of every word in ``item``, as bits."""
     places: dict[int, int] = {}
     for k, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << k
-    whole = (1 << len(item)) - 1
-    free = whole
-    for word in text:
-        hit = free & places.get(word, 0)
+    return places
+
+
+def common_places(hits: list[int], length: int) -> int:
+    """Which of an item's ``length`` words are in its longest common subsequence with a text, given the places of the text's words."""
+    free = whole = (1 << length) - 1
+    for places in hits:
+        hit = free & places
         free = ((free + hit) | (free - hit)) & whole
-    used = whole & ~free
+    return whole & ~free
+
+
+def common_words(item: list[int], text: list[int]) -> tuple[int, int]:
+    """Words of ``item`` in a longest common subsequence with ``text``, as bits, and their number."""
+    places = placed(item)
+    used = common_places([places[w] for w in text if w in places], len(item))
     return used, used.bit_count()
 
 
@@ -209,8 +221,14 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
     latent = np.stack([values[a:b] @ space[member_term[a:b]] for a, b in zip(edges[:-1], edges[1:], strict=True)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
+    def enough_of(used: int, many: int) -> tuple[float, float] | None:
+        """Covered shares of an item of ``many`` words and of its answer, if they make a match."""
+        answer = max(1, many // 5)
+        covered, answered = used.bit_count() / many, (used >> (many - answer)).bit_count() / answer
+        return (covered, answered) if covered >= cover or covered >= cover_with_answer and answered >= 0.8 else None
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SIGNS)
+        hasher, places = WordHasher(SIGNS), {}
         step = max(1, min(256, (1 << 22) // len(owner)))
         for part in slices(batches, "text"):
             offsets, hashes, row, start, stop, term, weight = passages(part, hasher)
@@ -222,7 +240,7 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
             begun = running(np.isin(runs_of(hashes, RUN), runs).astype(np.int64))
             copied = begun[np.maximum(start, np.minimum(stop - RUN + 1, len(begun) - 1))] > begun[np.minimum(start, len(begun) - 1)]
             able = np.flatnonzero(copied | (np.sqrt(np.maximum(shared[stop] - shared[start], 0)) >= near * length))
-            out = []
+            out, words = [], hashes.tolist() if len(able) else []
             for k in range(0, len(able), step):
                 some = able[k : k + step]
                 at = start[some, None] + np.arange(PASSAGES[-1])
@@ -241,13 +259,14 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
                 least = np.where(alike[p, item], 0.8 * cover_with_answer * np.minimum(sizes[item], stop[some[p]] - start[some[p]]), COPY * sizes[item])
                 enough = common >= least
                 for p, item in sorted(set(zip(p[enough].tolist(), owner[item[enough]].tolist(), strict=True))):
-                    doc, wanted = row[some[p]], item_hashes[item_offsets[item] : item_offsets[item + 1]].tolist()
-                    a, b = max(offsets[doc], start[some[p]] - len(wanted)), min(offsets[doc + 1], stop[some[p]] + len(wanted))
-                    used_bits, n = common_words(wanted, hashes[a:b].tolist())
-                    answer = max(1, len(wanted) // 5)
-                    covered, answered = n / len(wanted), (used_bits >> (len(wanted) - answer)).bit_count() / answer
-                    if covered >= cover or covered >= cover_with_answer and answered >= 0.8:
-                        out.append((part.column("doc_id")[int(doc)].as_py(), ids[item], covered, answered, int(start[some[p]] - offsets[doc])))
+                    doc, many = row[some[p]], int(item_offsets[item + 1] - item_offsets[item])
+                    if item not in places:
+                        places[item] = placed(item_hashes[item_offsets[item] : item_offsets[item + 1]].tolist())
+                    a, b = max(offsets[doc], start[some[p]] - many), min(offsets[doc + 1], stop[some[p]] + many)
+                    # All of the item's words that occur here, in whatever order, are a bound for those in order.
+                    hits = [places[item][w] for w in words[a:b] if w in places[item]]
+                    if enough_of(reduce(or_, hits, 0), many) and (shares := enough_of(common_places(hits, many), many)):
+                        out.append((part.column("doc_id")[int(doc)].as_py(), ids[item], *shares, int(start[some[p]] - offsets[doc])))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names=["doc_id", "item_id", "covered", "answered", "at"])
 

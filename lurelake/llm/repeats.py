@@ -25,7 +25,7 @@ FIRST = 24
 #: Stands for a null id while documents are compared.
 NO_ID = -(2**63)
 #: Bytes of text for each bucket of positions or documents, and positions that a task sorts at once.
-BUCKET_BYTES, SORTED = 8_000_000, 1_000_000
+BUCKET_BYTES, SORTED = 8_000_000, 250_000
 #: Refinements of one bucket that a task passes on; beyond, they go to the last step right away.
 REFINEMENTS = 8
 #: A stretch of a document: decided to be a repeat, or open.
@@ -90,10 +90,17 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
     total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     buckets = (1 + total // BUCKET_BYTES) | 1
 
+    names = ["key", "refined", "doc", "start", "count", "many", "known_doc", "known_start", "known_count", "known_open"]
+    fields = ", ".join(f"{c} binary" for c in names)
+
+    def completed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        none = pa.nulls(batch.num_rows, pa.binary())
+        return pa.RecordBatch.from_arrays([batch.column("bucket"), *(batch.column(c) if c in batch.schema.names else none for c in names)], names=["bucket", *names])
+
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
-        def sort() -> pa.RecordBatch:
+        def sort() -> Iterator[pa.RecordBatch]:
             key, refined, doc, start, count = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
             order = np.lexsort((doc, refined, key))
@@ -104,12 +111,10 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
             many = (np.diff(np.append(np.searchsorted(runs, firsts), len(runs))) > REFINEMENTS)[group]
             sent = ~repeat & ~many
             sent[firsts] = True
-            out = packed(key[sent] % np.uint64(buckets), {"key": key[sent], "refined": refined[sent], "doc": doc[sent], "start": start[sent], "count": count[sent], "many": many[sent].astype(np.uint8)})
-            known = repeat | many  # what is decided, or open, travels with the first row
-            for name, column in (("doc", doc), ("start", start), ("count", count), ("open", (many & ~repeat).astype(np.uint8))):
-                whole = packed(np.zeros(int(known.sum()), np.int64), {name: column[known]}).column(name).to_pylist()
-                out = out.append_column(f"known_{name}", pa.array((whole + [None] * out.num_rows)[: out.num_rows], pa.binary()))
-            return out
+            yield completed(packed(key[sent] % np.uint64(buckets), {"key": key[sent], "refined": refined[sent], "doc": doc[sent], "start": start[sent], "count": count[sent], "many": many[sent].astype(np.uint8)}))
+            known = repeat | many  # what is decided, or open, goes straight to its document's bucket
+            columns = {"doc": doc[known], "start": start[known], "count": count[known], "open": (many & ~repeat)[known].astype(np.uint8)}
+            yield completed(packed(doc[known] % buckets, {f"known_{k}": v for k, v in columns.items()}))
 
         for part in slices(batches, "text", 1 << 17):
             texts = part.column("text").to_pylist()
@@ -125,9 +130,9 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
             begins = np.concatenate([[0], ends])[text]
             held.append((first[at], refined, doc, (start - begins).astype(np.uint32), count.astype(np.uint16)))
             if sum(len(x[0]) for x in held) > SORTED:
-                yield sort()
+                yield from sort()
         if held:
-            yield sort()
+            yield from sort()
 
     def refine(table: pa.Table) -> pa.Table:
         kinds = {"key": "<u8", "refined": "<u4", "doc": "<i8", "start": "<u4", "count": "<u2", "many": "u1"}
@@ -145,7 +150,6 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
         doc, start, count, open_ = (np.concatenate(x) for x in zip((doc[some], start[some], count[some], open_[some]), known, strict=True))
         return pa.Table.from_batches([marks(doc, start, count.astype(np.uint32) + np.uint32(span - 1), open_, buckets)])
 
-    fields = ", ".join(f"{c} binary" for c in ("key", "refined", "doc", "start", "count", "many", "known_doc", "known_start", "known_count", "known_open"))
     found = checkpointed(texts.mapInArrow(positions, f"bucket int, {fields}").groupBy("bucket").applyInArrow(refine, MARKS))
     whole_rows = docs.select(doc_id, text, F.struct(*carry).alias("carried")) if carry else texts
     # The same rows for both steps below, so Spark deals the texts out once.

@@ -279,10 +279,10 @@ def current_campaigns(sessions: DataFrame) -> DataFrame:
     return latest.select("src_ip", "c.*")
 
 
-def honeytoken_triggers(events: DataFrame) -> DataFrame:
-    """Latest trigger of each token named by a canary event."""
+def honeytoken_triggers(events: DataFrame, *also: str) -> DataFrame:
+    """Latest trigger of each token named by a canary event, or of each token and the columns in ``also``."""
     hits = events.where((F.col("event_type") == "honeytoken_triggered") & non_empty(F.col("canary_token")))
-    return hits.groupBy(F.col("canary_token").alias("token_id")).agg(
+    return hits.groupBy(F.col("canary_token").alias("token_id"), *also).agg(
         F.max_by(F.struct(_order().alias("o"), F.col("src_ip"), F.col("ts")), _order()).alias("last")
     )
 

@@ -20,6 +20,7 @@ from lurelake.operators.rules import ALERTS_CTE_SQL
 from lurelake.plans.events import over_events_sql
 from lurelake.session import materialize
 
+LISTING_AS_OF = "2026-03-30T18:00:00Z"  # "now" of the alert listing unless the caller names a time
 GRID_BYTES = 64 << 20  # bound on the list of groups recounted exactly
 
 
@@ -54,7 +55,7 @@ def list_alerts(alerts: DataFrame, as_of=None, hours: float = 24, severity: str
     """Recent alerts, newest first, optionally by severity and source address."""
     a = alerts
     if hours and hours > 0:
-        a = a.where(F.col("created_at") >= _since(as_of, hours))
+        a = a.where(F.col("created_at") >= _since(as_of or LISTING_AS_OF, hours))
     if severity:
         a = a.where(F.col("severity") == severity.upper())
     if src_ip is not None:

@@ -6,8 +6,6 @@ join against the stored keys), so replaying a batch adds nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +37,6 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
     append_new(alerts, path, keys=("event_id", "rule_name"))
 
 
-def read_months(spark: SparkSession, path: str, months=None) -> DataFrame:
-    """Read a month-partitioned table, pruning to ``months`` when given."""
-    df = spark.read.parquet(path)
-    if months:
-        df = df.where(F.col("month").isin(list(months)))
-    return df
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,7 +69,3 @@ def append_new(
 def write_json_lines(df: DataFrame, path: str, column: str = "payload") -> None:
     """Write one JSON text per row as plain text lines."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
-
-
-def join_path(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts)

@@ -1,29 +1,24 @@
 """Incremental upkeep of the per-address tables.
 
-Every entity table is kept as *mergeable partial state* rather than as its
-finished rows: per-address aggregates with the ordering keys of their first and
-last values, per-(address, credential) first uses, per-(address, second)
-activity and per-token last triggers.  Merging a batch is a union with the
-batch's partials and a re-aggregation by key, so the result equals a full
-recompute for any split into batches and any arrival order (late events, or an
-event that closes the gap between two stored campaigns, need no special case:
-campaigns are re-derived from the merged per-second rows).
-
-Snapshots are versioned folders ``v000001/<table>``; a version is published by
-writing its manifest last, and readers only see published versions.  The
-manifest lists the batch ids merged so far, so replaying a batch is a no-op.
+Every entity table is kept as *mergeable partial rows* rather than as its finished rows: per-address aggregates with the
+ordering keys of their first and last values, per-(address, credential) first uses, per-(address, second) activity and
+last triggers of tokens.  A batch stores only its own partial rows, so its cost does not grow with history; readers
+aggregate all of them by key.  The result equals a full recompute for any split into batches and any arrival order
+(campaigns are re-derived from the merged per-second rows, so a late event may join two of them).
+
+If stored events of an address change, its partial rows start anew: the batch stores those of the address's whole history,
+and readers leave the older ones out.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelake.operators import entities as ent
+from lurelake.streaming.batches import BatchTables
 
+FINISHED_TABLES = ("iocs", "attackers", "campaign_history", "current_campaigns")
 PARTIAL_TABLES = ("ioc", "attacker_counters", "credential_firsts", "seconds", "technique_seconds", "token_triggers")
 
 
@@ -35,7 +30,7 @@ def batch_partials(events: DataFrame) -> dict[str, DataFrame]:
         "credential_firsts": ent.credential_firsts(events),
         "seconds": ent.event_seconds(events),
         "technique_seconds": ent.technique_seconds(events),
-        "token_triggers": ent.honeytoken_triggers(events),
+        "token_triggers": ent.honeytoken_triggers(events, "src_ip"),
     }
 
 
@@ -76,70 +71,57 @@ def finished_tables(partials: dict[str, DataFrame], registry: DataFrame | None =
 
 
 class EntityStore:
-    """Versioned snapshots of the partial entity state under one folder."""
+    """Partial rows of all batches, and versioned snapshots of the finished tables."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.base)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self) -> list[int]:
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.base)
-        if not fs.exists(root):
-            return []
-        found = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            manifest = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_manifest/_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(manifest):
-                found.append(int(name[1:]))
-        return sorted(found)
-
-    def _vdir(self, version: int) -> str:
-        return os.path.join(self.base, f"v{version:06d}")
-
-    def manifest(self) -> dict:
-        versions = self._versions()
-        if not versions:
-            return {"version": 0, "batches": []}
-        text = self.spark.read.text(os.path.join(self._vdir(versions[-1]), "_manifest")).first()[0]
-        return json.loads(text)
-
-    def partials(self) -> dict[str, DataFrame] | None:
-        m = self.manifest()
-        if m["version"] == 0:
-            return None
-        vdir = self._vdir(m["version"])
-        return {name: self.spark.read.parquet(os.path.join(vdir, name)) for name in PARTIAL_TABLES}
-
-    def merge(self, events: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of events; returns False when the batch was merged before."""
-        m = self.manifest()
-        if batch_id in m["batches"]:
+        self.parts = BatchTables(spark, base)
+        self.snapshots = BatchTables(spark, f"{base}/snapshots")
+
+    def add(self, events: DataFrame, attempt: str, restarted: DataFrame | None = None, history: DataFrame | None = None) -> None:
+        """Store a batch's partial rows, unpublished.
+
+        ``history`` has all earlier events of the addresses in ``restarted(src_ip)``, whose older partial rows no longer count.
+        """
+        for name, rows in batch_partials(events if history is None else events.unionByName(history)).items():
+            self.parts.write(name, rows, attempt)
+        if restarted is not None:
+            self.parts.write("restarted", restarted, attempt)
+
+    def merge(self, events: DataFrame, batch: int) -> bool:
+        """Add one batch of events; returns False if it was added before."""
+        attempt = self.parts.begin(batch)
+        if attempt is None:
             return False
         events = events.persist()
-        new = batch_partials(events)
-        old = self.partials()
-        version = m["version"] + 1
-        vdir = self._vdir(version)
-        for name in PARTIAL_TABLES:
-            rows = new[name] if old is None else old[name].unionByName(new[name])
-            merge_partials(name, rows).write.mode("overwrite").parquet(os.path.join(vdir, name))
-        manifest = {"version": version, "batches": [*m["batches"], batch_id]}
-        # Publishing: the manifest is written only after every table of the version.
-        self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(os.path.join(vdir, "_manifest"))
+        self.add(events, attempt)
+        self.parts.publish(batch, attempt)
         events.unpersist()
         return True
 
+    def partials(self) -> dict[str, DataFrame]:
+        restarted = self.parts.stored("restarted")
+        out = {}
+        for name in PARTIAL_TABLES:
+            rows = self.parts.stored(name)
+            if rows is None:
+                raise LookupError("no batch is published")
+            if restarted is not None:
+                since = restarted.groupBy(F.col("src_ip").alias("_ip")).agg(F.max("batch").alias("_since"))
+                address = rows["ip_address" if name == "ioc" else "src_ip"]
+                rows = rows.join(since, address.eqNullSafe(since["_ip"]) & (rows["batch"] < since["_since"]), "left_anti")
+            out[name] = merge_partials(name, rows.drop("batch"))
+        return out
+
     def tables(self, registry: DataFrame | None = None) -> dict[str, DataFrame]:
-        parts = self.partials()
-        if parts is None:
-            raise LookupError("no published snapshot")
-        return finished_tables(parts, registry)
+        """The finished tables as of now."""
+        return finished_tables(self.partials(), registry)
+
+    def snapshot(self, version: int, registry: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Store all finished tables as ``version``, which readers see only once it is complete; returns them as stored."""
+        attempt = self.snapshots.begin(version)
+        if attempt:
+            for name, rows in self.tables(registry).items():
+                self.snapshots.write(name, rows, attempt)
+            self.snapshots.publish(version, attempt)
+        names = [*FINISHED_TABLES, *(["honeytokens"] if registry is not None else [])]
+        return {name: self.snapshots.stored(name).where(F.col("batch") == version).drop("batch") for name in names}

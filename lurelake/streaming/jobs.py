@@ -16,12 +16,11 @@ from lurelake.functions import as_timestamp
 from lurelake.operators import temporal
 from lurelake.plans.events import EVENT_COLUMNS, build_events, ingest_raw_events
 from lurelake.session import Tables, shared_dir
+from lurelake.streaming.batches import BatchTables
 from lurelake.streaming.entities import EntityStore
 from lurelake.streaming.pipeline import (
     SideTables,
-    StreamOutputs,
     read_stream,
-    run_campaign_stream,
     run_dedupe_stream,
     run_event_stream,
 )
@@ -45,7 +44,7 @@ def merge_entities_in_batches(t: Tables, base: str, cut=DEFAULT_CUT, batch_days:
     store = EntityStore(t.spark, base)
     cut_ts = as_timestamp(cut)
     side = (t.intel_lookups, t.geo_ranges, t.c2_feed)
-    store.merge(build_events(raw.where(F.col("ingest_ts") < cut_ts), *side), "snapshot")
+    store.merge(build_events(raw.where(F.col("ingest_ts") < cut_ts), *side), 0)
     # Later arrivals, sliced by ingest time; the slice count follows the data's time span.
     later = raw.where(F.col("ingest_ts") >= cut_ts)
     span = later.agg((F.max(F.unix_seconds("ingest_ts")) - F.unix_seconds(cut_ts)).alias("s")).first()["s"]
@@ -54,7 +53,7 @@ def merge_entities_in_batches(t: Tables, base: str, cut=DEFAULT_CUT, batch_days:
         lo = cut_ts + F.make_dt_interval(days=F.lit(i * batch_days))
         hi = cut_ts + F.make_dt_interval(days=F.lit((i + 1) * batch_days))
         part = later.where((F.col("ingest_ts") >= lo) & (F.col("ingest_ts") < hi))
-        store.merge(build_events(part, *side), f"slice-{i}")
+        store.merge(build_events(part, *side), i + 1)
     raw.unpersist()
     return store
 
@@ -63,31 +62,28 @@ def merge_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator table after a stored snapshot plus incremental merges (equals a full recompute)."""
     t = Tables(spark, data_dir)
     store = merge_entities_in_batches(t, shared_dir(spark, "entities"))
-    return store.tables(t.token_registry)["iocs"]
+    return store.snapshot(1, t.token_registry)["iocs"]
+
+
+def _drained(spark: SparkSession, data_dir: str, purpose: str, outputs: bool = True) -> str:
+    """Run the event stream over all input, stopping and resuming it once; returns the folder of its tables."""
+    t = Tables(spark, data_dir)
+    base = shared_dir(spark, purpose)
+    for _ in range(2):
+        lines, requests = _streams(spark, data_dir)
+        run_event_stream(lines, requests, _side(t), f"{base}/out", f"{base}/checkpoint", outputs=outputs).awaitTermination()
+    return f"{base}/out"
 
 
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain as a stream; returns the stored event table."""
-    t = Tables(spark, data_dir)
-    base = shared_dir(spark, "event-stream")
-    lines, requests = _streams(spark, data_dir)
-    q = run_event_stream(spark, lines, requests, _side(t), StreamOutputs(os.path.join(base, "out")),
-                         os.path.join(base, "checkpoint"))
-    q.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "out", "events")).select(
-        "event_id", "ts", "src_ip", "event_type", "risk_score", "severity"
-    )
+    events = BatchTables(spark, _drained(spark, data_dir, "event-stream")).current("events")
+    return events.select("event_id", "ts", "src_ip", "event_type", "risk_score", "severity")
 
 
 def stream_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign sessions kept current from a stream of raw input."""
-    t = Tables(spark, data_dir)
-    base = shared_dir(spark, "campaign-stream")
-    lines, requests = _streams(spark, data_dir)
-    store = EntityStore(spark, os.path.join(base, "state"))
-    q = run_campaign_stream(spark, lines, requests, _side(t), store, os.path.join(base, "checkpoint"))
-    q.awaitTermination()
-    return store.tables()["campaign_history"]
+    return EntityStore(spark, _drained(spark, data_dir, "campaign-stream", outputs=False)).tables()["campaign_history"]
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +98,6 @@ def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five time-window rules over the stream's stored, deduplicated raw and event tables."""
-    t = Tables(spark, data_dir)
-    base = shared_dir(spark, "rule-stream")
-    lines, requests = _streams(spark, data_dir)
-    out = StreamOutputs(os.path.join(base, "out"))
-    q = run_event_stream(spark, lines, requests, _side(t), out, os.path.join(base, "checkpoint"))
-    q.awaitTermination()
-    raw = spark.read.parquet(out.path("raw")).drop("batch", "month")
-    events = spark.read.parquet(out.path("events")).select(*EVENT_COLUMNS)
-    return temporal.all_rule_matches(raw, events, t.geo_ranges)
+    tables = BatchTables(spark, _drained(spark, data_dir, "rule-stream", outputs=False))
+    raw = tables.current("raw").drop("batch", "month")
+    return temporal.all_rule_matches(raw, tables.current("events").select(*EVENT_COLUMNS), Tables(spark, data_dir).geo_ranges)

@@ -5,9 +5,8 @@
   stays bounded however long the stream runs.
 * :func:`run_event_stream` runs the whole chain per micro-batch with
   ``foreachBatch``: the batch functions of the library are applied to each
-  micro-batch, and every table is appended *keyed*, so a micro-batch replayed
-  after a failure or a line re-delivered later adds nothing.  Per-address
-  tables are merged into the versioned :class:`EntityStore`.
+  micro-batch, whose tables are published together.  The stored tables equal
+  the batch result for any order of delivery.
 
 Sensor lines and web requests enter as one stream of envelopes (a union of the
 two sources, each row carrying only its own source's fields), so one query and
@@ -27,6 +26,7 @@ from lurelake.operators.rules import detect_alerts
 from lurelake.plans.events import build_events, ingest_raw_events
 from lurelake.sources import sinks
 from lurelake.sources.sensor import decode_rejects, honeypot_lines, lines_to_raw
+from lurelake.streaming.batches import BatchTables
 from lurelake.streaming.entities import EntityStore
 
 LINE_COLUMNS = ("line_id", "received_at", "sensor_host", "log_path", "file_offset", "tags", "line")
@@ -98,70 +98,76 @@ class SideTables:
     token_registry: DataFrame
 
 
-@dataclass
-class StreamOutputs:
-    """Folders the event stream writes."""
-
-    base: str
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.base, name)
-
-
-def new_raw_events(batch: DataFrame, batch_id: int, raw_path: str) -> DataFrame:
-    """Raw events of one micro-batch not stored by an earlier micro-batch, archived.
+def new_raw_events(batch: DataFrame, attempt: str, tables: BatchTables) -> tuple[DataFrame, DataFrame | None]:
+    """Store the raw events of a micro-batch that are new or were delivered earlier than the stored copy.
 
-    The archive records the micro-batch that stored each event, so when a
-    micro-batch is replayed after a failure its own rows still count as new and
-    every step after this one sees the same input again.
+    Returns them, and ``event_id, stored_by`` of the rows that they replace, None if there are none.
     """
-    spark = batch.sparkSession
     lines = batch.where(F.col("kind") == "line").select("l.*")
     requests = batch.where(F.col("kind") == "request").select("r.*")
-    raw = ingest_raw_events(lines, requests).withColumn("batch", F.lit(int(batch_id)))
-    if sinks._exists(spark, raw_path):
-        # A line without a time of its own takes that of its delivery, so a copy may fall in any month: all ids are read.
-        stored = spark.read.parquet(raw_path).where(F.col("batch") != int(batch_id))
-        raw = raw.join(stored.select("event_id"), "event_id", "left_anti")
-    sinks.append_new(raw, raw_path, keys=("event_id",), partition_by=("month",), month_from="ts")
-    # Read back, so what follows works on exactly the rows that are stored.
-    return spark.read.schema(sinks.with_month(raw, "ts").schema).parquet(raw_path).where(
-        F.col("batch") == int(batch_id)
-    ).drop("batch", "month")
-
-
-def process_batch(batch: DataFrame, batch_id: int, side: SideTables, out: StreamOutputs) -> None:
-    """Run the chain on one micro-batch of envelopes and append every output keyed."""
-    spark = batch.sparkSession
+    raw = ingest_raw_events(lines, requests)
+    stored = tables.stored("raw")
+    if stored is None:
+        return tables.write("raw", sinks.with_month(raw), attempt, "month").drop("month"), None
+    known = stored.select(F.col("event_id").alias("_id"), F.col("ingest_ts").alias("_received"), F.col("batch").alias("stored_by"))
+    same = F.col("event_id") == F.col("_id")
+    fresh = raw.join(known, same & (F.col("_received") <= F.col("ingest_ts")), "left_anti")
+    fresh = tables.write("raw", sinks.with_month(fresh), attempt, "month").drop("month")
+    replaced = tables.write("withdrawn", fresh.join(known, same).select("event_id", "stored_by"), attempt)
+    return fresh, None if replaced.isEmpty() else replaced
+
+
+def process_batch(batch: DataFrame, number: int, side: SideTables, base: str, outputs: bool = True) -> None:
+    """Run the chain on one micro-batch and publish all its tables together.
+
+    Where an event replaces a stored one, the partial rows of its address are built anew from the address's whole history.
+    Without ``outputs`` only raw events, events and entities are kept.
+    """
+    tables = BatchTables(batch.sparkSession, base)
+    attempt = tables.begin(number)
+    if attempt is None:
+        return
     batch = batch.persist()
-    try:
-        lines = batch.where(F.col("kind") == "line").select("l.*")
-        sinks.append_new(decode_rejects(lines), out.path("rejects"), keys=("line_id",))
-        raw = new_raw_events(batch, batch_id, out.path("raw"))
-        events = build_events(raw, side.intel_lookups, side.geo_ranges, side.c2_feed).persist()
-        sinks.write_events(events, out.path("events"))
-        alerts = detect_alerts(events)
-        sinks.append_new(alerts, out.path("alerts"), keys=("event_id", "rule_name"))
-        sinks.append_new(notification_outbox(alerts), out.path("outbox"), keys=("event_id", "rule_name"))
-        sinks.append_new(block_decisions(events, side.allowlist), out.path("block_decisions"), keys=("event_id",))
-        sinks.append_new(misp_export(events), out.path("misp_export"), keys=("event_id",))
-        EntityStore(spark, out.path("entities")).merge(events, f"stream-{batch_id}")
-        events.unpersist()
-    finally:
-        batch.unpersist()
-
-
-def run_event_stream(spark: SparkSession, lines: DataFrame, requests: DataFrame, side: SideTables,
-                     out: StreamOutputs, checkpoint: str, trigger: dict | None = None):
-    """Start (or resume, from ``checkpoint``) the event stream; returns the query."""
-    query = (
+    raw, replaced = new_raw_events(batch, attempt, tables)
+    events = build_events(raw, side.intel_lookups, side.geo_ranges, side.c2_feed)
+    events = tables.write("events", sinks.with_month(sinks.stored_location(events)), attempt, "month").select(*events.columns)
+    if outputs:
+        rejects = decode_rejects(batch.where(F.col("kind") == "line").select("l.*"))
+        tables.write("rejects", rejects, attempt)
+        alerts = tables.write("alerts", detect_alerts(events), attempt)
+        tables.write("outbox", notification_outbox(alerts), attempt)
+        tables.write("block_decisions", block_decisions(events, side.allowlist), attempt)
+        tables.write("misp_export", misp_export(events), attempt)
+    touched = history = None
+    if replaced is not None:
+        older = tables.current("events")
+        gone = replaced.withColumnRenamed("stored_by", "batch")
+        touched = older.join(gone, ["event_id", "batch"], "left_semi").select("src_ip").distinct()
+        history = older.join(gone, ["event_id", "batch"], "left_anti").join(touched, "src_ip", "left_semi").select(*events.columns)
+    EntityStore(batch.sparkSession, base).add(events, attempt, touched, history)
+    tables.publish(number, attempt)
+    batch.unpersist()
+
+
+def stored_rejects(tables: BatchTables) -> DataFrame:
+    """One row for each rejected line, with its first delivery."""
+    rejects = tables.stored("rejects").drop("batch")
+    first = F.min_by(F.struct(*[c for c in rejects.columns if c != "line_id"]), "received_at")
+    return rejects.groupBy("line_id").agg(first.alias("r")).select("line_id", "r.*")
+
+
+def run_event_stream(lines: DataFrame, requests: DataFrame, side: SideTables, base: str, checkpoint: str, trigger: dict | None = None, outputs: bool = True):
+    """Start the event stream, or resume it from ``checkpoint``; returns the query.
+
+    Its tables lie under ``base``; :class:`~lurelake.streaming.batches.BatchTables` reads them.
+    """
+    return (
         envelopes(lines, requests)
-        .writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, side, out))
+        .writeStream.foreachBatch(lambda batch, number: process_batch(batch, number, side, base, outputs))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    return query
 
 
 def run_dedupe_stream(lines: DataFrame, sink: str, checkpoint: str, delay: str = "15 minutes",
@@ -176,25 +182,3 @@ def run_dedupe_stream(lines: DataFrame, sink: str, checkpoint: str, delay: str =
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-
-
-def run_campaign_stream(spark: SparkSession, lines: DataFrame, requests: DataFrame, side: SideTables,
-                        store: EntityStore, checkpoint: str, trigger: dict | None = None):
-    """Keep campaign state current from a stream; sessions are re-derived from merged per-second rows."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            raw = new_raw_events(batch, batch_id, os.path.join(store.base, "raw"))
-            events = build_events(raw, side.intel_lookups, side.geo_ranges, side.c2_feed)
-            store.merge(events, f"stream-{batch_id}")
-        finally:
-            batch.unpersist()
-
-    return (
-        envelopes(lines, requests)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from helpers import cowrie, lines_df, requests_df, utc
 from lurelake import jobs
 from lurelake.operators import entities
-from lurelake.plans.events import events_from_tables
+from lurelake.operators.rules import detect_alerts
+from lurelake.plans.events import events_from_tables, ingest_raw_events
 from lurelake.session import Tables
+from lurelake.streaming.batches import BatchTables
 from lurelake.streaming.entities import EntityStore
 from lurelake.streaming.jobs import _side, merge_entities_in_batches
 from lurelake.streaming.pipeline import (
-    StreamOutputs,
     envelopes,
-    new_raw_events,
+    process_batch,
     read_stream,
     run_dedupe_stream,
     run_event_stream,
+    stored_rejects,
 )
 from lurelake.sources import sinks
-from lurelake.sources.sensor import sensor_raw_events
+from lurelake.sources.sensor import decode_rejects, sensor_raw_events
 
 
 # Sensor lines, requests, credentials and commands below are made up for the test;
@@ -44,9 +46,12 @@ def test_merged_snapshots_equal_full_recompute(spark, small_dir, scratch):
     assert _rows(merged["honeytokens"], ["token_id"]) == _rows(
         entities.honeytoken_status(full, t.token_registry), ["token_id"])
     # Replaying a merged batch changes nothing.
-    before = store.manifest()
-    assert not store.merge(full, "slice-0")
-    assert store.manifest() == before
+    assert not store.merge(full, 1)
+    assert _rows(store.tables()["iocs"], ["ip_address"]) == _rows(merged["iocs"], ["ip_address"])
+    stored = store.snapshot(1, t.token_registry)
+    assert set(stored) == set(merged)
+    for name, rows in merged.items():
+        assert stored[name].exceptAll(rows).count() == 0 and stored[name].count() == rows.count() > 0
 
 
 def _split(src: str, folder: str, parts: int) -> None:
@@ -63,40 +68,61 @@ def test_event_stream_with_restart_equals_batch(spark, small_dir, scratch):
     lines_dir, req_dir = os.path.join(scratch, "lines"), os.path.join(scratch, "requests")
     _split(os.path.join(small_dir, "sensor_lines.parquet"), lines_dir, 2)
     _split(os.path.join(small_dir, "http_requests.parquet"), req_dir, 1)
-    out, ckpt = StreamOutputs(os.path.join(scratch, "out")), os.path.join(scratch, "ckpt")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
 
     def run(max_files):
-        q = run_event_stream(spark, read_stream(spark, lines_dir, max_files), read_stream(spark, req_dir, max_files),
-                             _side(t), out, ckpt)
-        q.awaitTermination()
+        run_event_stream(read_stream(spark, lines_dir, max_files), read_stream(spark, req_dir, max_files), _side(t), out, ckpt).awaitTermination()
 
     run(1)  # several micro-batches
     # Restart on the same checkpoint with a re-delivered copy of the first file: nothing is added.
     pq.write_table(pq.read_table(os.path.join(lines_dir, "part-000.parquet")),
                    os.path.join(lines_dir, "part-900.parquet"))
     run(4)
-    cols = ["event_id", "ts", "src_ip", "event_type", "risk_score", "severity"]
-    got = spark.read.parquet(out.path("events")).select(*cols)
-    want = events_from_tables(t).select(*cols)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    iocs = EntityStore(spark, out.path("entities")).tables()["iocs"]
-    assert _rows(iocs, ["ip_address"]) == _rows(entities.ioc_rollup(events_from_tables(t)), ["ip_address"])
-
-
-def test_copy_delivered_in_another_month_adds_nothing(spark, scratch):
-    # The line has no time of its own, so its copy would count as an event of April.
-    line = {"eventid": "cowrie.session.connect", "src_ip": "198.51.100.7"}
-    path = os.path.join(scratch, "raw")
-
-    def deliver(batch, at):
-        rows = envelopes(lines_df(spark, [cowrie(1, at, line)]), requests_df(spark, []))
-        return new_raw_events(rows, batch, path).count()
-
-    assert deliver(0, utc(2026, 3, 31, 23, 50)) == 1
-    assert deliver(1, utc(2026, 4, 1, 0, 10)) == 0
-    assert deliver(0, utc(2026, 3, 31, 23, 50)) == 1  # a replayed micro-batch sees its own rows again
-    assert spark.read.parquet(path).count() == 1
+    _equal_to_batch(spark, out, t)
+
+
+def _equal_to_batch(spark, out, t):
+    """The stored tables of a stream, every column of them, against the batch result."""
+    tables, full = BatchTables(spark, out), events_from_tables(t)
+    raw = ingest_raw_events(t.sensor_lines, t.http_requests)
+    finished = EntityStore(spark, out).tables(t.token_registry)
+    pairs = [
+        (tables.current("raw"), raw),
+        (tables.current("events"), full),
+        (tables.current("alerts"), detect_alerts(full)),
+        (stored_rejects(tables), decode_rejects(t.sensor_lines)),
+        (finished["iocs"], entities.ioc_rollup(full)),
+        (finished["attackers"], entities.attacker_profiles(full)),
+        (finished["campaign_history"], entities.campaign_sessions(full)),
+        (finished["honeytokens"], entities.honeytoken_status(full, t.token_registry)),
+    ]
+    for got, want in pairs:
+        assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_any_order_of_delivery_equals_batch(spark, small_dir, scratch):
+    """Later copies come first, across a month's edge, and only an earlier one tells when an event happened."""
+    connect = {"eventid": "cowrie.session.connect", "src_ip": "198.51.100.7", "dst_port": 22}
+    login = {"eventid": "cowrie.login.failed", "src_ip": "198.51.100.7", "username": "root", "password": "made-up"}
+    other = {"eventid": "cowrie.command.input", "src_ip": "203.0.113.9", "input": "uname -a"}
+    timed = {**login, "timestamp": "2026-03-31T22:00:00.000000Z", "username": "admin"}
+    files = [
+        [cowrie(1, utc(2026, 4, 1, 0, 10), connect), cowrie(2, utc(2026, 3, 31, 23, 0), login), cowrie(3, utc(2026, 3, 30, 9), text="{broken")],
+        [cowrie(1, utc(2026, 3, 31, 23, 50), connect), cowrie(4, utc(2026, 4, 1, 1), other), cowrie(5, utc(2026, 4, 2), timed)],
+        [cowrie(1, utc(2026, 3, 31, 21, 0), connect), cowrie(1, utc(2026, 4, 3), connect), cowrie(5, utc(2026, 4, 1), timed)],
+        [cowrie(4, utc(2026, 3, 1), other), cowrie(2, utc(2026, 3, 31, 23, 30), login), cowrie(3, utc(2026, 3, 29), text="{broken")],
+    ]
+    t = Tables(spark, small_dir)
+    t._cache["sensor_lines"] = lines_df(spark, [row for rows in files for row in rows])
+    t._cache["http_requests"] = requests_df(spark, [])
+    lines_dir, out, ckpt = (os.path.join(scratch, x) for x in ("lines", "out", "ckpt"))
+    requests_df(spark, []).write.parquet(os.path.join(scratch, "requests"))
+    for rows in files:  # the stream stops after each delivery and resumes with the next
+        lines_df(spark, rows).coalesce(1).write.mode("append").parquet(lines_dir)
+        run_event_stream(read_stream(spark, lines_dir, 1), read_stream(spark, os.path.join(scratch, "requests")), _side(t), out, ckpt).awaitTermination()
+        replayed = envelopes(lines_df(spark, rows), requests_df(spark, []))
+        process_batch(replayed, 0, _side(t), out)  # a micro-batch that is published already
+    _equal_to_batch(spark, out, t)
 
 
 def test_second_write_adds_nothing(spark, small_dir, scratch):

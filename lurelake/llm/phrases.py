@@ -12,9 +12,11 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,15 +178,22 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, share: in
     if new:
         found.append(frequent(texts, total, least, every, lambda runs: runs.around(new, often, runs.possible(proposed, longest)), [])[0])
 
+    fields, buckets = ["lang", "phrase", "size", "a"], 1 + total // BUCKET_BYTES
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, phrases, counts = WordHasher(ENDS + GAPS), {}, Counter()
 
         def spelled() -> pa.RecordBatch:
+            """One row for each bucket of phrases."""
+            keys = np.array([crc32(k.encode()) if isinstance(k, str) else k >> 32 for k in phrases], np.int64) % buckets
+            order = np.argsort(keys, kind="stable")
             langs, words, sizes = zip(*phrases.values(), strict=True)
             columns = [pa.array(langs, pa.string()), pa.array([b" ".join(w).lower() for w in words], pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array([counts[k] for k in phrases], pa.int64())]
+            firsts, _ = groups_of(keys[order])
+            bounds = pa.array(np.append(firsts, len(keys)), pa.int32())
             phrases.clear()
             counts.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "a"])
+            return pa.RecordBatch.from_arrays([pa.array(keys[order][firsts], pa.int32()), *(pa.ListArray.from_arrays(bounds, c.take(pa.array(order))) for c in columns)], names=["bucket", *fields])
 
         for part in slices(batches, "text", READ):
             runs = Runs(part, hasher, longest)
@@ -205,8 +214,12 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, share: in
         if phrases:
             yield spelled()
 
-    rows = texts.mapInArrow(spell, "lang string, phrase string, size int, a long")
-    return rows.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("size") == 0))
+    def add(table: pa.Table) -> pa.Table:
+        rows = pa.table({c: pc.list_flatten(table[c]) for c in fields}).group_by(fields[:3]).aggregate([("a", "sum")]).rename_columns(fields)
+        return rows.filter(pc.or_(pc.greater_equal(rows["a"], least), pc.equal(rows["size"], 0)))
+
+    rows = texts.mapInArrow(spell, "bucket int, lang array<string>, phrase array<string>, size array<int>, a array<long>")
+    return rows.groupBy("bucket").applyInArrow(add, "lang string, phrase string, size int, a long")
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, within: int = 100) -> DataFrame:

@@ -16,6 +16,7 @@ from lurelake.functions import as_timestamp
 from lurelake.operators import temporal
 from lurelake.plans.events import EVENT_COLUMNS, build_events, ingest_raw_events
 from lurelake.session import Tables, shared_dir
+from lurelake.streaming import brute_force
 from lurelake.streaming.batches import BatchTables
 from lurelake.streaming.entities import EntityStore
 from lurelake.streaming.pipeline import (
@@ -25,6 +26,7 @@ from lurelake.streaming.pipeline import (
     run_event_stream,
 )
 
+PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_CUT = "2026-03-20 00:00:00"
 
 
@@ -86,6 +88,21 @@ def stream_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return EntityStore(spark, _drained(spark, data_dir, "campaign-stream", outputs=False)).tables()["campaign_history"]
 
 
+def stream_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brute-force matches from a stream of sensor lines, which is stopped and resumed once."""
+    t = Tables(spark, data_dir)
+    base = shared_dir(spark, "brute-force-stream")
+    before = spark.conf.get(PROVIDER_SETTING)
+    spark.conf.set(PROVIDER_SETTING, brute_force.PROVIDER)
+    try:
+        for _ in range(2):
+            lines = read_stream(spark, os.path.join(data_dir, "sensor_lines.parquet"), max_files=1)
+            brute_force.run_brute_force_stream(lines, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set(PROVIDER_SETTING, before)
+    return brute_force.current_matches(spark.read.schema(brute_force.CHANGES).parquet(f"{base}/out"), t.geo_ranges)
+
+
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor lines as a stream with re-deliveries dropped inside a 15-minute watermark."""
     Tables(spark, data_dir)

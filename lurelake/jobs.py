@@ -20,7 +20,7 @@ from lurelake.operators.enrich import intel_refresh_list as _intel_refresh_list
 from lurelake.operators.normalize import normalize_events as _normalize
 from lurelake.plans import analyst, reports
 from lurelake.plans.events import events_from_tables, ingest_raw_events as _ingest
-from lurelake.session import Tables, materialize, shared_dir
+from lurelake.session import Tables, lasting_dir, materialize, shared_dir
 from lurelake.sources import intel, sensor, sinks, web
 
 
@@ -186,10 +186,17 @@ def incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The summary and the incidents both read the alerts, so the alert table is stored first.
     report = materialize(reports.incident_report(materialize(_alerts(_t(spark, data_dir)), "alerts")), "report")
-    reports.append_report(report, shared_dir(spark, "report-history"))
+    reports.append_report(report, lasting_dir(spark, "incident-reports"))
     return report
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regulatory report per day, stored in the report history, which is returned; a later run replaces a day's report."""
+    history = shared_dir(spark, "report-history")
+    reports.store_reports(reports.daily_reports(materialize(_alerts(_t(spark, data_dir)), "alerts")), history)
+    return reports.report_history(spark, history)
+
+
 # Entities --------------------------------------------------------------
 
 def ioc_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

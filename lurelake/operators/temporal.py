@@ -14,7 +14,8 @@ critical and canary alerts, and re-alert suppression.
   Each key is first cut into segments at gaps longer than the rule's memory
   (window and quiet period): a segment starts with empty state, so segments
   fold independently and a busy key, or the keyless critical rule, is spread
-  over as many tasks as it has quiet gaps.
+  over as many tasks as it has quiet gaps.  Suppression also spreads a stretch
+  without gaps: see :func:`last_before_blocks`.
 """
 
 from __future__ import annotations
@@ -68,29 +69,108 @@ def quiet_segments(rows: DataFrame, keys: list[str], memory_seconds: float) -> D
     return out if keys else out.drop("_all")
 
 
-def suppress_repeats(matches: DataFrame, keys: list[str], quiet_seconds: float, columns: list[str] | None = None) -> DataFrame:
-    """Emit a key's first match, then only matches at least ``quiet_seconds`` after the last emitted one."""
+def _in_order(df: DataFrame, keys: list[str], order: list[str], fold, schema: str) -> DataFrame:
+    """Stream the rows of each key, sorted by ``order``, through ``fold``."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order).mapInPandas(fold, schema)
+
+
+def last_before_blocks(rows: DataFrame, keys: list[str], quiet: int, span: int) -> DataFrame:
+    """For blocks of ``span`` microseconds in long segments, the last row emitted before each: ``keys, _block, _last``.
+
+    ``rows`` has ``keys, _seg, _block, _t``.  What a block emits depends on the past only through the time at which the quiet
+    period ends.  So each block is read on its own for all times at which that may be: every row near its start begins a
+    chain of emitted rows, chains that meet stay together, and the block's summary tells where each one ends.  Only the
+    summaries are then read in order.
+    """
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
+    always = 2**62
+
+    def summarize(batches):
+        current, chains, started = None, deque(), False
+
+        def ends():
+            # Times up to which the quiet period may last for a chain to begin, and the chain's last row.
+            pieces = sorted((until, last) for last, begun in chains for until in begun)
+            kept = [p for p, after in zip(pieces, [*pieces[1:], (0, None)]) if p[1] != after[1]]
+            return pd.DataFrame([(*current, *p) for p in kept], columns=[*keys, "_block", "until", "last"])
+
+        for pdf in batches:
+            out = []
+            for *group, seg, t in zip(*[pdf[k].tolist() for k in [*keys, "_block"]], pdf["_seg"].tolist(), pdf["_t"].tolist()):
+                if group != current:
+                    if chains:
+                        out.append(ends())
+                    current, chains, started = group, deque(), False
+                if t < seg + group[-1] * span + quiet:
+                    if not chains or chains[-1][0] != t:
+                        chains.append((t, [t]))
+                    continue
+                begun = [] if started else [always]
+                started = True
+                while chains and chains[0][0] + quiet <= t:
+                    begun += chains.popleft()[1]
+                if begun:
+                    chains.append((t, begun))
+            if out:
+                yield pd.concat(out)
+        if chains:
+            yield ends()
+
+    def follow(batches):
+        current, block, last, passed = None, None, None, False
+        for pdf in batches:
+            out = []
+            for *group, number, until, end in zip(*[pdf[k].tolist() for k in [*keys, "_block", "until", "last"]]):
+                if group != current:
+                    current, block, last = group, None, None
+                if number != block:
+                    block, passed = number, False
+                    out.append((*group, number, last))
+                if not passed and (last is None or until >= last + quiet):
+                    last, passed = end, True
+            yield pd.DataFrame(out, columns=[*keys, "_block", "_last"]).astype({"_last": "Int64"})
+
+    summaries = _in_order(rows, [*keys, "_block"], ["_t"], summarize, f"{types}, _block long, until long, last long")
+    return _in_order(summaries, keys, ["_block", "until"], follow, f"{types}, _block long, _last long")
+
+
+def suppress_repeats(matches: DataFrame, keys: list[str], quiet_seconds: float, columns: list[str] | None = None, blocks: int = 64) -> DataFrame:
+    """Emit a key's first match, then only matches at least ``quiet_seconds`` after the last emitted one.
+
+    A key's matches are read in parallel where they pause for longer than that.  A stretch without pauses is cut into
+    blocks of ``blocks`` quiet periods, see :func:`last_before_blocks`.
+    """
     columns = columns or matches.columns
     quiet = int(round(quiet_seconds * _US))
     base = matches.select(*{c: None for c in [*keys, "ts", "event_id", *columns]}.keys()).withColumn("_t", _micros(F.col("ts")))
     base = quiet_segments(base, keys, quiet_seconds)
     out_schema = base.drop("_t", "_seg").schema
     keys = [*keys, "_seg"]
+    span = max(1, blocks * quiet)
+    base = base.withColumn("_block", F.expr(f"(_t - _seg) div {span}"))
+    long = base.where("_block > 0").select(*keys).distinct()
+    if long.isEmpty():
+        base = base.withColumn("_last", F.lit(None).cast("long"))
+    else:
+        rows = base.select(*keys, "_block", "_t").join(long, keys, "left_semi")
+        base = base.join(last_before_blocks(rows, keys, quiet, span), [*keys, "_block"], "left")
+    keys = [*keys, "_block"]
 
     def fold(batches):
         # Self-contained: Python workers need nothing from this package.
         cur, last = object(), None
         for pdf in batches:
             keep = []
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys])) if keys else [()] * len(pdf)
-            for i, (k, t) in enumerate(zip(key_rows, pdf["_t"].tolist())):
+            befores = [None if pd.isna(x) else int(x) for x in pdf["_last"].astype("Int64")]
+            for i, (k, t, before) in enumerate(zip(zip(*[pdf[k].tolist() for k in keys]), pdf["_t"].tolist(), befores)):
                 if k != cur:
-                    cur, last = k, None
+                    cur, last = k, before
                 if last is None or t >= last + quiet:
                     keep.append(i)
                     last = t
             if keep:
-                yield pdf.iloc[keep].drop(columns=["_t", "_seg"])
+                yield pdf.iloc[keep][out_schema.names]
 
     return _fold_partitions(base, keys, fold, out_schema).select(*columns)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelake.constants import DEFAULT_AS_OF, DEFAULT_INCIDENT_CATEGORY, GRAVITY_LABELS, INCIDENT_CATEGORIES
@@ -103,3 +103,48 @@ def incident_report(alerts: DataFrame, as_of=None, hours: int = 24, org: str = "
 def append_report(report: DataFrame, path: str) -> None:
     """Append the report, as one JSON text, to the report history table."""
     report.select(F.col("generated_at"), F.to_json(F.struct("*")).alias("report")).write.mode("append").parquet(path)
+
+
+def daily_reports(alerts: DataFrame, prefix: str = "RPT", author: str = "") -> DataFrame:
+    """One regulatory report for each UTC day from the first to the last alert, with zeros for days without any.
+
+    A day's incidents are the addresses with a high or critical alert; ``contenu_json`` names each with its number of them.
+    """
+    severe = F.count_if(F.col("severity").isin("HIGH", "CRITICAL"))
+    levels = {"nb_critique": "CRITICAL", "nb_eleve": "HIGH", "nb_moyen": "MEDIUM", "nb_faible": "LOW"}
+    # By address first, so that a busy address or day is one row per task before rows meet.
+    each = alerts.groupBy(F.to_date("created_at").alias("day"), "src_ip").agg(
+        *[F.count_if(F.col("severity") == level).alias(name) for name, level in levels.items()], severe.alias("alertes")
+    )
+    incident = F.when(F.col("alertes") > 0, F.struct(F.col("src_ip").alias("adresse_ip"), "alertes"))
+    days = each.groupBy("day").agg(
+        F.count_if(F.col("alertes") > 0).alias("total_incidents"),
+        *[F.sum(name).alias(name) for name in levels],
+        F.count("src_ip").alias("ips_uniques"),
+        F.array_sort(F.collect_list(incident)).alias("incidents"),
+    )
+    span = alerts.agg(F.to_date(F.min("created_at")).alias("first"), F.to_date(F.max("created_at")).alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    counts = ["total_incidents", *levels, "ips_uniques"]
+    filled = calendar.join(days, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("incidents", F.expr("cast(array() as array<struct<adresse_ip: string, alertes: long>>)")).alias("incidents"))
+    return filled.select(
+        F.concat(F.lit(f"{prefix}-"), F.date_format("day", "yyyyMMdd")).alias("reference"),
+        F.col("day").cast("timestamp").alias("periode_debut"),
+        F.date_add("day", 1).cast("timestamp").alias("periode_fin"),
+        *counts,
+        F.to_json(F.struct(*counts, "incidents")).alias("contenu_json"),
+        F.lit(author).alias("genere_par"),
+    )
+
+
+def store_reports(reports: DataFrame, path: str) -> None:
+    """Add daily reports to the history at ``path``; one that is there already is replaced for readers, not deleted."""
+    reports.withColumn("stored_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def report_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history at ``path``: the newest report of each reference."""
+    stored = spark.read.parquet(path)
+    columns = [c for c in stored.columns if c not in ("reference", "stored_at")]
+    newest = stored.groupBy("reference").agg(F.max_by(F.struct(*columns), "stored_at").alias("r"))
+    return newest.select("reference", "r.*")

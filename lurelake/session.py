@@ -60,7 +60,12 @@ class Tables:
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh folder under the cluster's shared checkpoint folder."""
+    return f"{lasting_dir(spark, purpose)}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` under the cluster's shared checkpoint folder, the same in every run that shares it.
 
     The folder named by ``spark.checkpoint.dir`` is used when set; otherwise a
     local one is chosen and recorded in the session (the local-mode case).
@@ -76,8 +81,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="lurelake-ckpt-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
-    path = os.path.join(str(base).removeprefix("file:"), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return os.path.join(str(base).removeprefix("file:"), name)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

@@ -8,6 +8,7 @@ returns the resulting table read back from storage.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from lurelake.streaming.batches import BatchTables
 from lurelake.streaming.entities import EntityStore
 from lurelake.streaming.pipeline import (
     SideTables,
+    envelopes,
+    process_batch,
     read_stream,
     run_dedupe_stream,
     run_event_stream,
+    stored_rejects,
 )
 
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -118,3 +122,41 @@ def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = BatchTables(spark, _drained(spark, data_dir, "rule-stream", outputs=False))
     raw = tables.current("raw").drop("batch", "month")
     return temporal.all_rule_matches(raw, tables.current("events").select(*EVENT_COLUMNS), Tables(spark, data_dir).geo_ranges)
+
+
+def load(spark: SparkSession, data_dir: str, store: str, number: int, before: str | None = None) -> None:
+    """Load the input into the lasting store at ``store``, as its load ``number``, up to the time ``before`` if given.
+
+    Adds what is not stored yet and brings entity tables up to date; :func:`stored_tables` reads the store.
+    """
+    t = Tables(spark, data_dir)
+    lines, requests = t.sensor_lines, t.http_requests
+    if before:
+        lines, requests = lines.where(F.col("received_at") < as_timestamp(before)), requests.where(F.col("ts") < as_timestamp(before))
+    process_batch(envelopes(lines, requests), number, _side(t), store)
+    EntityStore(spark, store).snapshot(number, t.token_registry)
+
+
+def stored_tables(spark: SparkSession, store: str, number: int) -> dict[str, DataFrame]:
+    """The tables of a store after load ``number``."""
+    tables, entities = BatchTables(spark, store), EntityStore(spark, store).snapshots
+    finished = {"iocs": "iocs", "attackers": "attackers", "campaigns": "current_campaigns", "honeytokens": "honeytokens"}
+    return {
+        "raw_events": tables.current("raw").drop("batch", "month"),
+        "rejects": stored_rejects(tables),
+        "events": tables.current("events").select(*EVENT_COLUMNS),
+        "alerts": tables.current("alerts").drop("batch"),
+        **{name: entities.stored(table).where(F.col("batch") == number).drop("batch") for name, table in finished.items()},
+    }
+
+
+def load_store(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Load the input up to ``cut``, then all of it, then all of it again; returns the stored rows by table and month."""
+    store = shared_dir(spark, "store")
+    for number, before in enumerate((cut, None, None)):
+        load(spark, data_dir, store, number, before)
+    counts = []
+    for name, rows in stored_tables(spark, store, 2).items():
+        month = F.date_format("ts", "yyyy.MM") if name in ("raw_events", "events") else F.lit("")
+        counts.append(rows.groupBy(F.lit(name).alias("table_name"), month.alias("month")).agg(F.count("*").alias("rows")))
+    return reduce(DataFrame.unionByName, counts)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lurelake.operators import entities, response, rules, temporal
+from lurelake.operators import actors, entities, progression, response, rules, temporal
 from lurelake.operators.attack import map_attack as _map_attack
 from lurelake.operators.attack import score_risk as _score_risk
 from lurelake.operators.enrich import enrich_geo as _enrich_geo
@@ -220,6 +221,19 @@ def honeytoken_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.honeytoken_status(_normalized(t), t.token_registry)
 
 
+def attack_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tactics that each campaign moved through, step by step."""
+    return progression.attack_progression(_normalized(_t(spark, data_dir)))
+
+
+def credential_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that share their credentials with others, from current and archived logins."""
+    t = _t(spark, data_dir)
+    current = _normalized(t).where(F.col("event_type").isin("login_attempt", "login_success", "web_login_attempt"))
+    columns = ["src_ip", "username", "password"]
+    return actors.credential_reuse(current.select(*columns).unionByName(t.login_archive.select(*columns)))
+
+
 def _shared_events(t: Tables) -> DataFrame:
     """The event table, stored once for jobs that read it in several branches."""
     return materialize(events_from_tables(t), "events")
@@ -284,7 +298,7 @@ def geo_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyst.campaign_timeline(events_from_tables(_t(spark, data_dir)))
+    return analyst.campaign_timeline(_normalized(_t(spark, data_dir)))
 
 
 def approx_unique_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lurelake.constants import DEFAULT_AS_OF, SEVERITY_RANK
 from lurelake.functions import as_timestamp, checked_broadcast, non_empty, severity_rank
-from lurelake.operators.entities import assign_sessions, event_seconds
+from lurelake.operators.entities import assign_sessions
 from lurelake.operators.rules import ALERTS_CTE_SQL
 from lurelake.plans.events import over_events_sql
 from lurelake.session import materialize
@@ -281,7 +281,8 @@ def geo_density(events: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
 
 def campaign_timeline(events: DataFrame) -> DataFrame:
     """Events per campaign and hour, from per-second rows assigned to campaigns."""
-    secs = assign_sessions(materialize(event_seconds(events), "event-seconds"))
+    seconds = events.groupBy("src_ip", F.date_trunc("second", "ts").alias("sec")).agg(F.count("*").alias("n"))
+    secs = assign_sessions(materialize(seconds, "event-seconds"))
     return secs.groupBy("src_ip", "started_at", F.date_trunc("hour", F.col("sec")).alias("hour")).agg(
         F.sum("n").cast("bigint").alias("events")
     )

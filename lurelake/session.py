@@ -16,6 +16,7 @@ TABLES = (
     "geo_ranges",
     "c2_feed",
     "allowlist",
+    "login_archive",
 )
 
 

@@ -25,7 +25,7 @@ FIRST = 24
 #: Stands for a null id while documents are compared.
 NO_ID = -(2**63)
 #: Bytes of text for each bucket of positions or documents, and positions that a task sorts at once.
-BUCKET_BYTES, SORTED = 8_000_000, 250_000
+BUCKET_BYTES, SORTED = 4_000_000, 250_000
 #: Refinements of one bucket that a task passes on; beyond, they go to the last step right away.
 REFINEMENTS = 8
 #: A stretch of a document: decided to be a repeat, or open.

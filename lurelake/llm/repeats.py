@@ -30,6 +30,8 @@ BUCKET_BYTES, SORTED = 4_000_000, 250_000
 REFINEMENTS = 8
 #: A stretch of a document: decided to be a repeat, or open.
 MARKS = "bucket int, doc binary, start binary, length binary, open binary"
+#: Open strings by bucket, and decided stretches, which have a length in place of keys.
+STRINGS = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("key", "doc", "start", "length"))])
 
 
 def string_buckets(texts: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +161,22 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
         """Buckets of all strings in open stretches; of equal ones, only the first document's go on."""
         doc, start, length, open_ = (unpacked(marked, c, k) for c, k in (("doc", "<i8"), ("start", "<u4"), ("length", "<u4"), ("open", "u1")))
         wanted = by_document(doc[open_ > 0], start[open_ > 0], length[open_ > 0])
-        keys, docs_, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        held, out = [], [pa.RecordBatch.from_pylist([], STRINGS)]
+
+        def sort() -> None:
+            key, doc, start = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
+            order = np.lexsort((doc, key))
+            key, doc, start = key[order], doc[order], start[order]
+            runs, run = groups_of(key)
+            repeat = doc > doc[runs][run]
+            first = packed((key[~repeat] % np.uint64(buckets)).astype(np.int64), {"key": key[~repeat], "doc": doc[~repeat], "start": start[~repeat]})
+            out.append(pa.RecordBatch.from_arrays([*first.columns, pa.nulls(first.num_rows, pa.binary())], schema=STRINGS))
+            # A repeat inside this group is decided: neighbours make one stretch, which needs no bucket of its own.
+            doc, start, length = merged(doc[repeat], start[repeat].astype(np.int64), np.full(int(repeat.sum()), span))
+            known = packed(buckets + doc % buckets, {"doc": doc, "start": start.astype(np.uint32), "length": length.astype(np.uint32)})
+            out.append(pa.RecordBatch.from_arrays([known["bucket"], pa.nulls(known.num_rows, pa.binary()), *known.columns[1:]], schema=STRINGS))
+
         for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
             if doc_id in wanted and len(text) >= span:
                 _, whole = string_buckets([text], span)
@@ -167,27 +184,23 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
                 count = size.astype(np.int64) - span + 1
                 at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
                 at = at[at <= len(text) - span]
-                keys.append(whole[at])
-                docs_.append(np.full(len(at), doc_id))
-                starts.append(at)
-        key, doc, start = (np.concatenate(x) for x in (keys, docs_, starts))
-        order = np.lexsort((doc, key))
-        key, doc, start = key[order], doc[order], start[order].astype(np.uint32)
-        runs, run = groups_of(key) if len(key) else (np.zeros(0, np.int64),) * 2
-        repeat = doc > doc[runs][run] if len(key) else np.zeros(0, bool)
-        # A repeat inside this group is decided, so it needs no bucket of its own.
-        target = np.where(repeat, np.uint64(buckets) + doc.astype(np.uint64) % np.uint64(buckets), key % np.uint64(buckets))
-        return pa.Table.from_batches([packed(target.astype(np.int64), {"key": key, "doc": doc, "start": start})])
+                held.append((whole[at], np.full(len(at), doc_id), at.astype(np.uint32)))
+                if sum(len(x[0]) for x in held) > SORTED:
+                    sort()
+        if sum(len(x[0]) for x in held):
+            sort()
+        return pa.Table.from_batches(out)
 
     def last_step(table: pa.Table) -> pa.Table:
-        key, doc, start = (unpacked(table, c, k) for c, k in (("key", "<u8"), ("doc", "<i8"), ("start", "<u4")))
+        key, doc, start, length = (unpacked(table, c, k) for c, k in (("key", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("length", "<u4")))
         if table["bucket"][0].as_py() < buckets:
             order = np.lexsort((doc, key))
             key, doc, start = key[order], doc[order], start[order]
             runs, run = groups_of(key)
             repeat = doc > doc[runs][run]
             doc, start = doc[repeat], start[repeat]
-        doc, start, length = merged(doc, start.astype(np.int64), np.full(len(doc), span))
+            length = np.full(len(doc), span)
+        doc, start, length = merged(doc, start.astype(np.int64), length.astype(np.int64))
         return pa.Table.from_batches([marks(doc, start, length, np.zeros(len(doc)), buckets)])
 
     def cut(rows: pa.Table, marked: pa.Table) -> pa.Table:
@@ -206,7 +219,7 @@ def remove_repeats(docs: DataFrame, span: int = 50, carry: Sequence[str] = ()) -
         result = pa.table(out, pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), *((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans"))]))
         return result.append_column("carried", rows["carried"]) if carry else result
 
-    strings = dealt.cogroup(found.groupBy("bucket")).applyInArrow(open_strings, "bucket int, key binary, doc binary, start binary")
+    strings = dealt.cogroup(found.groupBy("bucket")).applyInArrow(open_strings, "bucket int, key binary, doc binary, start binary, length binary")
     last = strings.groupBy("bucket").applyInArrow(last_step, MARKS)
     fields = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     if carry:

@@ -8,10 +8,12 @@ withdrawn, and the cost follows the new lines, not the history.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -21,6 +23,9 @@ from lurelake.operators.enrich import enrich_geo
 from lurelake.operators.normalize import classify_event, drop_noise
 from lurelake.sources.sensor import honeypot_lines, lines_to_raw
 
+# The stateful processor travels with its job, so workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGES = "event_id long, src_ip string, ts timestamp, change int"
 HOUR, SECOND = 3_600_000_000, 1_000_000

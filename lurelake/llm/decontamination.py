@@ -11,8 +11,6 @@ if the item's answer, its last words, is there.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +22,8 @@ from lurelake.llm.common import SIGNS, WordHasher, checkpointed, running, runs_o
 
 #: Slots that words are counted in, and slots of the latent space's terms at most.
 COUNTED, TERMS = 1 << 18, 1 << 14
-#: Words of short and long passages; each starts half a passage after the one before.
-PASSAGES = (24, 48)
+#: Words of short and long passages; each starts half a passage after the one before, so all consist of whole strides.
+PASSAGES, STRIDE = (24, 48), 12
 #: Power of the inverse frequency; above 1, a few common words don't make passages alike.
 RARITY = 2
 #: Neighbouring words that a copy of an item, however short, has in common with it.
@@ -34,8 +32,8 @@ RUN = 4
 LIGHT = 0.1
 #: Share of the words of an item's passage, and of their weight, that count as a copy whatever text surrounds it.
 COPY = 0.8
-#: Benchmark text that is searched for at once.
-BLOCK_BYTES = 16 << 20
+#: Benchmark text that is searched for at once, and words of items that are looked up together.
+BLOCK_BYTES, LOOKED_UP = 16 << 20, 1 << 20
 
 
 def lowered(part: pa.RecordBatch) -> pa.Array:
@@ -82,6 +80,15 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
+def joined(rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of ``counts`` neighbouring rows from each start on."""
+    out = rows[starts]
+    for k in range(1, counts.max()):
+        more = np.flatnonzero(counts > k)
+        out[more] += rows[starts[more] + k]
+    return out
+
+
 def latent_space(rows: DataFrame, terms: int, rank: int) -> np.ndarray:
     """Right singular vectors (terms by rank) of the passages in ``rows(terms, weights)``."""
 
@@ -221,11 +228,29 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
     latent = np.stack([values[a:b] @ space[member_term[a:b]] for a, b in zip(edges[:-1], edges[1:], strict=True)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def enough_of(used: int, many: int) -> tuple[float, float] | None:
-        """Covered shares of an item of ``many`` words and of its answer, if they make a match."""
-        answer = max(1, many // 5)
-        covered, answered = used.bit_count() / many, (used >> (many - answer)).bit_count() / answer
-        return (covered, answered) if covered >= cover or covered >= cover_with_answer and answered >= 0.8 else None
+    lengths = np.diff(item_offsets)
+    answers = np.maximum(1, lengths // 5)
+    numbers = np.searchsorted(vocabulary, item_hashes)
+
+    def enough(covered, answered):
+        """Whether these shares of an item and of its answer make a match."""
+        return (covered >= cover) | (covered >= cover_with_answer) & (answered >= 0.8)
+
+    def possible(item: np.ndarray, first: np.ndarray, last: np.ndarray, seen: np.ndarray, width: int) -> np.ndarray:
+        """Which stretches hold enough of an item's words, in whatever order; a bound for those in order.
+
+        ``seen`` has the known words of a slice of ``width`` words, sorted by word and place.
+        """
+        many = lengths[item]
+        out = np.zeros(len(item), bool)
+        for some in np.split(np.arange(len(item)), np.flatnonzero(np.diff(np.cumsum(many) // LOOKED_UP)) + 1):
+            word = numbers[spread(item_offsets[item[some]], many[some])] * width
+            place = np.searchsorted(seen, word + np.repeat(first[some], many[some]))
+            hit = running(((seen[np.minimum(place, len(seen) - 1)] < word + np.repeat(last[some], many[some])) & (place < len(seen))).astype(np.int64))
+            stop = np.cumsum(many[some])
+            answer = answers[item[some]]
+            out[some] = enough((hit[stop] - hit[stop - many[some]]) / many[some], (hit[stop] - hit[stop - answer]) / answer)
+        return out
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, places = WordHasher(SIGNS), {}
@@ -237,36 +262,47 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
             shared = running(np.where(known, weight, 0).astype(np.float64) ** 2)
             length = np.sqrt(np.maximum(energy[stop] - energy[start], 1e-9))
             # No cosine exceeds the share of a passage's length that lies in the benchmark's words; a copy shares a run of words.
-            begun = running(np.isin(runs_of(hashes, RUN), runs).astype(np.int64))
+            begun = running((runs[np.minimum(np.searchsorted(runs, copies := runs_of(hashes, RUN)), len(runs) - 1)] == copies).astype(np.int64))
             copied = begun[np.maximum(start, np.minimum(stop - RUN + 1, len(begun) - 1))] > begun[np.minimum(start, len(begun) - 1)]
             able = np.flatnonzero(copied | (np.sqrt(np.maximum(shared[stop] - shared[start], 0)) >= near * length))
-            out, words = [], hashes.tolist() if len(able) else []
+            able = able[np.argsort(start[able], kind="stable")]
+            out, places_known = [], np.flatnonzero(known)
+            seen = np.sort(np.searchsorted(vocabulary, hashes[places_known]) * (len(hashes) + 1) + places_known)
             for k in range(0, len(able), step):
                 some = able[k : k + step]
                 at = start[some, None] + np.arange(PASSAGES[-1])
                 used = (at < stop[some, None]) & known[at := np.minimum(at, len(term) - 1)]
-                projected = np.matmul(np.where(used, weight[at], 0)[:, None, :], space[np.where(used, term[at], 0)])[:, 0]
-                p, word = np.nonzero(used)
-                word = at[p, word]
+                # Passages overlap by whole strides, so a stride is compared once for all passages that hold it.
+                strides = -(-(stop[some] - start[some]) // STRIDE)
+                opening = np.cumsum(strides) - strides
+                begin, stride = np.unique(np.repeat(start[some] - STRIDE * opening, strides) + STRIDE * np.arange(strides.sum()), return_inverse=True)
+                near_by = begin[:, None] + np.arange(STRIDE)
+                mine = (near_by < offsets[np.searchsorted(offsets, begin, "right"), None]) & known[near_by := np.minimum(near_by, len(term) - 1)]
+                projected = np.matmul(np.where(mine, weight[near_by], 0)[:, None, :], space[np.where(mine, term[near_by], 0)])[:, 0]
+                projected = joined(projected, stride[opening], strides)
+                b, word = np.nonzero(mine)
+                word = near_by[b, word]
                 number = lists[term[word] + 1] - lists[term[word]]
                 entry = spread(lists[term[word]], number)
-                by_word = np.bincount(np.repeat(p, number) * len(owner) + listed[entry], np.repeat(weight[word], number) * listed_values[entry], len(some) * len(owner)).reshape(len(some), -1)
+                by_word = np.bincount(np.repeat(b, number) * len(owner) + listed[entry], np.repeat(weight[word], number) * listed_values[entry], len(begin) * len(owner))
+                by_word = joined(by_word.astype(np.float32).reshape(len(begin), -1), stride[opening], strides)
                 alike = np.maximum(projected @ latent.T, by_word + LIGHT * norms) >= near * length[some, None]
                 p, item = np.nonzero(alike | (by_word >= (COPY - LIGHT) * norms))
                 # Words in common, whatever their order, are a quick first check.
                 wanted_keys = item[:, None] * terms + term[at[p]]
                 common = (used[p] & (members[np.minimum(np.searchsorted(members, wanted_keys), len(members) - 1)] == wanted_keys)).sum(axis=1)
                 least = np.where(alike[p, item], 0.8 * cover_with_answer * np.minimum(sizes[item], stop[some[p]] - start[some[p]]), COPY * sizes[item])
-                enough = common >= least
-                for p, item in sorted(set(zip(p[enough].tolist(), owner[item[enough]].tolist(), strict=True))):
-                    doc, many = row[some[p]], int(item_offsets[item + 1] - item_offsets[item])
+                p, item = np.divmod(np.unique((some[p] * len(ids) + owner[item])[common >= least]), len(ids))
+                first, last = np.maximum(offsets[row[p]], start[p] - lengths[item]), np.minimum(offsets[row[p] + 1], stop[p] + lengths[item])
+                kept = possible(item, first, last, seen, len(hashes) + 1)
+                for p, item, a, b in zip(*(x[kept].tolist() for x in (p, item, first, last)), strict=True):
+                    many, answer = int(lengths[item]), int(answers[item])
                     if item not in places:
                         places[item] = placed(item_hashes[item_offsets[item] : item_offsets[item + 1]].tolist())
-                    a, b = max(offsets[doc], start[some[p]] - many), min(offsets[doc + 1], stop[some[p]] + many)
-                    # All of the item's words that occur here, in whatever order, are a bound for those in order.
-                    hits = [places[item][w] for w in words[a:b] if w in places[item]]
-                    if enough_of(reduce(or_, hits, 0), many) and (shares := enough_of(common_places(hits, many), many)):
-                        out.append((part.column("doc_id")[int(doc)].as_py(), ids[item], *shares, int(start[some[p]] - offsets[doc])))
+                    used = common_places([places[item][w] for w in hashes[a:b].tolist() if w in places[item]], many)
+                    covered, answered = used.bit_count() / many, (used >> (many - answer)).bit_count() / answer
+                    if enough(covered, answered):
+                        out.append((part.column("doc_id")[int(row[p])].as_py(), ids[item], covered, answered, int(start[p] - offsets[row[p]])))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names=["doc_id", "item_id", "covered", "answered", "at"])
 

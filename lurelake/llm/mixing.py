@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from lurelake.llm.common import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Buckets of the pseudo-random order; running sums are formed inside one and then across them.
-BUCKETS = 1024
+#: Buckets of the pseudo-random order for so many documents; running sums are formed inside one and then across them.
+BUCKETS, BUCKETED = 1024, 1 << 30
 
 
 def source_targets(sizes: dict, weights: Sequence[float], share: float, repeats: int) -> dict:
@@ -67,7 +67,7 @@ def plan_mix(
     """How often and where each document of ``docs(doc_id, text, source)`` enters the mix.
 
     Returns ``doc_id, source, size, source_size, target, draws``; ``draws`` is an array with one
-    ``(shard, position)`` for each time the document is taken, at most ``repeats``.  A shard is read in
+    ``(shard, position)`` for each time a shard's blocks hold the document's middle word, at most ``repeats``.  A shard is read in
     order of position.  ``size`` is the number of words; a null or empty text has none and is never
     drawn.  A null source is a source of its own.  Repeated ids are separate documents with the same
     place in the order.  The same rows give the same mix, however they are partitioned.
@@ -80,8 +80,9 @@ def plan_mix(
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             F.xxhash64(F.lit(seed), "doc_id").alias("place"),
-        ).withColumn("bucket", F.pmod(F.shiftright("place", 40), F.lit(BUCKETS)))
+        )
     )
+    sized = sized.withColumn("bucket", F.pmod(F.shiftright("place", 40), F.lit(BUCKETS * (1 + sized.count() // BUCKETED))))
     spark = docs.sparkSession
     sums = checkpointed(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")))
     sizes = {r["source"]: r["words"] for r in sums.groupBy("source").agg(F.sum("words").alias("words")).collect()}
@@ -109,14 +110,15 @@ def plan_mix(
     )
     middle = F.col("before") + F.col("inside") + F.col("size") / 2
     turns = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda t: t * F.col("source_size") + middle)
-    taken = F.filter(turns, lambda at: (at < F.col("target")) & (F.col("size") > 0))
     draws = F.transform(
-        taken,
+        turns,
         lambda at: F.struct(
             F.size(F.filter("ends", lambda end: end <= F.floor(at / block))).alias("shard"),
             F.xxhash64(F.lit(seed + 1), "doc_id", at).alias("position"),
         ),
     )
+    # What lies in no shard's blocks is not drawn.
+    draws = F.filter(draws, lambda draw: (draw["shard"] < shards) & (F.col("size") > 0))
     return placed.select("doc_id", "source", "size", "source_size", "target", draws.alias("draws"))
 
 

@@ -29,9 +29,9 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix of sources takes from every document."""
+    """Words that the mix of sources takes from every document, and the shards that draw it."""
     plan = plan_mix(read(spark, data_dir, "documents", "doc_id", "text", "source"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).cast("long").alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).cast("long").alias("taken"), F.col("draws.shard").alias("shards"))
 
 
 def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:

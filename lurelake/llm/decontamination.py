@@ -209,17 +209,19 @@ def search(docs: DataFrame, items: pa.Table, counts: np.ndarray, rank: int, near
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, share = WordHasher(SIGNS), min(1.0, sample * PASSAGES[0] / 3 / max(1, n_words))
         for part in slices(batches, "text"):
-            _, hashes, _, start, stop, term, weight = passages(part, hasher)
+            offsets, hashes = hasher(lowered(part))
+            _, start, stop = cut(offsets)
             drawn = hashes[start] + hashes[start + 1] * np.uint64(3) + hashes[start + 2] * np.uint64(5) + hashes[stop - 1] * np.uint64(7)
-            chosen = np.flatnonzero(drawn % np.uint64(1 << 30) < share * (1 << 30))
-            inside = [np.flatnonzero(term[start[k] : stop[k]] >= 0) + start[k] for k in chosen]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([term[i].tolist() for i in inside], pa.list_(pa.int32())), pa.array([(weight[i] / max(1e-9, float(np.linalg.norm(weight[a:b])))).tolist() for i, a, b in zip(inside, start[chosen], stop[chosen], strict=True)], pa.list_(pa.float32()))],
-                names=["terms", "weights"],
-            )
+            terms_of, weights_of = [], []
+            for k in np.flatnonzero(drawn % np.uint64(1 << 30) < share * (1 << 30)):
+                term, weight = encoded(hashes[start[k] : stop[k]])
+                terms_of.append(term[term >= 0].tolist())
+                weights_of.append((weight[term >= 0] / max(1e-9, float(np.linalg.norm(weight)))).tolist())
+            yield pa.RecordBatch.from_arrays([pa.array(terms_of, pa.list_(pa.int32())), pa.array(weights_of, pa.list_(pa.float32()))], names=["terms", "weights"])
 
     schema = "terms array<int>, weights array<float>"
-    fitted = checkpointed(docs.select("text").mapInArrow(sampled, schema).coalesce(8))
+    # Every partition is read by a task of its own; only the few sampled passages are brought together.
+    fitted = checkpointed(docs.select("text").mapInArrow(sampled, schema).repartition(8))
     # Items weigh as much as all passages together, so their own directions are among the first.
     share = np.float32(np.sqrt(max(1, fitted.count()) / len(owner)))
     bounds = pa.array(edges.astype(np.int32))

@@ -62,8 +62,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             # A copy: some string functions of Arrow misread slices that start inside their parent.
             yield batch.take(pa.array(np.arange(start, stop)))
             start = stop
-    # Workers outlive their tasks and would keep this memory from others on the same machine.
-    pa.default_memory_pool().release_unused()
 
 
 def text_array(column: pa.Array) -> pa.Array:

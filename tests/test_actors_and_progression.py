@@ -8,7 +8,7 @@ from itertools import groupby
 
 from helpers import utc
 from lurelake import jobs
-from lurelake.operators.actors import credential_reuse
+from lurelake.operators.actors import credential_reuse, near_lists, sorted_lists
 from lurelake.operators.attack import map_attack
 from lurelake.operators.entities import campaign_sessions
 from lurelake.operators.progression import TACTICS, attack_progression
@@ -48,6 +48,15 @@ def test_credential_reuse_equals_a_comparison_of_all_addresses(spark):
     assert credential_reuse(frame.limit(0)).count() == 0
 
 
+def test_lists_with_a_few_rare_credentials_in_common_are_not_compared(spark):
+    """Any two of 40 lists share half of their credentials, which is too little; two more lists share enough."""
+    lists = {f"10.0.0.{k}": [f"all{i}" for i in range(6)] + [f"own{k}-{i}" for i in range(6)] for k in range(40)}
+    lists |= {"10.0.1.1": [f"c{i}" for i in range(12)], "10.0.1.2": [f"c{i}" for i in range(3, 15)]}
+    rows = [(ip, len(pairs), pair) for ip, pairs in lists.items() for pair in pairs]
+    near = near_lists(sorted_lists(spark.createDataFrame(rows, "src_ip string, n long, pair string")), 3, 0.5)
+    assert [tuple(r) for r in near.collect()] == [("10.0.1.2", "10.0.1.1")]
+
+
 def test_credential_reuse_over_all_logins(spark, small_dir):
     t = Tables(spark, small_dir)
     events = events_from_tables(t).where("event_type in ('login_attempt', 'login_success', 'web_login_attempt')")

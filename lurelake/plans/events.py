@@ -40,13 +40,14 @@ def _conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def ingest_raw_events(lines: DataFrame, requests: DataFrame) -> DataFrame:
+def ingest_raw_events(lines: DataFrame, requests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One raw table from sensor lines and web decoy requests.
 
     Sensor lines are deduplicated by line_id and bad lines are left out (see
     ``decode_rejects``); web rows carry their request time as ``ingest_ts``.
+    Lines that are in ``stored`` raw events already are left out.
     """
-    sensor = sensor_raw_events(lines)
+    sensor = sensor_raw_events(lines, stored)
     web = web_login_events(requests).withColumn("ingest_ts", F.col("ts"))
     canary = canary_events(requests).withColumn("ingest_ts", F.col("ts"))
     return _conform_raw(sensor).unionByName(_conform_raw(web)).unionByName(_conform_raw(canary))

@@ -55,9 +55,12 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     listed = F.from_json(
         F.concat(F.lit("["), F.col("line"), F.lit(',{"_end":""}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"}
     )
-    m = F.when((F.size(listed) == 2) & F.map_contains_key(F.get(listed, F.lit(1)), "_end"), F.get(listed, F.lit(0)))
+    whole = (F.size("_listed") == 2) & F.map_contains_key(F.get("_listed", F.lit(1)), "_end")
     return (
-        lines.withColumn("m", m)
+        # Exploding one value keeps the parsed list as a column; otherwise each use of it would parse the line again.
+        lines.select("*", F.explode(F.array(listed)).alias("_listed"))
+        .withColumn("m", F.when(whole, F.get("_listed", F.lit(0))))
+        .drop("_listed")
         .withColumn(
             "reason",
             F.when(F.col("m").isNull(), F.lit("bad_json"))
@@ -83,13 +86,19 @@ def decode_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def sensor_raw_events(lines: DataFrame) -> DataFrame:
+def sensor_raw_events(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Raw events from sensor lines: deduplicated by line_id, rejects removed.
 
+    Lines that ``stored(event_id, ingest_ts)`` has with the same or an earlier delivery are left out before they are parsed.
+
     ``ts`` is the line's own ISO-8601 time in UTC, else the delivery time;
     ``ingest_ts`` is the earliest delivery of the line.
     """
-    return lines_to_raw(_first_copy(honeypot_lines(lines)))
+    first = _first_copy(honeypot_lines(lines))
+    if stored is not None:
+        known = stored.select(F.col("event_id").alias("_id"), F.col("ingest_ts").alias("_received"))
+        first = first.join(known, (F.col("line_id") == F.col("_id")) & (F.col("_received") <= F.col("received_at")), "left_anti")
+    return lines_to_raw(first)
 
 
 def event_time(text: Column) -> Column:

@@ -11,6 +11,7 @@ read last.  The later micro-batch then stores the event again and names the olde
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,12 @@ class BatchTables:
         rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+    def write_all(self, tables: dict[str, DataFrame], attempt: str) -> dict[str, DataFrame]:
+        """The same for several tables at once, so that the short ones don't keep the cluster waiting."""
+        with ThreadPoolExecutor(8) as pool:
+            written = {name: pool.submit(self.write, name, rows, attempt) for name, rows in tables.items()}
+            return {name: rows.result() for name, rows in written.items()}
+
     def publish(self, batch: int, attempt: str) -> None:
         record = self.spark.createDataFrame([(batch, attempt)], "batch int, attempt string")
         record.coalesce(1).write.mode("append").parquet(f"{self.base}/published")

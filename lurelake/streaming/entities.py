@@ -82,10 +82,8 @@ class EntityStore:
 
         ``history`` has all earlier events of the addresses in ``restarted(src_ip)``, whose older partial rows no longer count.
         """
-        for name, rows in batch_partials(events if history is None else events.unionByName(history)).items():
-            self.parts.write(name, rows, attempt)
-        if restarted is not None:
-            self.parts.write("restarted", restarted, attempt)
+        rows = batch_partials(events if history is None else events.unionByName(history))
+        self.parts.write_all(rows if restarted is None else {**rows, "restarted": restarted}, attempt)
 
     def merge(self, events: DataFrame, batch: int) -> bool:
         """Add one batch of events; returns False if it was added before."""
@@ -120,8 +118,10 @@ class EntityStore:
         """Store all finished tables as ``version``, which readers see only once it is complete; returns them as stored."""
         attempt = self.snapshots.begin(version)
         if attempt:
-            for name, rows in self.tables(registry).items():
-                self.snapshots.write(name, rows, attempt)
+            finished = self.tables(registry)
+            del finished["current_campaigns"]
+            stored = self.snapshots.write_all(finished, attempt)
+            self.snapshots.write("current_campaigns", ent.current_campaigns(stored["campaign_history"]), attempt)
             self.snapshots.publish(version, attempt)
         names = [*FINISHED_TABLES, *(["honeytokens"] if registry is not None else [])]
         return {name: self.snapshots.stored(name).where(F.col("batch") == version).drop("batch") for name in names}

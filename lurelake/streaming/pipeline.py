@@ -105,8 +105,8 @@ def new_raw_events(batch: DataFrame, attempt: str, tables: BatchTables) -> tuple
     """
     lines = batch.where(F.col("kind") == "line").select("l.*")
     requests = batch.where(F.col("kind") == "request").select("r.*")
-    raw = ingest_raw_events(lines, requests)
     stored = tables.stored("raw")
+    raw = ingest_raw_events(lines, requests, stored)
     if stored is None:
         return tables.write("raw", sinks.with_month(raw), attempt, "month").drop("month"), None
     known = stored.select(F.col("event_id").alias("_id"), F.col("ingest_ts").alias("_received"), F.col("batch").alias("stored_by"))
@@ -127,17 +127,17 @@ def process_batch(batch: DataFrame, number: int, side: SideTables, base: str, ou
     attempt = tables.begin(number)
     if attempt is None:
         return
-    batch = batch.persist()
     raw, replaced = new_raw_events(batch, attempt, tables)
     events = build_events(raw, side.intel_lookups, side.geo_ranges, side.c2_feed)
     events = tables.write("events", sinks.with_month(sinks.stored_location(events)), attempt, "month").select(*events.columns)
     if outputs:
-        rejects = decode_rejects(batch.where(F.col("kind") == "line").select("l.*"))
-        tables.write("rejects", rejects, attempt)
-        alerts = tables.write("alerts", detect_alerts(events), attempt)
-        tables.write("outbox", notification_outbox(alerts), attempt)
-        tables.write("block_decisions", block_decisions(events, side.allowlist), attempt)
-        tables.write("misp_export", misp_export(events), attempt)
+        found = {
+            "rejects": decode_rejects(batch.where(F.col("kind") == "line").select("l.*")),
+            "alerts": detect_alerts(events),
+            "block_decisions": block_decisions(events, side.allowlist),
+            "misp_export": misp_export(events),
+        }
+        tables.write("outbox", notification_outbox(tables.write_all(found, attempt)["alerts"]), attempt)
     touched = history = None
     if replaced is not None:
         older = tables.current("events")
@@ -146,7 +146,6 @@ def process_batch(batch: DataFrame, number: int, side: SideTables, base: str, ou
         history = older.join(gone, ["event_id", "batch"], "left_anti").join(touched, "src_ip", "left_semi").select(*events.columns)
     EntityStore(batch.sparkSession, base).add(events, attempt, touched, history)
     tables.publish(number, attempt)
-    batch.unpersist()
 
 
 def stored_rejects(tables: BatchTables) -> DataFrame:
@@ -161,9 +160,15 @@ def run_event_stream(lines: DataFrame, requests: DataFrame, side: SideTables, ba
 
     Its tables lie under ``base``; :class:`~lurelake.streaming.batches.BatchTables` reads them.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
+        process_batch(batch, number, side, base, outputs)
+        batch.unpersist()
+
     return (
         envelopes(lines, requests)
-        .writeStream.foreachBatch(lambda batch, number: process_batch(batch, number, side, base, outputs))
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -15,7 +15,7 @@ from lurelake.plans.events import events_from_tables, ingest_raw_events
 from lurelake.session import Tables
 from lurelake.streaming.batches import BatchTables
 from lurelake.streaming.entities import EntityStore
-from lurelake.streaming.jobs import _side, merge_entities_in_batches
+from lurelake.streaming.jobs import _side, _stream, merge_entities_in_batches
 from lurelake.streaming.pipeline import (
     envelopes,
     process_batch,
@@ -81,6 +81,16 @@ def test_event_stream_with_restart_equals_batch(spark, small_dir, scratch):
     _equal_to_batch(spark, out, t)
 
 
+def test_many_stored_files_are_read_in_a_few_micro_batches(spark, scratch):
+    for k in range(10):
+        line = cowrie(k, utc(2026, 3, 1), {"eventid": "cowrie.session.connect"})
+        lines_df(spark, [line]).coalesce(1).write.mode("append").parquet(f"{scratch}/sensor_lines.parquet")
+    read = []
+    stream = _stream(spark, scratch, "sensor_lines").writeStream.foreachBatch(lambda batch, _: read.append(batch.count()))
+    stream.option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(read) == [2, 4, 4]
+
+
 def _equal_to_batch(spark, out, t):
     """The stored tables of a stream, every column of them, against the batch result."""
     tables, full = BatchTables(spark, out), events_from_tables(t)

@@ -215,3 +215,14 @@ def test_page_layouts(page, lines):
 
 def test_no_pages(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_template_inside_a_long_run(spark):
+    def page(k):
+        lines = [f"<p>Made-up line {n} of report {k}.</p>" for n in range(30)]
+        lines[12] = "<p>Become a member of the harbour club.</p>"
+        return f"<html><body><div class='text'>{''.join(lines)}</div></body></html>"
+
+    rows = [(k, f"https://harbour.example/{k}", page(k)) for k in range(12)]
+    for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r["text"].split("\n") == [f"Made-up line {n} of report {r['page_id']}." for n in range(30) if n != 12]

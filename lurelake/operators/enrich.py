@@ -48,7 +48,12 @@ def prepare_geo_ranges(geo_ranges: DataFrame) -> DataFrame:
 
 def enrich_geo(events: DataFrame, geo_ranges: DataFrame) -> DataFrame:
     """Add the place of each event's source address (private: LAN, miss: unknown)."""
-    ranges = checked_broadcast(prepare_geo_ranges(geo_ranges), GEO_BROADCAST_BYTES)
+    return add_place(events, prepare_geo_ranges(geo_ranges))
+
+
+def add_place(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """:func:`enrich_geo` with the result of :func:`prepare_geo_ranges`."""
+    ranges = checked_broadcast(ranges, GEO_BROADCAST_BYTES)
     e = with_ip_key(events, "src_ip", "_key").withColumn("_key", F.when(~F.col("is_private_ip"), F.col("_key")))
     e = e.withColumn("_family", key_family(F.col("_key"))).withColumn(
         "_bucket", key_bucket(F.col("_key"))
@@ -124,14 +129,23 @@ def reputation_segments(facts: DataFrame, ttl_seconds: int = INTEL_TTL_SECONDS)
     )
 
 
-def enrich_reputation(events: DataFrame, facts: DataFrame, ttl_seconds: int = INTEL_TTL_SECONDS) -> DataFrame:
-    """Add abuse_score and vt_malicious valid at each event's time (0 when none)."""
+def reputation_days(facts: DataFrame, ttl_seconds: int = INTEL_TTL_SECONDS) -> DataFrame:
+    """The segments of :func:`reputation_segments`, one row per day that they touch."""
     segs = reputation_segments(facts, ttl_seconds)
     last_instant = F.col("seg_to") - F.expr("INTERVAL 1 MICROSECOND")
-    by_day = segs.select(
+    return segs.select(
         F.col("ip").alias("r_ip"), "seg_from", "seg_to", "abuse", "vt",
         F.explode(F.sequence(F.to_date("seg_from"), F.to_date(last_instant))).alias("r_day"),
     )
+
+
+def enrich_reputation(events: DataFrame, facts: DataFrame, ttl_seconds: int = INTEL_TTL_SECONDS) -> DataFrame:
+    """Add abuse_score and vt_malicious valid at each event's time (0 when none)."""
+    return add_reputation(events, reputation_days(facts, ttl_seconds))
+
+
+def add_reputation(events: DataFrame, by_day: DataFrame) -> DataFrame:
+    """:func:`enrich_reputation` with the result of :func:`reputation_days`."""
     by_day = checked_broadcast(by_day, REPUTATION_BROADCAST_BYTES)
     e = events.withColumn("_rep_ip", F.when(~F.col("is_private_ip"), F.col("src_ip"))).withColumn(
         "_rep_day", F.to_date("ts")

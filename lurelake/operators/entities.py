@@ -268,7 +268,11 @@ def campaign_sessions(events: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS
     The events are read once into per-(address, second, technique) rows,
     stored; the per-second rows and the technique lists both come from those.
     """
-    act = materialize(activity_seconds(events), "activity-seconds")
+    return campaigns_from_activity(materialize(activity_seconds(events), "activity-seconds"), gap_seconds)
+
+
+def campaigns_from_activity(act: DataFrame, gap_seconds: int = CAMPAIGN_GAP_SECONDS) -> DataFrame:
+    """Campaigns from the rows of :func:`activity_seconds`, which are read twice."""
     seconds = act.groupBy("src_ip", "sec").agg(F.sum("n").alias("n"), F.max("sev_rank").alias("sev_rank"))
     return campaign_sessions_from(seconds, act.select("src_ip", "sec", "mitre_technique", "o"), gap_seconds)
 

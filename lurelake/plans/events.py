@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.operators.attack import map_attack, score_risk
-from lurelake.operators.enrich import enrich_geo, enrich_reputation, flag_known_c2
+from lurelake.operators.enrich import add_place, add_reputation, flag_known_c2, prepare_geo_ranges, reputation_days
 from lurelake.operators.normalize import normalize_events
 from lurelake.sources.intel import load_c2_feed, reputation_facts
-from lurelake.sources.sensor import RAW_COLUMNS, sensor_raw_events
+from lurelake.sources.sensor import RAW_COLUMNS, not_stored, sensor_raw_events
 from lurelake.sources.web import CANARY_EVENTS_SQL, WEB_LOGIN_EVENTS_SQL, canary_events, web_login_events
 
 EVENT_COLUMNS = (
@@ -45,18 +45,27 @@ def ingest_raw_events(lines: DataFrame, requests: DataFrame, stored: DataFrame |
 
     Sensor lines are deduplicated by line_id and bad lines are left out (see
     ``decode_rejects``); web rows carry their request time as ``ingest_ts``.
-    Lines that are in ``stored`` raw events already are left out.
+    Lines and requests that ``stored(event_id, ingest_ts)`` has with the same or an earlier delivery are left out.
     """
     sensor = sensor_raw_events(lines, stored)
-    web = web_login_events(requests).withColumn("ingest_ts", F.col("ts"))
-    canary = canary_events(requests).withColumn("ingest_ts", F.col("ts"))
+    web = not_stored(web_login_events(requests).withColumn("ingest_ts", F.col("ts")), stored, "event_id", "ingest_ts")
+    canary = not_stored(canary_events(requests).withColumn("ingest_ts", F.col("ts")), stored, "event_id", "ingest_ts")
     return _conform_raw(sensor).unionByName(_conform_raw(web)).unionByName(_conform_raw(canary))
 
 
-def enrich_and_score(normalized: DataFrame, facts: DataFrame, geo_ranges: DataFrame, c2: DataFrame) -> DataFrame:
+def enrichment_tables(lookups: DataFrame, geo_ranges: DataFrame, c2_snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The side tables in the form in which :func:`enrich_and_score` joins them."""
+    return {
+        "reputation": reputation_days(reputation_facts(lookups)),
+        "ranges": prepare_geo_ranges(geo_ranges),
+        "c2": load_c2_feed(c2_snapshots),
+    }
+
+
+def enrich_and_score(normalized: DataFrame, reputation: DataFrame, ranges: DataFrame, c2: DataFrame) -> DataFrame:
     """Place, reputation, C2 flag, ATT&CK mapping and risk for normalised events."""
-    e = enrich_geo(normalized, geo_ranges)
-    e = enrich_reputation(e, facts)
+    e = add_place(normalized, ranges)
+    e = add_reputation(e, reputation)
     e = flag_known_c2(e, c2)
     e = map_attack(e)
     e = score_risk(e)
@@ -65,9 +74,7 @@ def enrich_and_score(normalized: DataFrame, facts: DataFrame, geo_ranges: DataFr
 
 def build_events(raw: DataFrame, lookups: DataFrame, geo_ranges: DataFrame, c2_snapshots: DataFrame) -> DataFrame:
     """The enriched event table from raw events and the side tables."""
-    return enrich_and_score(
-        normalize_events(raw), reputation_facts(lookups), geo_ranges, load_c2_feed(c2_snapshots)
-    )
+    return enrich_and_score(normalize_events(raw), **enrichment_tables(lookups, geo_ranges, c2_snapshots))
 
 
 def events_from_tables(t) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PORT_TEXT = r"^-?[0-9]+$"
+#: Fields of a line that a raw event keeps as text.
+_TEXT_FIELDS = ("eventid", "src_ip", "session", "username", "password", "input", "url", "filename", "sha512", "canary_token", "user_agent")
 
 RAW_COLUMNS = (
     "event_id", "ts", "ingest_ts", "sensor_host", "sensor_source", "eventid", "src_ip",
@@ -86,6 +88,14 @@ def decode_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def not_stored(rows: DataFrame, stored: DataFrame | None, key: str, received: str) -> DataFrame:
+    """Rows that ``stored(event_id, ingest_ts)``, if given, does not have with the same or an earlier delivery."""
+    if stored is None:
+        return rows
+    known = stored.select(F.col("event_id").alias("_id"), F.col("ingest_ts").alias("_received"))
+    return rows.join(known, (F.col(key) == F.col("_id")) & (F.col("_received") <= F.col(received)), "left_anti")
+
+
 def sensor_raw_events(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Raw events from sensor lines: deduplicated by line_id, rejects removed.
 
@@ -95,10 +105,7 @@ def sensor_raw_events(lines: DataFrame, stored: DataFrame | None = None) -> Data
     ``ingest_ts`` is the earliest delivery of the line.
     """
     first = _first_copy(honeypot_lines(lines))
-    if stored is not None:
-        known = stored.select(F.col("event_id").alias("_id"), F.col("ingest_ts").alias("_received"))
-        first = first.join(known, (F.col("line_id") == F.col("_id")) & (F.col("_received") <= F.col("received_at")), "left_anti")
-    return lines_to_raw(first)
+    return lines_to_raw(not_stored(first, stored, "line_id", "received_at"))
 
 
 def event_time(text: Column) -> Column:
@@ -114,30 +121,21 @@ def lines_to_raw(lines: DataFrame) -> DataFrame:
     Streams call this after their own watermark-bounded dedupe.
     """
     parsed = parse_sensor_lines(lines).where(F.col("reason").isNull())
-    m = F.col("m")
-
-    def g(key: str) -> Column:
-        return F.element_at(m, F.lit(key))
-
-    return parsed.select(
+    fields = F.struct(*[F.element_at("m", F.lit(key)).alias(key) for key in ("timestamp", "src_port", "dst_port", *_TEXT_FIELDS)])
+    # As for the parsed list: one value exploded keeps the fields as a column, and Spark's generated code small enough to be fast.
+    read = parsed.select("line_id", "received_at", "sensor_host", "sensor_source", "line", F.explode(F.array(fields)).alias("f"))
+    text = {key: F.col("f")[key].alias(key) for key in _TEXT_FIELDS}
+    return read.select(
         F.col("line_id").alias("event_id"),
-        F.coalesce(event_time(g("timestamp")), F.col("received_at")).alias("ts"),
+        F.coalesce(event_time(F.col("f.timestamp")), F.col("received_at")).alias("ts"),
         F.col("received_at").alias("ingest_ts"),
         "sensor_host",
         "sensor_source",
-        g("eventid").alias("eventid"),
-        g("src_ip").alias("src_ip"),
-        g("src_port").try_cast("int").alias("src_port"),
-        g("dst_port").try_cast("int").alias("dst_port"),
-        g("session").alias("session"),
-        g("username").alias("username"),
-        g("password").alias("password"),
-        g("input").alias("input"),
-        g("url").alias("url"),
-        g("filename").alias("filename"),
-        g("sha512").alias("sha512"),
-        g("canary_token").alias("canary_token"),
-        g("user_agent").alias("user_agent"),
+        text["eventid"],
+        text["src_ip"],
+        F.col("f.src_port").try_cast("int").alias("src_port"),
+        F.col("f.dst_port").try_cast("int").alias("dst_port"),
+        *[text[key] for key in _TEXT_FIELDS[2:]],
         F.col("line").alias("payload"),
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelake.operators import entities as ent
+from lurelake.session import materialize
 from lurelake.streaming.batches import BatchTables
 
 FINISHED_TABLES = ("iocs", "attackers", "campaign_history", "current_campaigns")
@@ -51,6 +52,8 @@ def merge_partials(name: str, df: DataFrame) -> DataFrame:
         return df.groupBy("src_ip", "sec").agg(F.sum("n").alias("n"), F.max("sev_rank").alias("sev_rank"))
     if name == "technique_seconds":
         return df.groupBy("src_ip", "sec", "mitre_technique").agg(F.min("o").alias("o"))
+    if name == "activity":
+        return df.groupBy("src_ip", "sec", "mitre_technique").agg(F.sum("n").alias("n"), F.max("sev_rank").alias("sev_rank"), F.min("o").alias("o"))
     if name == "token_triggers":
         return df.groupBy("token_id").agg(F.max_by("last", "last.o").alias("last"))
     raise KeyError(name)
@@ -85,6 +88,11 @@ class EntityStore:
         rows = batch_partials(events if history is None else events.unionByName(history))
         self.parts.write_all(rows if restarted is None else {**rows, "restarted": restarted}, attempt)
 
+    def add_activity(self, events: DataFrame, attempt: str, restarted: DataFrame | None = None) -> None:
+        """Store what campaigns need of a batch, unpublished; ``events`` include all earlier ones of the ``restarted`` addresses."""
+        rows = {"activity": ent.activity_seconds(events)}
+        self.parts.write_all(rows if restarted is None else {**rows, "restarted": restarted}, attempt)
+
     def merge(self, events: DataFrame, batch: int) -> bool:
         """Add one batch of events; returns False if it was added before."""
         attempt = self.parts.begin(batch)
@@ -96,19 +104,24 @@ class EntityStore:
         events.unpersist()
         return True
 
+    def merged(self, name: str, restarted: DataFrame | None) -> DataFrame:
+        """The rows of a partial table from all batches, without those from before their address started anew."""
+        rows = self.parts.stored(name)
+        if rows is None:
+            raise LookupError("no batch is published")
+        if restarted is not None:
+            since = restarted.groupBy(F.col("src_ip").alias("_ip")).agg(F.max("batch").alias("_since"))
+            address = rows["ip_address" if name == "ioc" else "src_ip"]
+            rows = rows.join(since, address.eqNullSafe(since["_ip"]) & (rows["batch"] < since["_since"]), "left_anti")
+        return merge_partials(name, rows.drop("batch"))
+
     def partials(self) -> dict[str, DataFrame]:
         restarted = self.parts.stored("restarted")
-        out = {}
-        for name in PARTIAL_TABLES:
-            rows = self.parts.stored(name)
-            if rows is None:
-                raise LookupError("no batch is published")
-            if restarted is not None:
-                since = restarted.groupBy(F.col("src_ip").alias("_ip")).agg(F.max("batch").alias("_since"))
-                address = rows["ip_address" if name == "ioc" else "src_ip"]
-                rows = rows.join(since, address.eqNullSafe(since["_ip"]) & (rows["batch"] < since["_since"]), "left_anti")
-            out[name] = merge_partials(name, rows.drop("batch"))
-        return out
+        return {name: self.merged(name, restarted) for name in PARTIAL_TABLES}
+
+    def campaigns(self) -> DataFrame:
+        """The campaign history of batches that were stored with :meth:`add_activity`."""
+        return ent.campaigns_from_activity(materialize(self.merged("activity", self.parts.stored("restarted")), "activity-seconds"))
 
     def tables(self, registry: DataFrame | None = None) -> dict[str, DataFrame]:
         """The finished tables as of now."""

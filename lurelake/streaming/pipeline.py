@@ -16,14 +16,18 @@ one checkpoint cover both.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelake.operators.normalize import normalize_events
 from lurelake.operators.response import block_decisions, misp_export, notification_outbox
 from lurelake.operators.rules import detect_alerts
-from lurelake.plans.events import build_events, ingest_raw_events
+from lurelake.plans.events import enrich_and_score, enrichment_tables, ingest_raw_events
+from lurelake.session import materialize
 from lurelake.sources import sinks
 from lurelake.sources.sensor import decode_rejects, honeypot_lines, lines_to_raw
 from lurelake.streaming.batches import BatchTables
@@ -97,26 +101,40 @@ class SideTables:
     allowlist: DataFrame
     token_registry: DataFrame
 
+    @cached_property
+    def enrichment(self) -> dict[str, DataFrame]:
+        """What events are enriched with, prepared once and stored, so that no micro-batch repeats that work."""
+        tables = enrichment_tables(self.intel_lookups, self.geo_ranges, self.c2_feed)
+        return {name: materialize(rows, f"enrichment-{name}") for name, rows in tables.items()}
 
-def new_raw_events(batch: DataFrame, attempt: str, tables: BatchTables) -> tuple[DataFrame, DataFrame | None]:
+    def events(self, raw: DataFrame) -> DataFrame:
+        return enrich_and_score(normalize_events(raw), **self.enrichment)
+
+
+def new_raw_events(batch: DataFrame, attempt: str, tables: BatchTables, without: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame | None]:
     """Store the raw events of a micro-batch that are new or were delivered earlier than the stored copy.
 
-    Returns them, and ``event_id, stored_by`` of the rows that they replace, None if there are none.
+    The columns in ``without`` are not kept.  Returns the events, and ``event_id, stored_by`` of the rows that they replace, None if there are none.
     """
     lines = batch.where(F.col("kind") == "line").select("l.*")
     requests = batch.where(F.col("kind") == "request").select("r.*")
     stored = tables.stored("raw")
-    raw = ingest_raw_events(lines, requests, stored)
+    raw = ingest_raw_events(lines, requests, stored).drop(*without)
+    fresh = tables.write("raw", sinks.with_month(raw), attempt, "month").drop("month")
     if stored is None:
-        return tables.write("raw", sinks.with_month(raw), attempt, "month").drop("month"), None
+        return fresh, None
     known = stored.select(F.col("event_id").alias("_id"), F.col("ingest_ts").alias("_received"), F.col("batch").alias("stored_by"))
-    same = F.col("event_id") == F.col("_id")
-    fresh = raw.join(known, same & (F.col("_received") <= F.col("ingest_ts")), "left_anti")
-    fresh = tables.write("raw", sinks.with_month(fresh), attempt, "month").drop("month")
-    replaced = tables.write("withdrawn", fresh.join(known, same).select("event_id", "stored_by"), attempt)
+    replaced = tables.write("withdrawn", fresh.join(known, F.col("event_id") == F.col("_id")).select("event_id", "stored_by"), attempt)
     return fresh, None if replaced.isEmpty() else replaced
 
 
+def touched_addresses(older: DataFrame, replaced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Addresses of replaced rows in a stored table, and all other rows of these addresses."""
+    gone = replaced.withColumnRenamed("stored_by", "batch")
+    touched = older.join(gone, ["event_id", "batch"], "left_semi").select("src_ip").distinct()
+    return touched, older.join(gone, ["event_id", "batch"], "left_anti").join(touched, "src_ip", "left_semi")
+
+
 def process_batch(batch: DataFrame, number: int, side: SideTables, base: str, outputs: bool = True) -> None:
     """Run the chain on one micro-batch and publish all its tables together.
 
@@ -128,7 +146,7 @@ def process_batch(batch: DataFrame, number: int, side: SideTables, base: str, ou
     if attempt is None:
         return
     raw, replaced = new_raw_events(batch, attempt, tables)
-    events = build_events(raw, side.intel_lookups, side.geo_ranges, side.c2_feed)
+    events = side.events(raw)
     events = tables.write("events", sinks.with_month(sinks.stored_location(events)), attempt, "month").select(*events.columns)
     if outputs:
         found = {
@@ -140,14 +158,30 @@ def process_batch(batch: DataFrame, number: int, side: SideTables, base: str, ou
         tables.write("outbox", notification_outbox(tables.write_all(found, attempt)["alerts"]), attempt)
     touched = history = None
     if replaced is not None:
-        older = tables.current("events")
-        gone = replaced.withColumnRenamed("stored_by", "batch")
-        touched = older.join(gone, ["event_id", "batch"], "left_semi").select("src_ip").distinct()
-        history = older.join(gone, ["event_id", "batch"], "left_anti").join(touched, "src_ip", "left_semi").select(*events.columns)
+        touched, history = touched_addresses(tables.current("events"), replaced)
+        history = history.select(*events.columns)
     EntityStore(batch.sparkSession, base).add(events, attempt, touched, history)
     tables.publish(number, attempt)
 
 
+def process_campaign_batch(batch: DataFrame, number: int, side: SideTables, base: str) -> None:
+    """Bring campaigns, and nothing else, up to date with one micro-batch.
+
+    Events are built as in :func:`process_batch`, but only the activity that campaigns are made of is stored of them.
+    """
+    tables = BatchTables(batch.sparkSession, base)
+    attempt = tables.begin(number)
+    if attempt is None:
+        return
+    raw, replaced = new_raw_events(batch, attempt, tables, without=("payload",))
+    touched = None
+    if replaced is not None:
+        touched, history = touched_addresses(tables.current("raw"), replaced)
+        raw = raw.unionByName(history.select(*raw.columns))
+    EntityStore(batch.sparkSession, base).add_activity(side.events(raw), attempt, touched)
+    tables.publish(number, attempt)
+
+
 def stored_rejects(tables: BatchTables) -> DataFrame:
     """One row for each rejected line, with its first delivery."""
     rejects = tables.stored("rejects").drop("batch")
@@ -155,6 +189,11 @@ def stored_rejects(tables: BatchTables) -> DataFrame:
     return rejects.groupBy("line_id").agg(first.alias("r")).select("line_id", "r.*")
 
 
+def run_campaign_stream(lines: DataFrame, requests: DataFrame, side: SideTables, base: str, checkpoint: str, trigger: dict | None = None):
+    """Start or resume a stream that keeps campaigns current; :class:`~lurelake.streaming.entities.EntityStore` reads them."""
+    return start(lines, requests, lambda batch, number: process_campaign_batch(batch, number, side, base), checkpoint, trigger)
+
+
 def run_event_stream(lines: DataFrame, requests: DataFrame, side: SideTables, base: str, checkpoint: str, trigger: dict | None = None, outputs: bool = True):
     """Start the event stream, or resume it from ``checkpoint``; returns the query.
 
@@ -166,6 +205,10 @@ def run_event_stream(lines: DataFrame, requests: DataFrame, side: SideTables, ba
         process_batch(batch, number, side, base, outputs)
         batch.unpersist()
 
+    return start(lines, requests, process, checkpoint, trigger)
+
+
+def start(lines: DataFrame, requests: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None):
     return (
         envelopes(lines, requests)
         .writeStream.foreachBatch(process)

@@ -20,6 +20,7 @@ from lurelake.streaming.pipeline import (
     envelopes,
     process_batch,
     read_stream,
+    run_campaign_stream,
     run_dedupe_stream,
     run_event_stream,
     stored_rejects,
@@ -135,6 +136,26 @@ def test_any_order_of_delivery_equals_batch(spark, small_dir, scratch):
     _equal_to_batch(spark, out, t)
 
 
+def test_campaign_stream_stores_only_activity(spark, small_dir, scratch):
+    """A copy that is read later but was delivered earlier moves an event out of its campaign."""
+    connect = {"eventid": "cowrie.login.failed", "src_ip": "198.51.100.7", "username": "root", "password": "made-up"}
+    files = [
+        [cowrie(1, utc(2026, 3, 2, 9), connect), cowrie(2, utc(2026, 3, 2, 9, 10), connect), cowrie(3, utc(2026, 3, 5), {**connect, "src_ip": "203.0.113.9"})],
+        [cowrie(1, utc(2026, 3, 1, 9), connect), cowrie(2, utc(2026, 3, 4), connect), cowrie(4, utc(2026, 3, 2, 9, 20), connect)],
+    ]
+    t = Tables(spark, small_dir)
+    t._cache["sensor_lines"] = lines_df(spark, [row for rows in files for row in rows])
+    t._cache["http_requests"] = requests_df(spark, [])
+    requests_df(spark, []).write.parquet(f"{scratch}/requests")
+    for rows in files:
+        lines_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+        streams = read_stream(spark, f"{scratch}/lines", 1), read_stream(spark, f"{scratch}/requests")
+        run_campaign_stream(*streams, _side(t), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got, want = EntityStore(spark, f"{scratch}/out").campaigns(), entities.campaign_sessions(events_from_tables(t))
+    assert _rows(got, ["src_ip", "started_at"]) == _rows(want, ["src_ip", "started_at"]) and want.count() == 3
+    assert set(os.listdir(f"{scratch}/out")) == {"raw", "withdrawn", "activity", "restarted", "published"}
+
+
 def test_second_write_adds_nothing(spark, small_dir, scratch):
     alerts = jobs.detect_alerts(spark, small_dir)
     raw = jobs.ingest_raw_events(spark, small_dir)

@@ -83,6 +83,12 @@ def test_remove_repeats_equals_a_search_for_every_string(spark):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found} == expected
 
 
+def test_without_repeats_takes_one_python_process_for_a_task(spark, capsys):
+    without_repeats(spark.createDataFrame([(1, "made-up text")], "doc_id long, text string")).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_without_repeats_keeps_rows_columns_and_whole_characters(spark):
     shared = "é" * 40  # 80 bytes, met at an odd offset in the second text
     rows = [(1, shared, "a", 1), (2, "start " + shared + " end", None, 2), (None, "no id", "c", 3), (3, None, "d", None)]
